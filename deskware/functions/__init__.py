@@ -9,15 +9,17 @@ from deskware.functions.text import (
     strip_ws,
 )
 from deskware.functions.dates import parse_day
-from deskware.functions.money import parse_plain_decimal
+from deskware.functions.money import dollar_amount, parse_plain_decimal, share_count
 
 __all__ = [
     "email_provider",
+    "dollar_amount",
     "first_name",
     "integer_text",
     "last_name",
     "match_key",
     "parse_day",
     "parse_plain_decimal",
+    "share_count",
     "strip_ws",
 ]

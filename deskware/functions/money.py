@@ -5,16 +5,38 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from deskware.functions.text import strip_ws
+# ASCII digits with an optional fraction (no sign, exponent or separators),
+# surrounding white space allowed.
+_PLAIN_DECIMAL = r"^\s*([0-9]+(?:\.[0-9]+)?)\s*$"
+# The same after one optional leading '-', and before a final '$'.
+_SIGNED_SHARES = r"^-?\s*([0-9]+(?:\.[0-9]+)?)\s*$"
+_SIGNED_DOLLARS = r"^-?\s*([0-9]+(?:\.[0-9]+)?)\s*\$$"
 
-# ASCII digits with an optional fraction; no sign, exponent or separators.
-_PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
+# Dollar amounts are kept to a hundredth of a cent.
+MONEY_TYPE = "decimal(18,4)"
+# Share counts: whole or fractional shares, exact to a millionth.
+SHARES_TYPE = "decimal(18,6)"
 
-# Wide enough for any amount the desk writes, with room for fractions of a cent.
-AMOUNT_TYPE = "decimal(38,18)"
 
+def parse_plain_decimal(c, dtype: str = SHARES_TYPE) -> Column:
+    """A plain decimal number (surrounding white space ignored) as ``dtype``, else NULL."""
+    col = F.col(c) if isinstance(c, str) else c
+    text = F.regexp_extract(col, _PLAIN_DECIMAL, 1)
+    return F.when(text != "", text.try_cast(dtype))
 
-def parse_plain_decimal(c) -> Column:
-    """A plain decimal number (surrounding white space ignored), else NULL."""
-    s = strip_ws(c)
-    return F.when(s.rlike(_PLAIN_DECIMAL), s.try_cast(AMOUNT_TYPE))
+
+def dollar_amount(c) -> Column:
+    """Unsigned amount of a ``[-]N[.NN]$`` text, rounded half up to a hundredth of a cent.
+
+    The cast itself rounds half up; an amount too large for the money type is NULL.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    text = F.regexp_extract(col, _SIGNED_DOLLARS, 1)
+    return F.when(text != "", text.try_cast(MONEY_TYPE))
+
+
+def share_count(c) -> Column:
+    """Unsigned share count of a ``[-]N[.N]`` text, else NULL."""
+    col = F.col(c) if isinstance(c, str) else c
+    text = F.regexp_extract(col, _SIGNED_SHARES, 1)
+    return F.when(text != "", text.try_cast(SHARES_TYPE))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Digits with an optional sign; the only text the desk reads as an id.
-_INTEGER = r"^[+-]?[0-9]+$"
+# Digits with an optional sign, surrounding white space allowed: the only
+# text the desk reads as an id.
+_INTEGER = r"^\s*([+-]?[0-9]+)\s*$"
 
 
 def _col(c) -> Column:
@@ -33,8 +34,8 @@ def integer_text(c) -> Column:
     Only ASCII digits with an optional sign count; a number too large for a
     long is NULL as well.
     """
-    s = strip_ws(c)
-    return F.when(s.rlike(_INTEGER), s.try_cast("bigint"))
+    digits = F.regexp_extract(_col(c), _INTEGER, 1)
+    return F.when(digits != "", digits.try_cast("bigint"))
 
 
 def first_name(c) -> Column:

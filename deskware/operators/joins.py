@@ -46,10 +46,12 @@ def unique_lookup(df: DataFrame, keys: Sequence[str], value: str, alias: str | N
 
     When a key carries no value or several different ones the result is
     NULL, so an ambiguous key never picks one arbitrarily.  ``matches``
-    optionally names a column with the number of distinct values found.
+    optionally names a flag telling whether the key carries any value.
+    One value exactly when the smallest equals the largest, so a plain
+    aggregate does it without a distinct count.
     """
-    agg = df.groupBy(*keys).agg(F.count_distinct(value).alias("_distinct"), F.min(value).alias("_value"))
-    cols = [*keys, F.when(F.col("_distinct") == 1, F.col("_value")).alias(alias or value)]
+    agg = df.groupBy(*keys).agg(F.min(value).alias("_low"), F.max(value).alias("_high"))
+    cols = [*keys, F.when(F.col("_low") == F.col("_high"), F.col("_low")).alias(alias or value)]
     if matches:
-        cols.append(F.col("_distinct").alias(matches))
+        cols.append(F.col("_low").isNotNull().alias(matches))
     return agg.select(*cols)

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.ml.feature import Bucketizer
 
+from deskware.session import checkpoint_root
+
 
 # Rows one bucket aims at, the fewest rows worth a bucket of their own, and
 # the most buckets one key assignment uses.
@@ -122,7 +124,8 @@ def _log_bucket(value: Column) -> Column:
     return F.when(v > 0, magnitude).when(v < 0, -magnitude).otherwise(F.lit(0))
 
 
-def dense_rank(df: DataFrame, value: str, name: str, descending: bool = True, nulls_last: bool = True) -> DataFrame:
+def dense_rank(df: DataFrame, value: str, name: str, descending: bool = True, nulls_last: bool = True,
+               materialize: bool = True) -> DataFrame:
     """Add ``name``: the dense rank of ``value`` over all rows of ``df``.
 
     Rows are bucketed by the value's order of magnitude (about 100 buckets
@@ -131,7 +134,15 @@ def dense_rank(df: DataFrame, value: str, name: str, descending: bool = True, nu
     values in all earlier buckets.  Only one row per bucket meets in one
     place.  Equal values share a rank; NULL ranks after (or before) every
     number.
+
+    The input is read twice (ranks and per-bucket counts), and column
+    pruning makes the two reads different plans that Spark cannot share, so
+    with ``materialize`` the input is first checkpointed to the shared
+    checkpoint folder.  Ranked inputs are aggregates, so this write is small.
     """
+    if materialize:
+        checkpoint_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
     col = F.col(value)
     bucket = _log_bucket(col)
     if descending:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskware import config
-from deskware.functions import integer_text, match_key, parse_day, parse_plain_decimal
+from deskware.functions import dollar_amount, integer_text, match_key, parse_day, share_count
 from deskware.operators import assign_keys, lookup, unique_lookup
 from deskware.plans.dimensions import daily_prices, parsed_prices
 from deskware.sources.feeds import spread
@@ -54,7 +54,7 @@ def with_broker_ids(calls: DataFrame, brokers: DataFrame) -> DataFrame:
 
 
 def stock_lookup(stocks: DataFrame) -> DataFrame:
-    """Stock name match key -> id (NULL when ambiguous) and how many stocks carry it."""
+    """Stock name match key -> id (NULL when ambiguous) and whether any stock carries it."""
     named = stocks.where(F.col("name").isNotNull()).select(match_key("name").alias("name_key"), "num")
     return unique_lookup(named, ["name_key"], "num", "named_stock", matches="name_matches")
 
@@ -80,7 +80,7 @@ def with_stock_ids(calls: DataFrame, stocks: DataFrame) -> DataFrame:
         .otherwise(F.col("named_stock")),
     ).withColumn(
         "comments",
-        F.when(F.col("_stock_int").isNull() & (F.coalesce("name_matches", F.lit(0)) == 0), F.col("stock")),
+        F.when(F.col("_stock_int").isNull() & ~F.coalesce("name_matches", F.lit(False)), F.col("stock")),
     )
     typed = resolved.join(types, resolved["stock_id"] == types["_type_num"], "left")
     return typed.drop("_stock_int", "_stock_key", "name_key", "named_stock", "name_matches", "_type_num")
@@ -112,11 +112,9 @@ def with_cost(calls: DataFrame, prices: DataFrame) -> DataFrame:
     ).drop("_p_stock", "_p_date")
     value = F.col("value")
     dollars = value.endswith("$")
-    body = F.regexp_replace(value, r"^-", "")
-    amount = parse_plain_decimal(body.substr(F.lit(1), F.length(body) - 1))
-    shares = parse_plain_decimal(body)
-    cost = F.when(dollars, F.round(amount, 4)).otherwise(F.round(shares * F.col("price"), 4))
-    return joined.withColumn("share_count", F.when(~dollars, shares)).withColumn("cost", cost.try_cast(COST_TYPE))
+    shares = F.when(~dollars, share_count(value))
+    cost = F.when(dollars, dollar_amount(value)).otherwise(F.round(shares * F.col("price"), 4).try_cast(COST_TYPE))
+    return joined.withColumn("share_count", shares).withColumn("cost", cost)
 
 
 def trade_rows(call_log: DataFrame, brokers: DataFrame, stocks: DataFrame, stock_spots: DataFrame,
@@ -129,7 +127,7 @@ def trade_rows(call_log: DataFrame, brokers: DataFrame, stocks: DataFrame, stock
     ``keyed=False`` and skip numbering the calls.
     """
     calls = call_log.select("src_seq", "broker", "date", "stock", "value", "iid")
-    calls = key_calls(calls) if keyed else spread(calls)
+    calls = key_calls(calls) if keyed else spread(calls, "src_seq")
     calls = calls.withColumn("date", parse_day("date")).withColumnRenamed("iid", "inv_id")
     calls = calls.withColumn("call_status", call_status("stock", "value"))
     calls = with_broker_ids(calls, brokers)

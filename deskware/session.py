@@ -25,6 +25,7 @@ def build_session(master: str | None = None, app_name: str = "deskware", **conf)
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     settings.update({k: str(v) for k, v in conf.items()})
     for key, value in settings.items():

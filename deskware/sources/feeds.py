@@ -36,6 +36,10 @@ FEED_NAMES = tuple(FEED_SCHEMAS)
 # numbered first (numbering spreads the call log by itself).
 SPREAD_FEEDS = ("past_investors", "investor_signups")
 
+# The unique column of each feed that has one.
+FEED_KEYS = {"call_log": "src_seq", "stocks": "num", "past_investors": "num", "new_investors": "src_seq",
+             "investor_signups": "signup_id"}
+
 # The day-text column of each feed that has one.
 DAY_COLUMNS = {"call_log": "date", "brokers": "bdate", "stock_spots": "time", "exchange_rates": "date"}
 
@@ -52,16 +56,17 @@ def apply_schema(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, by: str | None = None) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
     A feed delivered as one unsplittable file is read by a single task, and
-    all per-row parsing before the first shuffle would run there.  Feeds
-    that already arrive in many files are left alone.
+    all per-row parsing before the first shuffle would run there.  Rows are
+    hashed on ``by`` (a unique column spreads evenly) or on all columns.
+    Feeds that already arrive in many files are left alone.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, by) if by else df.repartition(cores, *df.columns)
     return df
 
 
@@ -72,7 +77,7 @@ def read_feed(spark: SparkSession, feeds_dir: str, name: str, spread_rows: bool
     """
     raw = spark.read.parquet(f"{feeds_dir.rstrip('/')}/{name}.parquet")
     df = apply_schema(raw, feed_schema(name))
-    return spread(df) if spread_rows else df
+    return spread(df, FEED_KEYS.get(name)) if spread_rows else df
 
 
 def read_csv_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
