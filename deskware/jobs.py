@@ -9,8 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from deskware.plans import analytics, quality, warehouse
 from deskware.plans import dimensions as dims
 from deskware.plans import finance, marts, trades
+from deskware.session import scratch_path
 from deskware.sources import Feeds
 from deskware.sources.feeds import load_raw_feeds as _load_raw_feeds
 
@@ -253,3 +257,119 @@ def total_gross_profit(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def highest_paid(spark: SparkSession, feeds_dir: str, month: int | None = None) -> DataFrame:
     return finance.highest_paid(Desk(spark, feeds_dir).salaries, month)
+
+
+# ------------------------------------------------------------ data quality
+
+def check_email_providers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = Feeds(spark, feeds_dir)
+    return quality.check_email_providers(f.investor_signups, dims.approved_providers(f.past_investors))
+
+
+def check_phone_codes(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    d = Desk(spark, feeds_dir)
+    return quality.check_phone_codes(d.feeds.investor_signups, d.states)
+
+
+def check_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    d = Desk(spark, feeds_dir)
+    f = d.feeds
+    return quality.check_keys(f.stock_spots, f.exchange_rates, d.states, f.stocks, d.investors)
+
+
+def check_foreign_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    d = Desk(spark, feeds_dir)
+    f = d.feeds
+    return quality.check_foreign_keys(
+        trades.fact_call(d.trades), d.investors, dims.dim_broker(f.brokers), dims.dim_stock(f.stocks), d.bridge
+    )
+
+
+def ambiguous_broker_names(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = Feeds(spark, feeds_dir)
+    return quality.ambiguous_broker_names(f.brokers, f.call_log)
+
+
+def check_price_grid(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    d = Desk(spark, feeds_dir)
+    return quality.check_price_grid(dims.parsed_prices(d.feeds.stock_spots), d.sales)
+
+
+def check_rate_days(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = Feeds(spark, feeds_dir)
+    rates = f.exchange_rates.select(dims.parse_day("date").alias("date"), "s_to_d", "e_to_d")
+    return quality.check_rate_days(rates, f.call_log)
+
+
+def quarantine_bad_calls(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    d = Desk(spark, feeds_dir)
+    f = d.feeds
+    return quality.quarantine_bad_calls(d.trades, dims.dim_broker(f.brokers), dims.dim_stock(f.stocks), d.investors)
+
+
+def duplicate_call_groups(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return quality.duplicate_call_groups(trades.key_calls(Feeds(spark, feeds_dir).call_log))
+
+
+def cascade_delete_broker(spark: SparkSession, feeds_dir: str, broker_id: int | None = None) -> DataFrame:
+    """Memberships after deleting ``broker_id`` (default: the highest broker id on the roster)."""
+    d = Desk(spark, feeds_dir)
+    if broker_id is None:
+        broker_id = d.feeds.brokers.agg(F.max("num").alias("b")).first()["b"]
+    remaining, _ = quality.cascade_delete(d.bridge, d.sales.select("broker_id"), broker_id=broker_id)
+    return remaining
+
+
+# ---------------------------------------------------------------- analytics
+
+def broker_monthly_scorecard(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.broker_monthly_scorecard(Desk(spark, feeds_dir).fee_terms)
+
+
+def investor_activity(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.investor_activity(Desk(spark, feeds_dir).sales)
+
+
+def stock_daily_turnover(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.stock_daily_turnover(Desk(spark, feeds_dir).sales)
+
+
+def broker_conversion_rate(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.broker_conversion_rate(Desk(spark, feeds_dir).sales)
+
+
+def comment_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.comment_counts(Desk(spark, feeds_dir).sales)
+
+
+def approx_distinct_investors(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.approx_distinct_investors(Desk(spark, feeds_dir).sales)
+
+
+def approx_trade_value_quantiles(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.approx_trade_value_quantiles(Desk(spark, feeds_dir).sales)
+
+
+def approx_top_stocks(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.top_stocks(Desk(spark, feeds_dir).sales)
+
+
+def broker_revenue_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.broker_revenue_forecast(Desk(spark, feeds_dir).sales)
+
+
+# ---------------------------------------------------------------- warehouse
+
+def build_warehouse(spark: SparkSession, feeds_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the warehouse into ``out_dir`` (default: a new folder under the checkpoint root)."""
+    return warehouse.build_warehouse(spark, feeds_dir, out_dir or scratch_path(spark, "warehouse"))
+
+
+def publish_marts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return warehouse.publish_marts(spark, feeds_dir)
+
+
+def guarded_investor_append(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    d = Desk(spark, feeds_dir)
+    f = d.feeds
+    return warehouse.guarded_investor_append(d.investors, f.investor_signups, dims.approved_providers(f.past_investors), d.states)
