@@ -373,3 +373,52 @@ def guarded_investor_append(spark: SparkSession, feeds_dir: str) -> DataFrame:
     d = Desk(spark, feeds_dir)
     f = d.feeds
     return warehouse.guarded_investor_append(d.investors, f.investor_signups, dims.approved_providers(f.past_investors), d.states)
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    out = scratch_path(spark, purpose)
+    return out, f"{out}/_checkpoint"
+
+
+def incremental_call_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Stream the call log into dim_call and fact_call and return every loaded call."""
+    from deskware.streaming import call_load
+
+    out, checkpoint = _stream_dirs(spark, "call_load")
+    source = f"{feeds_dir.rstrip('/')}/call_log.parquet"
+    call_load.start_call_load(spark, feeds_dir, source, out, checkpoint).awaitTermination()
+    return call_load.loaded_calls(spark, out)
+
+
+def stream_monthly_fee_income(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Stream the call log into running fee income per month and return the current totals."""
+    from deskware.streaming import rollups
+
+    out, checkpoint = _stream_dirs(spark, "fee_income")
+    source = f"{feeds_dir.rstrip('/')}/call_log.parquet"
+    rollups.start_monthly_fee_income(spark, feeds_dir, source, out, checkpoint).awaitTermination()
+    return rollups.monthly_fee_income(spark, out)
+
+
+def stream_broker_daily_revenue(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Stream the call log into running turnover per broker and day and return the current totals."""
+    from deskware.streaming import rollups
+
+    out, checkpoint = _stream_dirs(spark, "broker_daily")
+    source = f"{feeds_dir.rstrip('/')}/call_log.parquet"
+    rollups.start_broker_daily_revenue(spark, feeds_dir, source, out, checkpoint).awaitTermination()
+    return rollups.broker_daily_revenue(spark, out)
+
+
+def streaming_signup_guard(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Stream investor signups through the batch guard and return the investors it added."""
+    from deskware.streaming import signups
+
+    out, checkpoint = _stream_dirs(spark, "signups")
+    source = f"{feeds_dir.rstrip('/')}/investor_signups.parquet"
+    query, guard = signups.start_signup_guard(spark, feeds_dir, source, out, checkpoint)
+    query.awaitTermination()
+    signups.finish(guard)
+    return signups.added_investors(spark, out)

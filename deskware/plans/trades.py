@@ -128,6 +128,11 @@ def trade_rows(call_log: DataFrame, brokers: DataFrame, stocks: DataFrame, stock
     """
     calls = call_log.select("src_seq", "broker", "date", "stock", "value", "iid")
     calls = key_calls(calls) if keyed else spread(calls, "src_seq")
+    return trade_rows_from_keyed(calls, brokers, stocks, stock_spots)
+
+
+def trade_rows_from_keyed(calls: DataFrame, brokers: DataFrame, stocks: DataFrame, stock_spots: DataFrame) -> DataFrame:
+    """Resolve, classify and price raw call rows (numbered or not, batch or stream)."""
     calls = calls.withColumn("date", parse_day("date")).withColumnRenamed("iid", "inv_id")
     calls = calls.withColumn("call_status", call_status("stock", "value"))
     calls = with_broker_ids(calls, brokers)

@@ -64,6 +64,8 @@ def spread(df: DataFrame, by: str | None = None) -> DataFrame:
     hashed on ``by`` (a unique column spreads evenly) or on all columns.
     Feeds that already arrive in many files are left alone.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores, by) if by else df.repartition(cores, *df.columns)
@@ -80,6 +82,27 @@ def read_feed(spark: SparkSession, feeds_dir: str, name: str, spread_rows: bool
     return spread(df, FEED_KEYS.get(name)) if spread_rows else df
 
 
+def read_feed_stream(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read a feed as a stream of Parquet files arriving under ``path``.
+
+    ``path`` may be a folder that receives new files or a single file.
+    Files are taken oldest first, ``files_per_batch`` at a time.
+    """
+    reader = spark.readStream.schema(raw_schema(spark, path))
+    if path.rstrip("/").endswith(".parquet"):
+        # A single file: watch its folder for that file name only.
+        path, file_name = path.rstrip("/").rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", file_name)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return apply_schema(reader.parquet(path), feed_schema(name))
+
+
+def raw_schema(spark: SparkSession, path: str) -> StructType:
+    """The schema stored in the Parquet files at ``path`` (read from file footers only)."""
+    return spark.read.parquet(path).schema
+
+
 def read_csv_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one CSV feed as delivered: header line, comma separated, empty field = NULL.
 
