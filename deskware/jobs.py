@@ -422,3 +422,27 @@ def streaming_signup_guard(spark: SparkSession, feeds_dir: str) -> DataFrame:
     query.awaitTermination()
     signups.finish(guard)
     return signups.added_investors(spark, out)
+
+
+# ------------------------------------------------------------ identity, models
+
+def investor_identity_clusters(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    from deskware.plans import identity
+
+    return identity.identity_clusters(Desk(spark, feeds_dir).investors)
+
+
+def investor_segments(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    from deskware.plans import models
+
+    d = Desk(spark, feeds_dir)
+    return models.investor_segments(d.investors, d.sales)
+
+
+def trade_likelihood_model(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every call's predicted chance of ending in a trade, with the held-out flag."""
+    from deskware.plans import models
+
+    d = Desk(spark, feeds_dir)
+    scored, _ = models.trade_likelihood(d.trades, d.investors, d.states)
+    return scored
