@@ -80,8 +80,13 @@ def _with_quantile_bucket(df: DataFrame, column: str, rows_per_bucket: int) -> t
     return out, len(splits) + 1
 
 
+def _number_in_one_task(df: DataFrame, order_by: Sequence[str | Column], name: str, start: int) -> DataFrame:
+    return df.withColumn(name, (F.lit(start - 1) + F.row_number().over(Window.orderBy(*order_by))).cast("long"))
+
+
 def assign_keys(df: DataFrame, order_by: Sequence[str | Column], name: str, start: int = 1, *,
-                bucket_by: Column | None = None, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                bucket_by: Column | None = None, rows_per_bucket: int = ROWS_PER_BUCKET,
+                bounded: bool = False) -> DataFrame:
     """Add ``name``: consecutive integers from ``start`` following ``order_by``.
 
     Rows that tie on the whole order get consecutive keys in either order.
@@ -90,12 +95,19 @@ def assign_keys(df: DataFrame, order_by: Sequence[str | Column], name: str, star
     orders of magnitude: the per-bucket counts are broadcast.  When omitted
     the first order column, numeric or a date and sorted ascending, is split
     at its approximate quantiles into at most ``MAX_BUCKETS`` buckets.
+    ``bounded=True`` declares an input whose size has a fixed bound (such as
+    the list of countries); it is numbered in one task.
     """
+    if bounded:
+        return _number_in_one_task(df, order_by, name, start)
     if bucket_by is None:
         first = order_by[0]
         if not isinstance(first, str):
             raise TypeError("pass bucket_by when the first order key is an expression")
         bucketed, buckets = _with_quantile_bucket(df, first, rows_per_bucket)
+        if buckets == 1:
+            # Too few rows (or cores) to be worth splitting.
+            return _number_in_one_task(df, order_by, name, start)
         # Each bucket lands whole in one partition, which the numbering window reuses.
         bucketed = bucketed.repartition(buckets, _BUCKET)
     else:

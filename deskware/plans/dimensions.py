@@ -92,14 +92,14 @@ def states_table(past_investors: DataFrame, codes: Mapping[str, str] = config.DI
     One row per distinct (country, currency) match key; ids follow the
     country name then the currency.  A country with two currencies gives two
     rows, which ``check_keys`` reports.  The set of countries is bounded, so
-    numbering them in one bucket is safe.
+    numbering them in one task is safe.
     """
     pairs = (
         past_investors.where(F.col("state").isNotNull())
         .select(match_key("state").alias("state_name"), match_key("cur").alias("cur"))
         .distinct()
     )
-    keyed = assign_keys(pairs, ["state_name", "cur"], "state_id", start, bucket_by=F.lit(0))
+    keyed = assign_keys(pairs, ["state_name", "cur"], "state_id", start, bounded=True)
     return keyed.select("state_id", "state_name", "cur", _dialling_code(F.col("state_name"), codes).alias("phone_code"))
 
 
