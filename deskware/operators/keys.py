@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.ml.feature import Bucketizer
 
-from deskware.session import checkpoint_root
+from deskware.session import checkpoint_root, cores
 
 
 # Rows one bucket aims at, the fewest rows worth a bucket of their own, and
@@ -46,7 +46,7 @@ def _quantile_splits(df: DataFrame, numeric: Column, rows_per_bucket: int) -> li
     """Split points giving buckets of about equal size: enough to use every core,
     and finer when the data outgrows ``rows_per_bucket``.  One pass over the
     key column, a second only when the data is large."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    slots = cores(df.sparkSession)
     probe = df.select(numeric.cast("double").alias("_q"))
 
     def quantiles(buckets: int) -> list[float]:
@@ -54,12 +54,12 @@ def _quantile_splits(df: DataFrame, numeric: Column, rows_per_bucket: int) -> li
         accuracy = max(10_000, 10 * buckets)
         return probe.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("_q", probs, accuracy).alias("q")).first()
 
-    first = quantiles(cores) if cores > 1 else None
+    first = quantiles(slots) if slots > 1 else None
     rows = first["n"] if first else probe.count()
-    wanted = min(MAX_BUCKETS, max(math.ceil(rows / rows_per_bucket), min(cores, math.ceil(rows / MIN_ROWS_PER_BUCKET))))
+    wanted = min(MAX_BUCKETS, max(math.ceil(rows / rows_per_bucket), min(slots, math.ceil(rows / MIN_ROWS_PER_BUCKET))))
     if wanted <= 1:
         return []
-    points = first["q"] if first and wanted <= cores else quantiles(wanted)["q"]
+    points = first["q"] if first and wanted <= slots else quantiles(wanted)["q"]
     return sorted({x for x in (points or []) if x is not None and math.isfinite(x)})
 
 

@@ -33,6 +33,14 @@ def build_session(master: str | None = None, app_name: str = "deskware", **conf)
     return builder.getOrCreate()
 
 
+def cores(spark: SparkSession) -> int:
+    """Task slots of the cluster, or the shuffle partition count when that is not visible."""
+    try:
+        return int(spark.sparkContext.defaultParallelism)
+    except Exception:  # sessions without a local context (remote clients)
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

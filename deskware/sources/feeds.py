@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskware.functions.dates import parse_day
+from deskware.session import cores
 
 FEED_SCHEMAS: dict[str, str] = {
     "call_log": "src_seq long, broker string, date string, stock string, value string, "
@@ -66,9 +67,13 @@ def spread(df: DataFrame, by: str | None = None) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, by) if by else df.repartition(cores, *df.columns)
+    slots = cores(df.sparkSession)
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # no RDD view of the plan in this session
+        return df
+    if splits < slots:
+        return df.repartition(slots, by) if by else df.repartition(slots, *df.columns)
     return df
 
 
