@@ -76,10 +76,13 @@ def build_warehouse(spark: SparkSession, feeds_dir: str, out_dir: str) -> DataFr
 
     Keys that must be unique are checked before anything is written, and
     the load stops on a violation.  The trade frame is written once to a
-    staging table and both call tables are projected from it.  Dangling
-    references are written to ``foreign_key_orphans`` for review.  Each
-    table is replaced whole, so a rerun leaves no rows of the previous run.
-    Returns one row per table with its row count.
+    staging table and both call tables are projected from it.  Reports are
+    written next to the tables for review: dangling references
+    (``reports/foreign_key_orphans``), repeated keys such as price days, rate
+    days and country names (``reports/key_violations``), and calls that do
+    not resolve fully (``reports/quarantined_calls``; they are still loaded).
+    Each table is replaced whole, so a rerun leaves no rows of the previous
+    run.  Returns one row per table with its row count.
     """
     out = out_dir.rstrip("/")
     feeds = Feeds(spark, feeds_dir)
@@ -95,7 +98,15 @@ def build_warehouse(spark: SparkSession, feeds_dir: str, out_dir: str) -> DataFr
         written["fact_call"], written["dim_investor"], written["dim_broker"], written["dim_stock"],
         written["fact_broker_team"],
     )
-    write_table(orphans, f"{out}/foreign_key_orphans")
+    write_table(orphans, f"{out}/reports/foreign_key_orphans")
+    keys = quality.check_keys(feeds.stock_spots, feeds.exchange_rates, written["states"], feeds.stocks,
+                              written["dim_investor"])
+    write_table(keys, f"{out}/reports/key_violations")
+    staged_trades = spark.read.parquet(staged)
+    quarantined = quality.quarantine_bad_calls(
+        staged_trades, written["dim_broker"], written["dim_stock"], written["dim_investor"]
+    )
+    write_table(quarantined, f"{out}/reports/quarantined_calls")
     counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
               for n, df in written.items()]
     result = counts[0]
