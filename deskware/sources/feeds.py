@@ -33,10 +33,6 @@ FEED_SCHEMAS: dict[str, str] = {
 }
 FEED_NAMES = tuple(FEED_SCHEMAS)
 
-# Feeds that grow with the business, are parsed row by row, and are not
-# numbered first (numbering spreads the call log by itself).
-SPREAD_FEEDS = ("past_investors", "investor_signups")
-
 # The unique column of each feed that has one.
 FEED_KEYS = {"call_log": "src_seq", "stocks": "num", "past_investors": "num", "new_investors": "src_seq",
              "investor_signups": "signup_id"}
@@ -144,7 +140,7 @@ class Feeds:
         if name.startswith("_") or name not in FEED_SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_feed(self.spark, self.root, name, spread_rows=name in SPREAD_FEEDS)
+            self._cache[name] = read_feed(self.spark, self.root, name)
         return self._cache[name]
 
 
