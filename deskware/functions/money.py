@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 # ASCII digits with an optional fraction (no sign, exponent or separators),
 # surrounding white space allowed.
 _PLAIN_DECIMAL = r"^\s*([0-9]+(?:\.[0-9]+)?)\s*$"
-# The same after one optional leading '-', and before a final '$'.
-_SIGNED_SHARES = r"^-?\s*([0-9]+(?:\.[0-9]+)?)\s*$"
+# A share count: one optional leading '-', then the plain number itself.
+_SIGNED_SHARES = r"^-?([0-9]+(?:\.[0-9]+)?)$"
+# A dollar amount: one optional leading '-', the number (white space around it
+# allowed), and a final '$'.
 _SIGNED_DOLLARS = r"^-?\s*([0-9]+(?:\.[0-9]+)?)\s*\$$"
 
 # Dollar amounts are kept to a hundredth of a cent.
@@ -36,7 +38,7 @@ def dollar_amount(c) -> Column:
 
 
 def share_count(c) -> Column:
-    """Unsigned share count of a ``[-]N[.N]`` text, else NULL."""
+    """Unsigned share count of a ``[-]N[.N]`` text (nothing around it), else NULL."""
     col = F.col(c) if isinstance(c, str) else c
     text = F.regexp_extract(col, _SIGNED_SHARES, 1)
     return F.when(text != "", text.try_cast(SHARES_TYPE))

@@ -2,7 +2,7 @@
 WITH t AS (
   SELECT *,
          COALESCE(value IS NOT NULL AND NOT ends_with(value, '$')
-                  AND TRY_CAST(regexp_extract(value, '^-?\s*([0-9]+(?:\.[0-9]+)?)\s*$', 1) AS DECIMAL(18,6)) IS NOT NULL,
+                  AND TRY_CAST(regexp_extract(value, '^-?([0-9]+(?:\.[0-9]+)?)$', 1) AS DECIMAL(18,6)) IS NOT NULL,
                   false) AS share_text
   FROM trade_rows
 ),

@@ -53,7 +53,7 @@ resolved AS (
 priced AS (
   SELECT r.*, rtrim(s.type) AS stock_type, p.price,
          regexp_replace(substr(r.body, 1, length(r.body) - 1), '^\s+|\s+$', '', 'g') AS amount_t,
-         regexp_replace(r.body, '^\s+|\s+$', '', 'g') AS count_t
+         r.body AS count_t
   FROM resolved r
   LEFT JOIN stocks s ON s.num = r.stock_id
   LEFT JOIN prices p ON p.stock_id = r.stock_id AND p.day = r.day

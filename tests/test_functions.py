@@ -57,6 +57,6 @@ def test_amounts(spark):
     got = _one_column(spark, dollars, dollar_amount)
     assert got == [Decimal("8580.0000"), Decimal("1060.3800"), Decimal("200.0000"), Decimal("12.3457"),
                    None, None, None, None, None, None]
-    shares = ["18", "-15", "2.5", "--40", "abc", " 7 ", "9.9.9"]
+    shares = ["18", "-15", "2.5", "--40", "abc", " 7 ", "- 7", "9.9.9"]
     got = _one_column(spark, shares, share_count)
-    assert got == [Decimal("18"), Decimal("15"), Decimal("2.5"), None, None, Decimal("7"), None]
+    assert got == [Decimal("18"), Decimal("15"), Decimal("2.5"), None, None, None, None, None]
