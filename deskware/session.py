@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Where the library records the folder it chose when the cluster names none.
+CHOSEN_ROOT_CONF = "deskware.checkpoint.root"
 
 
 def build_session(master: str | None = None, app_name: str = "deskware", **conf) -> SparkSession:
@@ -45,14 +47,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     When the setting is absent the folder defaults to a subfolder of the
-    session's warehouse directory, which is shared storage on a cluster, and
-    the setting is recorded so lineage cuts use the same place.
+    session's warehouse directory, which is shared storage on a cluster; the
+    choice is recorded for the session and given to the context, so lineage
+    cuts and scratch tables use the same place.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.conf.get(CHOSEN_ROOT_CONF, None)
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         root = f"{warehouse}/_deskware_checkpoints"
-        spark.conf.set(CHECKPOINT_CONF, root)
+        spark.conf.set(CHOSEN_ROOT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

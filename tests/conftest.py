@@ -51,7 +51,6 @@ def spark():
         **{
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "4",
-            "spark.checkpoint.dir": f"{scratch}/checkpoints",
             "spark.sql.warehouse.dir": f"{scratch}/warehouse",
             "spark.driver.memory": "6g",
         },
