@@ -7,8 +7,9 @@ are equal.  Clusters are the connected components of those links.
 Records sharing a key are never paired with each other: every record and
 key meet through the key's current smallest label, so a key shared by a
 third of all records is one aggregate, not a quadratic set of pairs.
-Labels spread one hop per round, and each round's labels are checkpointed
-to the shared checkpoint folder to keep the plan short.
+Labels spread one hop per round, and each round's labels are written as a
+table in the shared checkpoint folder and read back, which keeps the plan
+short and lets a lost executor recompute only the current round.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskware.session import checkpoint_root
+from deskware.session import scratch_path
 
 MIN_PHONE_DIGITS = 7
 MAX_ROUNDS = 100
@@ -38,16 +39,21 @@ def identity_keys(investors: DataFrame) -> DataFrame:
 def identity_clusters(investors: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """One row per investor record: ``cluster_id`` (smallest inv_id of its component) and ``size``."""
     spark = investors.sparkSession
-    checkpoint_root(spark)
-    keys = identity_keys(investors).checkpoint()
-    labels = investors.select("inv_id", F.col("inv_id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    work = scratch_path(spark, "identity")
+
+    def materialize(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
+    keys = materialize(identity_keys(investors), "keys")
+    labels = materialize(investors.select("inv_id", F.col("inv_id").alias("label")).distinct(), "labels-0")
+    for round_no in range(1, max_rounds + 1):
         key_labels = keys.join(labels, "inv_id").groupBy("key").agg(F.min("label").alias("key_label"))
         offered = keys.join(key_labels, "key").groupBy("inv_id").agg(F.min("key_label").alias("offer"))
-        updated = labels.join(offered, "inv_id", "left").select(
+        updated = materialize(labels.join(offered, "inv_id", "left").select(
             "inv_id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"),
-        ).checkpoint()
+            F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("_changed"),
+        ), f"labels-{round_no}")
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:
