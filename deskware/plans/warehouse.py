@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deskware.functions import match_key
 from deskware.operators import assign_keys, lookup
-from deskware.operators.checks import require_empty, require_unique
+from deskware.operators.checks import require_unique
 from deskware.plans import dimensions as dims
 from deskware.plans import finance, marts, quality, trades
 from deskware.plans.dimensions import INVESTOR_COLUMNS, state_ids
@@ -246,6 +246,3 @@ def delete_broker(bridge: DataFrame, brokers: DataFrame, facts: DataFrame, broke
         return bridge, brokers, True
     return remaining, brokers.where(~F.col("broker_id").eqNullSafe(F.lit(broker_id))), False
 
-
-def require_no_violations(violations: DataFrame, what: str) -> None:
-    require_empty(violations, what)
