@@ -80,15 +80,20 @@ def _with_quantile_bucket(df: DataFrame, column: str, rows_per_bucket: int) -> t
     return out, len(splits) + 1
 
 
-def _number_in_one_task(df: DataFrame, order_by: Sequence[str | Column], name: str, start: int) -> DataFrame:
-    return df.withColumn(name, (F.lit(start - 1) + F.row_number().over(Window.orderBy(*order_by))).cast("long"))
+def _start(start: int | Column) -> Column:
+    return start if isinstance(start, Column) else F.lit(start)
 
 
-def assign_keys(df: DataFrame, order_by: Sequence[str | Column], name: str, start: int = 1, *,
+def _number_in_one_task(df: DataFrame, order_by: Sequence[str | Column], name: str, start: int | Column) -> DataFrame:
+    return df.withColumn(name, (_start(start) - 1 + F.row_number().over(Window.orderBy(*order_by))).cast("long"))
+
+
+def assign_keys(df: DataFrame, order_by: Sequence[str | Column], name: str, start: int | Column = 1, *,
                 bucket_by: Column | None = None, rows_per_bucket: int = ROWS_PER_BUCKET,
                 bounded: bool = False) -> DataFrame:
     """Add ``name``: consecutive integers from ``start`` following ``order_by``.
 
+    ``start`` may be a column, such as a scalar subquery over another table.
     Rows that tie on the whole order get consecutive keys in either order.
     ``bucket_by`` must never decrease along the order (NULL counts as the
     smallest) and must take a bounded number of values, such as days or
@@ -124,7 +129,7 @@ def assign_keys(df: DataFrame, order_by: Sequence[str | Column], name: str, star
     )
     # One row per bucket, a bound the bucket function guarantees.
     keyed = numbered.join(F.broadcast(offsets), _BUCKET)
-    return keyed.withColumn(name, (F.lit(start) + F.col(_OFFSET) + F.col(_ROW) - 1).cast("long")).drop(
+    return keyed.withColumn(name, (_start(start) + F.col(_OFFSET) + F.col(_ROW) - 1).cast("long")).drop(
         _BUCKET, _ROW, _OFFSET
     )
 

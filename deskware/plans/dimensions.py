@@ -130,10 +130,9 @@ def past_investor_rows(past_investors: DataFrame, states: DataFrame) -> DataFram
     return _with_state_id(rows, match_key("state"), states).select(*INVESTOR_COLUMNS)
 
 
-def largest_past_id(past_investors: DataFrame) -> int:
-    """The largest past investor number, or the empty-book default."""
-    value = past_investors.agg(F.max("num").alias("m")).first()["m"]
-    return config.EMPTY_INVESTOR_MAX if value is None else int(value)
+def largest_past_id(past_investors: DataFrame) -> Column:
+    """The largest past investor number (or the empty-book default), as a scalar subquery."""
+    return past_investors.agg(F.coalesce(F.max("num"), F.lit(config.EMPTY_INVESTOR_MAX))).scalar()
 
 
 def _alias_state(key: Column, aliases: Mapping[str, str]) -> Column:
@@ -149,8 +148,7 @@ def new_investor_rows(new_investors: DataFrame, past_investors: DataFrame, state
 
     Phones stay raw here; ``normalized_phones`` rewrites them.
     """
-    start = largest_past_id(past_investors) + 1
-    keyed = assign_keys(new_investors, ["src_seq"], "inv_id", start)
+    keyed = assign_keys(new_investors, ["src_seq"], "inv_id", largest_past_id(past_investors) + 1)
     rows = keyed.select(
         "inv_id",
         first_name("investor_name").alias("first_name"),

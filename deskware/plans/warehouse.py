@@ -204,7 +204,7 @@ def guarded_append(investors: DataFrame, signups: DataFrame, approved: DataFrame
     violations = signup_violations(signups, approved, states)
     verdicts = batch_verdicts(signups, violations)
     accepted = signups.join(verdicts.where("accepted").select("batch_id"), "batch_id", "left_semi")
-    current = investors.agg(F.max("inv_id").alias("m")).first()["m"] or 0
+    current = investors.agg(F.coalesce(F.max("inv_id"), F.lit(0))).scalar()
     keyed = assign_keys(conform_signups(accepted, states), list(order_by), "inv_id", current + 1,
                         bucket_by=F.unix_date(F.col(order_by[0]).cast("date")) if order_by[0] == "submitted_at" else None)
     appended = investors.unionByName(keyed.select(*INVESTOR_COLUMNS))
