@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +73,35 @@ def warehouse_tables(feeds: Feeds, trade_frame: DataFrame | None = None) -> Ware
     })
 
 
+PUBLISHED = "_published"
+
+
+def new_run_dir(out_dir: str) -> tuple[str, str]:
+    """A fresh run folder under ``out_dir``: nothing already there is touched."""
+    run_id = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+    return run_id, f"{out_dir.rstrip('/')}/runs/{run_id}"
+
+
+def publish_run(spark: SparkSession, out_dir: str, run_id: str, run_dir: str) -> None:
+    """Make a finished run the current one by appending it to the published list."""
+    row = spark.createDataFrame([(run_id, run_dir)], "run_id string, path string").withColumn(
+        "published_at", F.current_timestamp()
+    )
+    write_table(row, f"{out_dir.rstrip('/')}/{PUBLISHED}", mode="append")
+
+
+def current_run(spark: SparkSession, out_dir: str) -> str:
+    """Folder of the most recently published run under ``out_dir``."""
+    runs = spark.read.parquet(f"{out_dir.rstrip('/')}/{PUBLISHED}")
+    return runs.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).first()["path"]
+
+
+def read_warehouse(spark: SparkSession, out_dir: str) -> Warehouse:
+    """The tables of the current published run."""
+    run = current_run(spark, out_dir)
+    return Warehouse({name: spark.read.parquet(f"{run}/{name}") for name in TABLE_KEYS})
+
+
 def build_warehouse(spark: SparkSession, feeds_dir: str, out_dir: str) -> DataFrame:
     """Load the seven raw feeds into the eleven warehouse tables under ``out_dir``.
 
@@ -81,10 +112,12 @@ def build_warehouse(spark: SparkSession, feeds_dir: str, out_dir: str) -> DataFr
     (``reports/foreign_key_orphans``), repeated keys such as price days, rate
     days and country names (``reports/key_violations``), and calls that do
     not resolve fully (``reports/quarantined_calls``; they are still loaded).
-    Each table is replaced whole, so a rerun leaves no rows of the previous
-    run.  Returns one row per table with its row count.
+    Every run writes a fresh run folder and is published only once all of
+    it is written, so readers (``read_warehouse``) switch from the previous
+    run to the new one whole and a failed run is never seen.  Returns one row
+    per table with its row count.
     """
-    out = out_dir.rstrip("/")
+    run_id, out = new_run_dir(out_dir)
     feeds = Feeds(spark, feeds_dir)
     staged = f"{out}/_staging/trades"
     write_table(trades.trade_rows(feeds.call_log, feeds.brokers, feeds.stocks, feeds.stock_spots), staged)
@@ -107,6 +140,7 @@ def build_warehouse(spark: SparkSession, feeds_dir: str, out_dir: str) -> DataFr
         staged_trades, written["dim_broker"], written["dim_stock"], written["dim_investor"]
     )
     write_table(quarantined, f"{out}/reports/quarantined_calls")
+    publish_run(spark, out_dir, run_id, out)
     counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
               for n, df in written.items()]
     result = counts[0]
@@ -224,14 +258,17 @@ def write_guarded_append(spark: SparkSession, investors_path: str, signups: Data
                          states: DataFrame, out_dir: str) -> DataFrame:
     """Apply submitted batches to the investor table at ``investors_path``.
 
-    The new investor table and the rejected rows are written under
-    ``out_dir``; the table at ``investors_path`` is not modified, so a
-    failed run leaves the previous version intact.  Returns the verdicts.
+    The new investor table and the rejected rows are written to a fresh run
+    folder under ``out_dir`` and published there; the table at
+    ``investors_path`` is not modified, so a failed run leaves the previous
+    version intact.  Returns the verdicts.
     """
     investors = spark.read.parquet(investors_path)
     verdicts, appended, rejected = guarded_append(investors, signups, approved, states)
-    write_table(appended, f"{out_dir.rstrip('/')}/dim_investor")
-    write_table(rejected, f"{out_dir.rstrip('/')}/rejected_signups")
+    run_id, run_dir = new_run_dir(out_dir)
+    write_table(appended, f"{run_dir}/dim_investor")
+    write_table(rejected, f"{run_dir}/rejected_signups")
+    publish_run(spark, out_dir, run_id, run_dir)
     return verdicts
 
 

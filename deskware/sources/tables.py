@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def write_table(df: DataFrame, path: str, schema: StructType | str | None = None, mode: str = "overwrite") -> str:
+def write_table(df: DataFrame, path: str, schema: StructType | str | None = None, mode: str = "errorifexists") -> str:
     """Write ``df`` as a Parquet table at ``path``, conformed to ``schema`` when given.
 
-    ``overwrite`` replaces the whole previous table; ``append`` adds files.
+    By default the path must be new, so nothing already there is replaced;
+    ``append`` adds files to an existing table.
     """
     if schema is not None:
         target = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -15,8 +15,12 @@ from deskware.sources import Feeds
 def test_build_writes_every_table_and_reruns_cleanly(spark, small_dir, scratch_dir):
     out = f"{scratch_dir}/wh"
     first = {r.table_name: r.row_count for r in warehouse.build_warehouse(spark, small_dir, out).collect()}
+    first_run = warehouse.current_run(spark, out)
     again = {r.table_name: r.row_count for r in warehouse.build_warehouse(spark, small_dir, out).collect()}
     assert first == again
+    assert warehouse.current_run(spark, out) != first_run
+    current = warehouse.read_warehouse(spark, out)
+    assert {n: current[n].count() for n in warehouse.TABLE_KEYS} == again
     assert set(first) == set(warehouse.TABLE_KEYS)
     calls = spark.read.parquet(f"{small_dir}/call_log.parquet").count()
     assert first["dim_call"] == first["fact_call"] == calls
