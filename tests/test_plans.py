@@ -9,10 +9,16 @@ import pytest
 
 from deskware import jobs
 
-CHECKED = [
-    "call_trades", "broker_sales_per_month", "broker_ranking", "team_sales_per_day", "broker_salaries",
-    "monthly_revenues", "quarantine_bad_calls", "check_foreign_keys", "duplicate_call_groups", "dim_investor",
-]
+# Every batch job; streams, models and writing jobs are checked by their own tests.
+SKIPPED = {
+    "incremental_call_load", "stream_monthly_fee_income", "stream_broker_daily_revenue", "streaming_signup_guard",
+    "investor_segments", "trade_likelihood_model", "investor_identity_clusters", "build_warehouse",
+}
+CHECKED = sorted(
+    name for name, fn in vars(jobs).items()
+    if callable(fn) and getattr(fn, "__module__", "") == jobs.__name__ and not name.startswith("_")
+    and name not in SKIPPED and name[0].islower()
+)
 
 
 def _plan(df) -> str:
