@@ -118,7 +118,11 @@ def assign_keys(df: DataFrame, order_by: Sequence[str | Column], name: str, star
     else:
         bucketed = df.withColumn(_BUCKET, F.coalesce(bucket_by.cast("long"), F.lit(-(1 << 62))))
     numbered = bucketed.withColumn(_ROW, F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*order_by)))
-    counts = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_rows"))
+    # A bucket's size is its largest row number.  Reading it together with
+    # every column keeps this read of the input the same plan as the one
+    # above, so Spark shares one shuffle instead of reading the input twice.
+    everything = F.struct(F.col(_ROW).alias("r"), *[F.col(c) for c in df.columns])
+    counts = numbered.groupBy(_BUCKET).agg(F.max(everything)["r"].alias("_rows"))
     # One row per bucket: the only step that sees all buckets together.
     offsets = counts.select(
         _BUCKET,
@@ -142,7 +146,7 @@ def _log_bucket(value: Column) -> Column:
 
 
 def dense_rank(df: DataFrame, value: str, name: str, descending: bool = True, nulls_last: bool = True,
-               materialize: bool = True) -> DataFrame:
+               materialize: bool = False) -> DataFrame:
     """Add ``name``: the dense rank of ``value`` over all rows of ``df``.
 
     Rows are bucketed by the value's order of magnitude (about 100 buckets
@@ -152,10 +156,12 @@ def dense_rank(df: DataFrame, value: str, name: str, descending: bool = True, nu
     place.  Equal values share a rank; NULL ranks after (or before) every
     number.
 
-    The input is read twice (ranks and per-bucket counts), and column
-    pruning makes the two reads different plans that Spark cannot share, so
-    with ``materialize`` the input is first checkpointed to the shared
-    checkpoint folder.  Ranked inputs are aggregates, so this write is small.
+    The input is read twice: for the ranks and for the per-bucket counts.
+    The count is taken as the largest struct of (rank, every column), which
+    is the largest rank but reads every column, so both reads are the same
+    plan and Spark computes the input once and shares its shuffle.  With
+    ``materialize`` the input is instead checkpointed to the shared
+    checkpoint folder first.
     """
     if materialize:
         checkpoint_root(df.sparkSession)
@@ -171,7 +177,8 @@ def dense_rank(df: DataFrame, value: str, name: str, descending: bool = True, nu
         order = col.asc_nulls_last() if nulls_last else col.asc_nulls_first()
     bucketed = df.withColumn(_BUCKET, F.when(col.isNull(), null_bucket).otherwise(bucket))
     ranked = bucketed.withColumn(_ROW, F.dense_rank().over(Window.partitionBy(_BUCKET).orderBy(order)))
-    distinct_per_bucket = ranked.groupBy(_BUCKET).agg(F.max(_ROW).alias("_values"))
+    everything = F.struct(F.col(_ROW).alias("r"), *[F.col(c) for c in df.columns])
+    distinct_per_bucket = ranked.groupBy(_BUCKET).agg(F.max(everything)["r"].alias("_values"))
     offsets = distinct_per_bucket.select(
         _BUCKET,
         F.coalesce(
