@@ -74,12 +74,18 @@ def spread(df: DataFrame, by: str | None = None) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, feeds_dir: str, name: str, spread_rows: bool = False) -> DataFrame:
-    """Read one Parquet feed ``<feeds_dir>/<name>.parquet`` with its declared schema.
+    """Read one feed with its declared schema: ``<feeds_dir>/<name>.parquet``, or
+    ``<feeds_dir>/<name>.csv`` when the feed is delivered as CSV.
 
     ``spread_rows`` spreads a feed that arrives as too few splits (see ``spread``).
     """
-    raw = spark.read.parquet(f"{feeds_dir.rstrip('/')}/{name}.parquet")
-    df = apply_schema(raw, feed_schema(name))
+    root = feeds_dir.rstrip("/")
+    try:
+        df = apply_schema(spark.read.parquet(f"{root}/{name}.parquet"), feed_schema(name))
+    except Exception as exc:  # no Parquet file: the feed may be delivered as CSV
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        df = read_csv_feed(spark, f"{root}/{name}.csv", name)
     return spread(df, FEED_KEYS.get(name)) if spread_rows else df
 
 

@@ -55,3 +55,20 @@ def test_csv_feed_round_trip(spark, scratch_dir):
     write_table(df, f"{scratch_dir}/calls_parquet")
     back = spark.read.parquet(f"{scratch_dir}/calls_parquet")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_a_csv_delivery_runs_the_marts(spark, small_dir, scratch_dir):
+    from deskware import jobs
+    from deskware.sources.feeds import FEED_NAMES, read_feed
+
+    # The small feeds rewritten as CSV files, as a desk would deliver them.
+    folder = f"{scratch_dir}/csv_feeds"
+    for name in FEED_NAMES:
+        df = read_feed(spark, small_dir, name)
+        if name in ("call_log", "new_investors"):
+            df = df.orderBy("src_seq").drop("src_seq")
+        df.coalesce(1).write.option("header", True).csv(f"{folder}/{name}.csv")
+    got = {(r.broker_id, r.month): (r.revenue, r.d_rank_num) for r in jobs.broker_sales_per_month(spark, folder).collect()}
+    expected = {(r.broker_id, r.month): (r.revenue, r.d_rank_num)
+                for r in jobs.broker_sales_per_month(spark, small_dir).collect()}
+    assert got == expected
