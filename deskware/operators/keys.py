@@ -121,8 +121,8 @@ def assign_keys(df: DataFrame, order_by: Sequence[str | Column], name: str, star
     # A bucket's size is its largest row number.  Reading it together with
     # every column keeps this read of the input the same plan as the one
     # above, so Spark shares one shuffle instead of reading the input twice.
-    everything = F.struct(F.col(_ROW).alias("r"), *[F.col(c) for c in df.columns])
-    counts = numbered.groupBy(_BUCKET).agg(F.max(everything)["r"].alias("_rows"))
+    everything = F.struct(F.col(_ROW), *[F.col(c) for c in df.columns])
+    counts = numbered.groupBy(_BUCKET).agg(F.max(everything)[_ROW].alias("_rows"))
     # One row per bucket: the only step that sees all buckets together.
     offsets = counts.select(
         _BUCKET,
@@ -177,8 +177,8 @@ def dense_rank(df: DataFrame, value: str, name: str, descending: bool = True, nu
         order = col.asc_nulls_last() if nulls_last else col.asc_nulls_first()
     bucketed = df.withColumn(_BUCKET, F.when(col.isNull(), null_bucket).otherwise(bucket))
     ranked = bucketed.withColumn(_ROW, F.dense_rank().over(Window.partitionBy(_BUCKET).orderBy(order)))
-    everything = F.struct(F.col(_ROW).alias("r"), *[F.col(c) for c in df.columns])
-    distinct_per_bucket = ranked.groupBy(_BUCKET).agg(F.max(everything)["r"].alias("_values"))
+    everything = F.struct(F.col(_ROW), *[F.col(c) for c in df.columns])
+    distinct_per_bucket = ranked.groupBy(_BUCKET).agg(F.max(everything)[_ROW].alias("_values"))
     offsets = distinct_per_bucket.select(
         _BUCKET,
         F.coalesce(
