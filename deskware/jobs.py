@@ -446,3 +446,13 @@ def trade_likelihood_model(spark: SparkSession, feeds_dir: str) -> DataFrame:
     d = Desk(spark, feeds_dir)
     scored, _ = models.trade_likelihood(d.trades, d.investors, d.states)
     return scored
+
+
+def late_call_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    d = Desk(spark, feeds_dir)
+    return analytics.late_call_report(d.sales, d.feeds.call_log)
+
+
+def team_conversion_rate(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    d = Desk(spark, feeds_dir)
+    return analytics.team_conversion_rate(d.sales, d.bridge)

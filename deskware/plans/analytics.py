@@ -182,3 +182,38 @@ def broker_revenue_forecast(trades: DataFrame) -> DataFrame:
         slope.alias("monthly_trend"),
         F.round(forecast, 2).alias("forecast_revenue"),
     )
+
+
+def late_call_report(trades: DataFrame, call_log: DataFrame) -> DataFrame:
+    """Per broker and calendar month of the call: calls, calls that reached the desk on a
+    later day than they were made, and the longest delay in days.
+
+    ``trades`` is the trade frame (with ``src_seq``); the arrival time comes
+    from the raw feed by ``src_seq``.  Only calls with a valid day count.
+    """
+    arrivals = call_log.select(F.col("src_seq").alias("_seq"), F.to_date("received_at").alias("_arrived"))
+    rows = _calendar(trades).join(arrivals, F.col("src_seq") == F.col("_seq"))
+    delay = F.datediff(F.col("_arrived"), F.col("date"))
+    return rows.groupBy("broker_id", "year", "month").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count_if(delay > 0).alias("late_calls"),
+        F.max(delay).alias("max_delay_days"),
+    )
+
+
+def team_conversion_rate(trades: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Share of calls that ended in a trade per sales team and calendar month.
+
+    Calls are counted per broker and month first, then credited to each
+    team of the broker (a broker in two teams counts in both; a call with an
+    unknown or team-less broker counts under a NULL team).
+    """
+    per_broker = _calendar(trades).groupBy("broker_id", "year", "month").agg(
+        F.count(F.lit(1)).alias("calls"), F.count("call_status").alias("trades")
+    )
+    members = bridge.select(F.col("broker_id").alias("_member"), "team_id")
+    teams = per_broker.join(members, per_broker["broker_id"] == members["_member"], "left")
+    agg = teams.groupBy("team_id", "year", "month").agg(
+        F.sum("calls").alias("calls"), F.sum("trades").alias("trades")
+    )
+    return agg.withColumn("rate", (F.col("trades") / F.col("calls")).cast("double"))
