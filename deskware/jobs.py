@@ -79,144 +79,175 @@ def load_raw_feeds(spark: SparkSession, feeds_dir: str) -> DataFrame:
 # ------------------------------------------------------------- call log
 
 def key_calls(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every raw call with a gap-free call id from 4001 in feed order."""
     return trades.key_calls(Feeds(spark, feeds_dir).call_log).select("call_id", "src_seq")
 
 
 def resolve_call_brokers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The broker id of every call: the id written, or the one broker with that name."""
     f = Feeds(spark, feeds_dir)
     calls = trades.key_calls(f.call_log.select("src_seq", "broker"))
     return trades.with_broker_ids(calls, f.brokers).select("call_id", "broker_id")
 
 
 def resolve_call_stocks(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The stock id of every call: the id written, the stock named, or NULL for '0' and comments."""
     f = Feeds(spark, feeds_dir)
     calls = trades.key_calls(f.call_log.select("src_seq", "stock"))
     return trades.with_stock_ids(calls, f.stocks).select("call_id", "stock_id")
 
 
 def extract_comments(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The free text callers wrote in the stock field, where it names no stock."""
     f = Feeds(spark, feeds_dir)
     calls = trades.key_calls(f.call_log.select("src_seq", "stock"))
     return trades.with_stock_ids(calls, f.stocks).select("call_id", "comments")
 
 
 def classify_calls(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every call labelled purchased, sold or no trade."""
     calls = trades.key_calls(Feeds(spark, feeds_dir).call_log.select("src_seq", "stock", "value"))
     return calls.select("call_id", trades.call_status("stock", "value").alias("call_status"))
 
 
 def price_trades(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The dollar cost of every call's trade: the amount written, or shares times that day's price."""
     return Desk(spark, feeds_dir).trades.select("call_id", "cost")
 
 
 def call_trades(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The wide trade frame: one typed, resolved and priced row per raw call."""
     return Desk(spark, feeds_dir).trades.select(*trades.CALL_TRADES_COLUMNS)
 
 
 def dim_call(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The call dimension: date, status, cost and comment of every call."""
     return trades.dim_call(Desk(spark, feeds_dir).trades)
 
 
 def fact_call(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The call fact: each call's investor, broker and stock."""
     return trades.fact_call(Desk(spark, feeds_dir).trades)
 
 
 # ----------------------------------------------------------- dimensions
 
 def email_providers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Distinct email providers of past investors."""
     return dims.email_providers(Feeds(spark, feeds_dir).past_investors)
 
 
 def approved_providers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The provider allow-list: past investors' providers plus the manually approved ones."""
     return dims.approved_providers(Feeds(spark, feeds_dir).past_investors)
 
 
 def price_table(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Daily stock prices keyed from 5000."""
     return dims.price_table(Feeds(spark, feeds_dir).stock_spots)
 
 
 def exchange_rate_table(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Daily shekel and euro rates keyed from 9000."""
     return dims.exchange_rate_table(Feeds(spark, feeds_dir).exchange_rates)
 
 
 def states_table(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Countries of past investors with currency and dialling code."""
     return Desk(spark, feeds_dir).states
 
 
 def past_investor_rows(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Past investors conformed to the investor dimension."""
     d = Desk(spark, feeds_dir)
     return dims.past_investor_rows(d.feeds.past_investors, d.states)
 
 
 def new_investor_rows(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """New investors conformed to the investor dimension, ids after the past ones."""
     d = Desk(spark, feeds_dir)
     return dims.new_investor_rows(d.feeds.new_investors, d.feeds.past_investors, d.states)
 
 
 def normalized_phones(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """New investors' phones in international form."""
     d = Desk(spark, feeds_dir)
     return dims.normalized_phones(d.feeds.new_investors, d.feeds.past_investors, d.states)
 
 
 def dim_investor(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The investor dimension: past and new investors, phones normalized."""
     return Desk(spark, feeds_dir).investors
 
 
 def new_investors_mart(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Investors whose status is new, for sales team managers."""
     return dims.new_investors_mart(Desk(spark, feeds_dir).investors)
 
 
 def dim_broker(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The broker dimension with split names and birth dates."""
     return dims.dim_broker(Feeds(spark, feeds_dir).brokers)
 
 
 def dim_sales_team(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """One sales team per manager."""
     return dims.dim_sales_team(Feeds(spark, feeds_dir).brokers)
 
 
 def broker_team_bridge(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Team memberships; a broker may sit in two teams."""
     return dims.broker_team_bridge(Feeds(spark, feeds_dir).brokers)
 
 
 def dim_stock(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The stock dimension."""
     return dims.dim_stock(Feeds(spark, feeds_dir).stocks)
 
 
 # ------------------------------------------------------------------ marts
 
 def broker_sales_per_month(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Brokers ranked by turnover per month number, across all months."""
     return marts.broker_sales_per_month(Desk(spark, feeds_dir).sales)
 
 
 def broker_sales_by_year_month(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Broker turnover per calendar month, ranked within each month."""
     return marts.broker_sales_by_year_month(Desk(spark, feeds_dir).sales)
 
 
 def broker_ranking(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """All-time broker ranking with prices joined by stock only, as the desk's view does."""
     d = Desk(spark, feeds_dir)
     return marts.broker_ranking(d.sales, d.feeds.stock_spots)
 
 
 def broker_ranking_dated(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """All-time broker ranking with each trade priced on its own day."""
     return marts.broker_ranking_dated(Desk(spark, feeds_dir).sales)
 
 
 def team_sales_per_day(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Sales teams ranked by turnover per day."""
     d = Desk(spark, feeds_dir)
     return marts.team_sales_per_day(d.sales, d.bridge)
 
 
 def team_sales_per_month(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Sales teams ranked by turnover per month number."""
     d = Desk(spark, feeds_dir)
     return marts.team_sales_per_month(d.sales, d.bridge)
 
 
 def team_sales_ranked_within_month(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Team turnover per calendar month, ranked within each month."""
     d = Desk(spark, feeds_dir)
     return marts.team_sales_ranked_within_month(d.sales, d.bridge)
 
 
 def team_ranking(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """All-time ranking of sales teams by turnover."""
     d = Desk(spark, feeds_dir)
     return marts.team_ranking(d.sales, d.bridge)
 
@@ -224,60 +255,72 @@ def team_ranking(spark: SparkSession, feeds_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- finance
 
 def broker_salaries(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Monthly broker pay: a base per distinct call group plus commission."""
     return Desk(spark, feeds_dir).salaries
 
 
 def broker_salaries_daily_base(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Monthly broker pay with the base paid once per working day."""
     return finance.broker_salaries(Desk(spark, feeds_dir).sales, base_per="day")
 
 
 def team_payroll_per_month(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Total broker pay per sales team and month."""
     d = Desk(spark, feeds_dir)
     return finance.team_payroll_per_month(d.salaries, d.bridge)
 
 
 def monthly_revenues(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Company fee income per month number."""
     return finance.monthly_revenues(Desk(spark, feeds_dir).fee_terms)
 
 
 def fee_income_by_currency(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Company fee income per month and investor currency."""
     return finance.fee_income_by_currency(Desk(spark, feeds_dir).fee_terms)
 
 
 def monthly_gross_profits(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Fee income minus all broker pay, per month."""
     d = Desk(spark, feeds_dir)
     return finance.monthly_gross_profits(finance.monthly_revenues(d.fee_terms), d.salaries)
 
 
 def total_gross_profit(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Total gross profit over all months, one row."""
     d = Desk(spark, feeds_dir)
     profits = finance.monthly_gross_profits(finance.monthly_revenues(d.fee_terms), d.salaries)
     return finance.total_gross_profit(profits)
 
 
 def highest_paid(spark: SparkSession, feeds_dir: str, month: int | None = None) -> DataFrame:
+    """The best-paid broker of each month, or of ``month`` alone."""
     return finance.highest_paid(Desk(spark, feeds_dir).salaries, month)
 
 
 # ------------------------------------------------------------ data quality
 
 def check_email_providers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Submitted investors whose email provider is not approved."""
     f = Feeds(spark, feeds_dir)
     return quality.check_email_providers(f.investor_signups, dims.approved_providers(f.past_investors))
 
 
 def check_phone_codes(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Submitted investors whose country is unknown or whose phone prefix is not its code."""
     d = Desk(spark, feeds_dir)
     return quality.check_phone_codes(d.feeds.investor_signups, d.states)
 
 
 def check_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Repeated or missing keys the warehouse relies on."""
     d = Desk(spark, feeds_dir)
     f = d.feeds
     return quality.check_keys(f.stock_spots, f.exchange_rates, d.states, f.stocks, d.investors)
 
 
 def check_foreign_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Call facts and memberships pointing at no investor, broker or stock."""
     d = Desk(spark, feeds_dir)
     f = d.feeds
     return quality.check_foreign_keys(
@@ -286,28 +329,33 @@ def check_foreign_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def ambiguous_broker_names(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Broker names shared by several brokers, with the calls they leave unresolved."""
     f = Feeds(spark, feeds_dir)
     return quality.ambiguous_broker_names(f.brokers, f.call_log)
 
 
 def check_price_grid(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Price days repeated, zero or NULL, and share trades without a price row."""
     d = Desk(spark, feeds_dir)
     return quality.check_price_grid(dims.parsed_prices(d.feeds.stock_spots), d.sales)
 
 
 def check_rate_days(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Rate days repeated or incomplete, and call days without rates."""
     f = Feeds(spark, feeds_dir)
     rates = f.exchange_rates.select(dims.parse_day("date").alias("date"), "s_to_d", "e_to_d")
     return quality.check_rate_days(rates, f.call_log)
 
 
 def quarantine_bad_calls(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Calls that do not resolve fully, with the first reason."""
     d = Desk(spark, feeds_dir)
     f = d.feeds
     return quality.quarantine_bad_calls(d.trades, dims.dim_broker(f.brokers), dims.dim_stock(f.stocks), d.investors)
 
 
 def duplicate_call_groups(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Runs of identical raw calls."""
     return quality.duplicate_call_groups(trades.key_calls(Feeds(spark, feeds_dir).call_log))
 
 
@@ -323,38 +371,47 @@ def cascade_delete_broker(spark: SparkSession, feeds_dir: str, broker_id: int |
 # ---------------------------------------------------------------- analytics
 
 def broker_monthly_scorecard(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per broker and calendar month: calls, trades, turnover, fee income, investors reached."""
     return analytics.broker_monthly_scorecard(Desk(spark, feeds_dir).fee_terms)
 
 
 def investor_activity(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per investor: calls, purchases, sales, dollars bought and sold, first and last call."""
     return analytics.investor_activity(Desk(spark, feeds_dir).sales)
 
 
 def stock_daily_turnover(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Dollars bought and sold and trade counts per stock and day."""
     return analytics.stock_daily_turnover(Desk(spark, feeds_dir).sales)
 
 
 def broker_conversion_rate(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Share of each broker's calls per calendar month that ended in a trade."""
     return analytics.broker_conversion_rate(Desk(spark, feeds_dir).sales)
 
 
 def comment_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """How often each comment occurs, ignoring case and surrounding white space."""
     return analytics.comment_counts(Desk(spark, feeds_dir).sales)
 
 
 def approx_distinct_investors(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Approximate distinct investors per broker and calendar month."""
     return analytics.approx_distinct_investors(Desk(spark, feeds_dir).sales)
 
 
 def approx_trade_value_quantiles(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Approximate trade cost percentiles per stock type and calendar month."""
     return analytics.approx_trade_value_quantiles(Desk(spark, feeds_dir).sales)
 
 
 def approx_top_stocks(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The twenty stocks with the largest turnover."""
     return analytics.top_stocks(Desk(spark, feeds_dir).sales)
 
 
 def broker_revenue_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Next month's turnover per broker from its monthly trend."""
     return analytics.broker_revenue_forecast(Desk(spark, feeds_dir).sales)
 
 
@@ -366,10 +423,12 @@ def build_warehouse(spark: SparkSession, feeds_dir: str, out_dir: str | None = N
 
 
 def publish_marts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Register every mart for SQL and report its row count."""
     return warehouse.publish_marts(spark, feeds_dir)
 
 
 def guarded_investor_append(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per submitted batch: its size and whether it is accepted whole."""
     d = Desk(spark, feeds_dir)
     f = d.feeds
     return warehouse.guarded_investor_append(d.investors, f.investor_signups, dims.approved_providers(f.past_investors), d.states)
@@ -427,12 +486,14 @@ def streaming_signup_guard(spark: SparkSession, feeds_dir: str) -> DataFrame:
 # ------------------------------------------------------------ identity, models
 
 def investor_identity_clusters(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Investor records of one person, linked by shared email or phone."""
     from deskware.plans import identity
 
     return identity.identity_clusters(Desk(spark, feeds_dir).investors)
 
 
 def investor_segments(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Investor segments by income, trade volume and frequency."""
     from deskware.plans import models
 
     d = Desk(spark, feeds_dir)
@@ -449,10 +510,12 @@ def trade_likelihood_model(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def late_call_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per broker and month: calls, calls reaching the desk late, and the longest delay."""
     d = Desk(spark, feeds_dir)
     return analytics.late_call_report(d.sales, d.feeds.call_log)
 
 
 def team_conversion_rate(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Share of calls that ended in a trade per sales team and calendar month."""
     d = Desk(spark, feeds_dir)
     return analytics.team_conversion_rate(d.sales, d.bridge)
