@@ -356,7 +356,8 @@ def quarantine_bad_calls(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def duplicate_call_groups(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Runs of identical raw calls."""
-    return quality.duplicate_call_groups(trades.key_calls(Feeds(spark, feeds_dir).call_log))
+    calls = Feeds(spark, feeds_dir).call_log
+    return quality.duplicate_call_groups(calls, trades.key_calls(calls.select("src_seq")))
 
 
 def cascade_delete_broker(spark: SparkSession, feeds_dir: str, broker_id: int | None = None) -> DataFrame:
