@@ -323,9 +323,13 @@ def check_foreign_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Call facts and memberships pointing at no investor, broker or stock."""
     d = Desk(spark, feeds_dir)
     f = d.feeds
-    return quality.check_foreign_keys(
-        trades.fact_call(d.trades), d.investors, dims.dim_broker(f.brokers), dims.dim_stock(f.stocks), d.bridge
+    facts = d.sales.select("src_seq", "inv_id", "broker_id", "stock_id")
+    found = quality.check_foreign_keys(
+        facts, d.investors, dims.dim_broker(f.brokers), dims.dim_stock(f.stocks), d.bridge, fact_row_id="src_seq"
     )
+    calls = found.where(F.col("fk").startswith("call_")).withColumnRenamed("row_id", "src_seq")
+    calls = trades.with_call_ids(calls, f.call_log).select("fk", F.col("call_id").alias("row_id"), "value")
+    return calls.unionByName(found.where(~F.col("fk").startswith("call_")))
 
 
 def ambiguous_broker_names(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -351,7 +355,9 @@ def quarantine_bad_calls(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Calls that do not resolve fully, with the first reason."""
     d = Desk(spark, feeds_dir)
     f = d.feeds
-    return quality.quarantine_bad_calls(d.trades, dims.dim_broker(f.brokers), dims.dim_stock(f.stocks), d.investors)
+    flagged = quality.quarantine_reasons(d.sales, dims.dim_broker(f.brokers), dims.dim_stock(f.stocks), d.investors)
+    problems = flagged.where(F.col("reason").isNotNull()).select("src_seq", "reason")
+    return trades.with_call_ids(problems, f.call_log).select("call_id", "src_seq", "reason")
 
 
 def duplicate_call_groups(spark: SparkSession, feeds_dir: str) -> DataFrame:

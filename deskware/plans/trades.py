@@ -34,6 +34,16 @@ def key_calls(call_log: DataFrame, start: int = config.CALL_ID_START) -> DataFra
     return assign_keys(call_log, ["src_seq"], "call_id", start)
 
 
+def with_call_ids(rows: DataFrame, call_log: DataFrame, start: int = config.CALL_ID_START) -> DataFrame:
+    """Add ``call_id`` to rows carrying ``src_seq``, numbered as ``key_calls`` numbers the feed.
+
+    Numbering moves only the ``src_seq`` column, so jobs that report a few
+    calls find them first and look their ids up afterwards.
+    """
+    ids = key_calls(call_log.select("src_seq"), start)
+    return rows.join(ids, "src_seq")
+
+
 def broker_name_lookup(brokers: DataFrame) -> DataFrame:
     """Broker name match key -> broker id; NULL when the name belongs to several ids."""
     named = brokers.where(F.col("name").isNotNull()).select(match_key("name").alias("name_key"), "num")
