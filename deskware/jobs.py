@@ -218,7 +218,7 @@ def broker_sales_by_year_month(spark: SparkSession, feeds_dir: str) -> DataFrame
 
 
 def broker_ranking(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """All-time broker ranking with prices joined by stock only, as the desk's view does."""
+    """All-time broker ranking with every trade weighted by all prices of its stock."""
     d = Desk(spark, feeds_dir)
     return marts.broker_ranking(d.sales, d.feeds.stock_spots)
 
