@@ -526,3 +526,8 @@ def team_conversion_rate(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Share of calls that ended in a trade per sales team and calendar month."""
     d = Desk(spark, feeds_dir)
     return analytics.team_conversion_rate(d.sales, d.bridge)
+
+
+def broker_commission_statement(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Monthly broker pay split into base pay, blue-chip and other commission."""
+    return finance.broker_commission_statement(Desk(spark, feeds_dir).sales)

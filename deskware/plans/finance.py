@@ -162,3 +162,33 @@ def team_payroll_per_month(salaries: DataFrame, bridge: DataFrame) -> DataFrame:
         F.sum("salary").alias("payroll"), F.count_distinct("broker_id").alias("brokers")
     )
     return agg.select("team_id", "month", F.col("payroll").cast(SALARY_TYPE).alias("payroll"), "brokers")
+
+
+def broker_commission_statement(trades: DataFrame) -> DataFrame:
+    """Monthly pay per broker split into base pay, blue-chip commission and other commission.
+
+    Built from the same call groups as ``broker_salaries``, so the three
+    parts add up to that salary; it lets payroll be reconciled with turnover.
+    """
+    traded = F.col("stock_id").isNotNull() & F.col("call_status").isNotNull() & F.col("cost").isNotNull()
+    groups = trades.groupBy(*SALARY_GROUP).agg(F.sum("cost").alias("total"))
+    # A NULL stock type is not blue chip: it earns the other rate, as in pay.
+    blue = F.coalesce(_is_blue_chip(F.col("stock_type")), F.lit(False))
+    zero = _dec("0")
+    parts = groups.select(
+        "broker_id",
+        F.month("date").alias("month"),
+        F.when(F.col("date").isNull(), zero).otherwise(_dec(config.BASE_PAY)).alias("base"),
+        F.when(traded & blue, commission(F.col("total"), F.col("stock_type"))).otherwise(zero).alias("blue"),
+        F.when(traded & ~blue, commission(F.col("total"), F.col("stock_type"))).otherwise(zero).alias("other"),
+    )
+    monthly = parts.groupBy("broker_id", "month").agg(
+        F.sum("base").alias("base"), F.sum("blue").alias("blue"), F.sum("other").alias("other")
+    )
+    return monthly.select(
+        "broker_id", "month",
+        F.col("base").cast(SALARY_TYPE).alias("base_pay"),
+        F.col("blue").cast(SALARY_TYPE).alias("blue_chip_commission"),
+        F.col("other").cast(SALARY_TYPE).alias("other_commission"),
+        (F.col("base") + F.col("blue") + F.col("other")).cast(SALARY_TYPE).alias("salary"),
+    )

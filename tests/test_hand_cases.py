@@ -74,3 +74,12 @@ def test_identical_trades_share_one_base(spark, desk):
     assert pay == Decimal("2") * 100 + Decimal("300") * Decimal("0.01") + Decimal("10") * Decimal("0.5")
     daily = finance.broker_salaries(t, base_per="day").first().salary
     assert daily == Decimal("100") + Decimal("300") * Decimal("0.01") + Decimal("10") * Decimal("0.5")
+
+
+def test_commission_statement_adds_up_to_pay(desk):
+    statement = {r.broker_id: r for r in finance.broker_commission_statement(desk["trades"]).collect()}
+    pay = {r.broker_id: r.salary for r in finance.broker_salaries(desk["trades"]).collect()}
+    assert {b: r.salary for b, r in statement.items()} == pay
+    assert statement[1005].blue_chip_commission == Decimal("85.800000")
+    assert statement[1002].other_commission == Decimal("198.000000")
+    assert statement[1001].base_pay == Decimal("100.000000")
