@@ -371,7 +371,9 @@ def cascade_delete_broker(spark: SparkSession, feeds_dir: str, broker_id: int |
     d = Desk(spark, feeds_dir)
     if broker_id is None:
         broker_id = d.feeds.brokers.agg(F.max("num").alias("b")).first()["b"]
-    remaining, _ = quality.cascade_delete(d.bridge, d.sales.select("broker_id"), broker_id=broker_id)
+    remaining, _, _ = warehouse.delete_broker(
+        d.bridge, dims.dim_broker(d.feeds.brokers), d.sales.select("broker_id"), broker_id
+    )
     return remaining
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 import uuid
 from dataclasses import dataclass
@@ -36,6 +37,8 @@ TABLE_KEYS = {
 # Keys whose repetition stops the load.
 ENFORCED_KEYS = ("approved_providers", "dim_investor", "dim_broker", "dim_stock", "dim_call")
 
+log = logging.getLogger(__name__)
+
 MARTS = (
     "new_investors_mart", "broker_sales_per_month", "broker_ranking", "team_sales_per_day",
     "team_sales_per_month", "team_ranking", "broker_salaries", "monthly_revenues", "monthly_gross_profits",
@@ -280,6 +283,7 @@ def delete_broker(bridge: DataFrame, brokers: DataFrame, facts: DataFrame, broke
     """
     remaining, refused = quality.cascade_delete(bridge, facts, broker_id=broker_id)
     if refused:
+        log.warning("delete of broker %s refused: calls still refer to it", broker_id)
         return bridge, brokers, True
     return remaining, brokers.where(~F.col("broker_id").eqNullSafe(F.lit(broker_id))), False
 
