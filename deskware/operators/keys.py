@@ -118,11 +118,10 @@ def assign_keys(df: DataFrame, order_by: Sequence[str | Column], name: str, star
     else:
         bucketed = df.withColumn(_BUCKET, F.coalesce(bucket_by.cast("long"), F.lit(-(1 << 62))))
     numbered = bucketed.withColumn(_ROW, F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*order_by)))
-    # A bucket's size is its largest row number.  Reading it together with
-    # every column keeps this read of the input the same plan as the one
-    # above, so Spark shares one shuffle instead of reading the input twice.
-    everything = F.struct(F.col(_ROW), *[F.col(c) for c in df.columns])
-    counts = numbered.groupBy(_BUCKET).agg(F.max(everything)[_ROW].alias("_rows"))
+    # The counts read only the bucket column: keys are assigned to raw feeds,
+    # which are cheap to read again, and cheaper than sharing one shuffle of
+    # every column.
+    counts = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_rows"))
     # One row per bucket: the only step that sees all buckets together.
     offsets = counts.select(
         _BUCKET,
