@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskware.llm import language, mixing, quality
-from deskware.llm.tables import corpus_table
+from deskware.llm import language, mixing, pieces, quality, sharding, warc
+from deskware.llm.tables import corpus_table, stored
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,3 +35,28 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.train(docs.where(~held_out()))
     return language.identified(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def document_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of each document's SentencePiece ids and of the text that they decode to.
+
+    ``tokenizers`` is the folder of the vocabulary file, by default the one that
+    TOKENIZER_DIR names.
+    """
+    model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = pieces.encoded(corpus_table(spark, folder, "documents").select("doc_id", "text"), model)
+    return docs.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded"), 256).alias("decoded_sha256"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shards 0 to 23 of near-equal bytes for all documents, equal texts together."""
+    placed = sharding.sharded(corpus_table(spark, folder, "documents").select("doc_id", "text"), 24)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages as WARC bundles, then list every record as read back from them."""
+    bundles = stored(warc.archived(corpus_table(spark, folder, "pages").select("page_id", "url", "html")), "warc")
+    return warc.read_back(bundles, payloads=False).drop("payload")
