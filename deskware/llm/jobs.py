@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskware.llm import language, mixing, pieces, quality, sharding, warc
+from deskware.llm import language, mixing, pieces, quality, sharding, similarity, warc
 from deskware.llm.tables import corpus_table, stored
 
 
@@ -60,3 +60,8 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages as WARC bundles, then list every record as read back from them."""
     bundles = stored(warc.archived(corpus_table(spark, folder, "pages").select("page_id", "url", "html")), "warc")
     return warc.read_back(bundles, payloads=False).drop("payload")
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of documents linked by at least three quarters of their shingles."""
+    return similarity.joined(corpus_table(spark, folder, "documents").select("doc_id", "text"), 75)
