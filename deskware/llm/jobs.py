@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskware.llm import language, mixing, pieces, quality, sharding, similarity, warc
+from deskware.llm import language, mixing, neighbours, pieces, quality, sharding, similarity, warc
 from deskware.llm.tables import corpus_table, stored
 
 
@@ -65,3 +65,9 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents linked by at least three quarters of their shingles."""
     return similarity.joined(corpus_table(spark, folder, "documents").select("doc_id", "text"), 75)
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth vector by inner product."""
+    vectors = corpus_table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return neighbours.nearest(vectors, F.col("vec_id") % 20 == 0, 20)

@@ -87,7 +87,9 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         F.size(F.filter("_words", lambda x: F.lower(x).isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
         _repeated_words(F.col("_windows")).cast("long").alias("n_repeat_words"),
     )
-    return hashed.withColumn("measures", measures).drop("_words", "_lines", "_windows")
+    # A generated row keeps later filters from pulling these expressions apart and repeating them.
+    own = [F.col(f"`{c}`") for c in docs.columns if c != "measures"]
+    return hashed.select(*own, F.explode(F.array(measures)).alias("measures"))
 
 
 def judged(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:

@@ -33,8 +33,9 @@ from deskware.llm.tables import stored
 from deskware.operators.components import connected_components
 
 WORDS = 5
-# Shingles sorted at once by a task, and sets in one group.
+# Shingles of one part, shingles a task packs at once, and sets in one group.
 PART_TOKENS = 2_000_000
+PACKED_TOKENS = 1_000_000
 GROUP_SETS = 256
 _BASE = 0x9E3779B97F4A7C15
 
@@ -139,7 +140,7 @@ def _by_token(parts: int):
                 held.append(tokens)
                 ids.append(own)
                 waiting += len(tokens)
-                if waiting >= PART_TOKENS:
+                if waiting >= PACKED_TOKENS:
                     yield packed(held, ids)
                     held, ids, waiting = [], [], 0
         if held:
