@@ -45,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every text, packed as 32-bit integers, with the vocabulary in TOKENIZER_DIR."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return pieces.encoded(docs, model).select(
+    return pieces.encoded(docs, model, keep=["doc_id", "lang", "source"], decode=False).select(
         "doc_id", "lang", "source", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"))
 
 

@@ -44,7 +44,7 @@ def document_pieces(spark: SparkSession, folder: str, tokenizers: str | None = N
     TOKENIZER_DIR names.
     """
     model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    docs = pieces.encoded(corpus_table(spark, folder, "documents").select("doc_id", "text"), model)
+    docs = pieces.encoded(corpus_table(spark, folder, "documents"), model, keep=["doc_id"])
     return docs.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded"), 256).alias("decoded_sha256"))
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 16
 ORDERS = (1, 2, 3)
 # Characters scored at once: bounds a task's memory whatever the length of the texts.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 UNKNOWN = "und"
 # One multiplier per position in an n-gram and one per length; any odd 64-bit numbers do.
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)

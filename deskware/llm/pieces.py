@@ -21,16 +21,19 @@ from functools import lru_cache
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 SPACE = "▁"
 # A stretch of text no piece reaches across: spaces, then everything up to the next space.
 STRETCH = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 # Encoded stretches and checked pairs remembered by each worker.
 REMEMBERED = 1 << 18
+# Rows encoded before they are passed on, which bounds what a task holds.
+SLICE_ROWS = 500
 
 
 class PieceEncoder:
@@ -55,7 +58,7 @@ class PieceEncoder:
             if len(piece) > 1 and self.merged(piece) == [piece]:
                 self.automaton.add_word(piece, len(piece))
         self.automaton.make_automaton()
-        self.fits = lru_cache(REMEMBERED)(self._fits)
+        self.fits = lru_cache(REMEMBERED // 2)(self._fits)
         self.stretch = lru_cache(REMEMBERED)(self._stretch)
 
     def merged(self, text: str) -> list[str]:
@@ -118,30 +121,43 @@ class PieceEncoder:
     def decode(self, ids: bytes) -> str:
         return self.library.decode(np.frombuffer(ids, dtype="<u4").tolist())
 
+    def forget(self) -> None:
+        """Free what was remembered; workers live on and serve other jobs."""
+        self.fits.cache_clear()
+        self.stretch.cache_clear()
+
 
 @lru_cache(2)
 def _encoder(digest: str, model: bytes) -> PieceEncoder:
     return PieceEncoder(model)
 
 
-def encoded(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
+def encoded(docs: DataFrame, model_file: str, text: str = "text", keep: list[str] | None = None,
+            decode: bool = True) -> DataFrame:
     """``docs`` with ``ids`` (packed 32-bit integers) and ``decoded``, the text they decode to.
 
     Whole texts are encoded; a NULL text counts as empty and has only the
-    begin and end ids.  The model file is read once by the caller and sent to
-    the workers.
+    begin and end ids.  ``keep`` names the columns to carry along, all by
+    default; ``decode=False`` leaves ``decoded`` NULL.  The model file is read
+    once by the caller and sent to the workers.
     """
     with open(model_file, "rb") as file:
         content = file.read()
     model = docs.sparkSession.sparkContext.broadcast((hashlib.sha256(content).hexdigest(), content))
+    own = [c for c in (docs.columns if keep is None else keep) if c not in ("ids", "decoded")]
 
-    @F.pandas_udf("ids binary, decoded string")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(*model.value)
         for batch in batches:
-            ids = [encoder.encode(t or "") for t in batch]
-            yield pd.DataFrame({"ids": ids, "decoded": [encoder.decode(i) for i in ids]})
-
-    own = [c for c in docs.columns if c not in ("ids", "decoded")]
-    return (docs.withColumn("_run", run(F.coalesce(F.col(text), F.lit(""))))
-            .select(*(F.col(f"`{c}`") for c in own), "_run.ids", "_run.decoded"))
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                rows = batch.slice(start, SLICE_ROWS)
+                ids = [encoder.encode(t or "") for t in rows.column("_text").to_pylist()]
+                texts = [encoder.decode(i) for i in ids] if decode else [None] * len(ids)
+                yield pa.RecordBatch.from_arrays(
+                    [*(rows.column(c) for c in own), pa.array(ids, pa.binary()), pa.array(texts, pa.string())],
+                    names=[*own, "ids", "decoded"])
+        encoder.forget()
+
+    schema = StructType([*(docs.schema[c] for c in own), StructField("ids", BinaryType()),
+                         StructField("decoded", StringType())])
+    return docs.select(*(F.col(f"`{c}`") for c in own), F.col(text).alias("_text")).mapInArrow(run, schema)
