@@ -4,6 +4,7 @@ from deskware.functions.text import (
     email_provider,
     first_name,
     integer_text,
+    is_integer_text,
     last_name,
     match_key,
     strip_ws,
@@ -16,6 +17,7 @@ __all__ = [
     "dollar_amount",
     "first_name",
     "integer_text",
+    "is_integer_text",
     "last_name",
     "match_key",
     "parse_day",

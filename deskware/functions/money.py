@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 # ASCII digits with an optional fraction (no sign, exponent or separators),
 # surrounding white space allowed.
-_PLAIN_DECIMAL = r"^\s*([0-9]+(?:\.[0-9]+)?)\s*$"
+_PLAIN_DECIMAL = r"^\s*([0-9]+(?:\.[0-9]+)?)\s*\z"
 # A share count: one optional leading '-', then the plain number itself.
-_SIGNED_SHARES = r"^-?([0-9]+(?:\.[0-9]+)?)$"
+_SIGNED_SHARES = r"^-?([0-9]+(?:\.[0-9]+)?)\z"
 # A dollar amount: one optional leading '-', the number (white space around it
 # allowed), and a final '$'.
-_SIGNED_DOLLARS = r"^-?\s*([0-9]+(?:\.[0-9]+)?)\s*\$$"
+_SIGNED_DOLLARS = r"^-?\s*([0-9]+(?:\.[0-9]+)?)\s*\$\z"
 
 # Dollar amounts are kept to a hundredth of a cent.
 MONEY_TYPE = "decimal(18,4)"
-# Share counts: whole or fractional shares, exact to a millionth.
-SHARES_TYPE = "decimal(18,6)"
+# Share counts: whole or fractional shares, to ten decimal places.
+SHARES_TYPE = "decimal(24,10)"
 
 
 def parse_plain_decimal(c, dtype: str = SHARES_TYPE) -> Column:

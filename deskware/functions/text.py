@@ -28,6 +28,11 @@ def strip_ws(c) -> Column:
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
 
 
+def is_integer_text(c) -> Column:
+    """Whether ``c`` is written as an integer, however large."""
+    return F.regexp_extract(_col(c), _INTEGER, 1) != ""
+
+
 def integer_text(c) -> Column:
     """The integer written in ``c`` (surrounding white space ignored), else NULL.
 

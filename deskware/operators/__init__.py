@@ -1,7 +1,8 @@
 """Table-level operators shared by the warehouse jobs."""
 
 from deskware.operators.checks import DataQualityError, duplicate_keys, orphans, require_empty
-from deskware.operators.joins import broadcast_if_small, lookup, unique_lookup
+from deskware.operators.components import connected_components
+from deskware.operators.joins import lookup, unique_lookup
 from deskware.operators.keys import assign_keys, dense_rank
 from deskware.operators.reshape import append_rows, reshape_columns, update_from
 
@@ -9,7 +10,7 @@ __all__ = [
     "DataQualityError",
     "append_rows",
     "assign_keys",
-    "broadcast_if_small",
+    "connected_components",
     "dense_rank",
     "lookup",
     "duplicate_keys",

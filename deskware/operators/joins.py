@@ -7,25 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every task.
-BROADCAST_MAX_ROWS_CONF = "deskware.broadcast.maxRows"
-DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The count is taken before the join is planned, so a lookup that has grown
-    past the bound falls back to a shuffle join (split by adaptive execution
-    when a key is skewed) instead of exhausting executor memory.
-    """
-    if max_rows is None:
-        conf = df.sparkSession.conf.get(BROADCAST_MAX_ROWS_CONF, None)
-        max_rows = int(conf) if conf else DEFAULT_BROADCAST_MAX_ROWS
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
-
-
 def lookup(df: DataFrame) -> DataFrame:
     """A dimension or lookup side of a join, left to Spark's size check.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.ml.feature import Bucketizer
 
-from deskware.session import checkpoint_root, cores
+from deskware.session import cores
 
 
 # Rows one bucket aims at, the fewest rows worth a bucket of their own, and
@@ -144,8 +144,7 @@ def _log_bucket(value: Column) -> Column:
     return F.when(v > 0, magnitude).when(v < 0, -magnitude).otherwise(F.lit(0))
 
 
-def dense_rank(df: DataFrame, value: str, name: str, descending: bool = True, nulls_last: bool = True,
-               materialize: bool = False) -> DataFrame:
+def dense_rank(df: DataFrame, value: str, name: str, descending: bool = True, nulls_last: bool = True) -> DataFrame:
     """Add ``name``: the dense rank of ``value`` over all rows of ``df``.
 
     Rows are bucketed by the value's order of magnitude (about 100 buckets
@@ -158,13 +157,8 @@ def dense_rank(df: DataFrame, value: str, name: str, descending: bool = True, nu
     The input is read twice: for the ranks and for the per-bucket counts.
     The count is taken as the largest struct of (rank, every column), which
     is the largest rank but reads every column, so both reads are the same
-    plan and Spark computes the input once and shares its shuffle.  With
-    ``materialize`` the input is instead checkpointed to the shared
-    checkpoint folder first.
+    plan and Spark computes the input once and shares its shuffle.
     """
-    if materialize:
-        checkpoint_root(df.sparkSession)
-        df = df.checkpoint(eager=True)
     col = F.col(value)
     bucket = _log_bucket(col)
     if descending:

@@ -4,12 +4,9 @@ Two records are linked when their emails (white space removed, lower case)
 are equal and non-empty, or their phones (ASCII digits only, at least 7)
 are equal.  Clusters are the connected components of those links.
 
-Records sharing a key are never paired with each other: every record and
-key meet through the key's current smallest label, so a key shared by a
-third of all records is one aggregate, not a quadratic set of pairs.
-Labels spread one hop per round, and each round's labels are written as a
-table in the shared checkpoint folder and read back, which keeps the plan
-short and lets a lost executor recompute only the current round.
+Records sharing a key are never paired with each other: each links with the
+smallest record of the key, so a key shared by a third of all records is one
+aggregate, not a quadratic set of pairs.
 """
 
 from __future__ import annotations
@@ -17,10 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskware.session import scratch_path
+from deskware.operators.components import connected_components
 
 MIN_PHONE_DIGITS = 7
-MAX_ROUNDS = 100
 
 
 def identity_keys(investors: DataFrame) -> DataFrame:
@@ -36,29 +32,12 @@ def identity_keys(investors: DataFrame) -> DataFrame:
     return emails.unionByName(phones).distinct()
 
 
-def identity_clusters(investors: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def identity_clusters(investors: DataFrame) -> DataFrame:
     """One row per investor record: ``cluster_id`` (smallest inv_id of its component) and ``size``."""
-    spark = investors.sparkSession
-    work = scratch_path(spark, "identity")
-
-    def materialize(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{work}/{name}")
-        return spark.read.parquet(f"{work}/{name}")
-
-    keys = materialize(identity_keys(investors), "keys")
-    labels = materialize(investors.select("inv_id", F.col("inv_id").alias("label")).distinct(), "labels-0")
-    for round_no in range(1, max_rounds + 1):
-        key_labels = keys.join(labels, "inv_id").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = keys.join(key_labels, "key").groupBy("inv_id").agg(F.min("key_label").alias("offer"))
-        updated = materialize(labels.join(offered, "inv_id", "left").select(
-            "inv_id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("_changed"),
-        ), f"labels-{round_no}")
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity clusters did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("inv_id", F.col("label").alias("cluster_id"), "size")
+    keys = identity_keys(investors)
+    low = keys.groupBy("key").agg(F.min("inv_id").alias("low"))
+    found = connected_components(keys.join(low, "key").select("inv_id", "low"))
+    labels = investors.select("inv_id").distinct().join(found, F.col("inv_id") == F.col("node"), "left").select(
+        "inv_id", F.coalesce("component", "inv_id").alias("cluster_id"))
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "cluster_id").select("inv_id", "cluster_id", "size")

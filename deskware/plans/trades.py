@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskware import config
-from deskware.functions import dollar_amount, integer_text, match_key, parse_day, share_count
+from deskware.functions import dollar_amount, integer_text, is_integer_text, match_key, parse_day, share_count
 from deskware.operators import assign_keys, lookup, unique_lookup
 from deskware.plans.dimensions import daily_prices, parsed_prices
 from deskware.sources.feeds import spread
@@ -90,7 +90,7 @@ def with_stock_ids(calls: DataFrame, stocks: DataFrame) -> DataFrame:
         .otherwise(F.col("named_stock")),
     ).withColumn(
         "comments",
-        F.when(F.col("_stock_int").isNull() & ~F.coalesce("name_matches", F.lit(False)), F.col("stock")),
+        F.when(~is_integer_text("stock") & ~F.coalesce("name_matches", F.lit(False)), F.col("stock")),
     )
     typed = resolved.join(types, resolved["stock_id"] == types["_type_num"], "left")
     return typed.drop("_stock_int", "_stock_key", "name_key", "named_stock", "name_matches", "_type_num")

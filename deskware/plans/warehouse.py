@@ -158,7 +158,7 @@ def register_marts(spark: SparkSession, feeds_dir: str, prefix: str = "") -> lis
     """Publish the warehouse tables and marts as temporary views for SQL.
 
     Marts that build on other marts read them through their views, and
-    ``highest_paid_broker(month)`` is registered as a SQL function.
+    ``highest_paid(month)`` is registered as a SQL function.
     """
     feeds = Feeds(spark, feeds_dir)
     sales = trades.trade_rows(feeds.call_log, feeds.brokers, feeds.stocks, feeds.stock_spots, keyed=False)
@@ -189,7 +189,7 @@ def register_marts(spark: SparkSession, feeds_dir: str, prefix: str = "") -> lis
     """)
     finance.highest_paid(spark.table(f"{prefix}broker_salaries")).createOrReplaceTempView(f"{prefix}highest_paid")
     spark.sql(f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION {prefix}highest_paid_broker(m INT) RETURNS BIGINT
+        CREATE OR REPLACE TEMPORARY FUNCTION {prefix}highest_paid(m INT) RETURNS BIGINT
         RETURN SELECT max(broker_id) FROM {prefix}highest_paid WHERE month = m
     """)
     return [f"{prefix}{m}" for m in MARTS]

@@ -53,6 +53,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.conf.get(CHOSEN_ROOT_CONF, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local") and ":" not in spark.conf.get("spark.sql.warehouse.dir"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all machines of the cluster share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         root = f"{warehouse}/_deskware_checkpoints"
         spark.conf.set(CHOSEN_ROOT_CONF, root)

@@ -114,8 +114,8 @@ def read_csv_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one CSV feed as delivered: header line, comma separated, empty field = NULL.
 
     The call log and the new-investor feed have no position column in CSV
-    form, so one is taken from the file order: ids increase along each file
-    and across files, which is all later key assignment needs.
+    form, so one is taken from the files: ids increase along each file and
+    from file to file by name, which is all later key assignment needs.
     """
     schema = feed_schema(name)
     with_seq = name in ("call_log", "new_investors")
@@ -130,7 +130,17 @@ def read_csv_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
         .csv(path)
     )
     if with_seq:
-        df = df.withColumn("src_seq", F.monotonically_increasing_id())
+        # Spark reads large files first, so a row's place is its file's rank by name, then its block's
+        # offset, then its number within the task, which are the low 33 bits of the generated id.
+        plain = F.regexp_replace("_file", "^[a-z0-9]+:/+", "")
+        files = spark.createDataFrame(
+            [(f, i) for i, f in enumerate(sorted(df.inputFiles()))], "_file string, _rank long").withColumn("_file", plain)
+        placed = df.select("*", F.regexp_replace("_metadata.file_path", "^[a-z0-9]+:/+", "").alias("_file"),
+                           F.col("_metadata.file_block_start").alias("_start"),
+                           F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("_row"))
+        df = placed.join(files, "_file", "left").withColumn(
+            "src_seq", F.col("_rank") * F.lit(1 << 44) + F.col("_start") + F.col("_row")).drop(
+            "_file", "_start", "_row", "_rank")
     return df.select(*[f.name for f in schema.fields if f.name in df.columns])
 
 

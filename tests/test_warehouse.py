@@ -30,7 +30,7 @@ def test_build_writes_every_table_and_reruns_cleanly(spark, small_dir, scratch_d
 
 def test_published_marts_are_queryable(spark, small_dir):
     warehouse.register_marts(spark, small_dir, prefix="t_")
-    top = spark.sql("SELECT month, t_highest_paid_broker(month) AS b FROM t_monthly_gross_profits").collect()
+    top = spark.sql("SELECT month, t_highest_paid(month) AS b FROM t_monthly_gross_profits").collect()
     expected = {r.month: r.broker_id for r in jobs.highest_paid(spark, small_dir).collect()}
     assert top and all(expected.get(r.month) == r.b for r in top)
 
