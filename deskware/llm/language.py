@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskware.llm.tables import prepare_workers
+
 BUCKETS = 1 << 16
 ORDERS = (1, 2, 3)
 # Characters scored at once: bounds a task's memory whatever the length of the texts.
@@ -65,6 +67,7 @@ def train(labelled: DataFrame, per_language: int = 3000) -> LanguageModel:
     Rows without text or language are left out.  Without any labelled row the
     model knows no language and every text is undetermined.
     """
+    prepare_workers(labelled.sparkSession)
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", "text")
     found = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     languages = tuple(sorted(found))
@@ -116,6 +119,7 @@ def identified(docs: DataFrame, model: LanguageModel, text: str = "text") -> Dat
     languages = model.languages
     if not languages:
         return docs.withColumn("lang_pred", F.lit(UNKNOWN)).withColumn("score", F.lit(0.0))
+    prepare_workers(docs.sparkSession)
     weights = docs.sparkSession.sparkContext.broadcast(model.log_probability)
 
     @F.pandas_udf("lang_pred string, score double")

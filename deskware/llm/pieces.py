@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
+from deskware.llm.tables import prepare_workers
+
 SPACE = "▁"
 # A stretch of text no piece reaches across: spaces, then everything up to the next space.
 STRETCH = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
@@ -141,6 +143,7 @@ def encoded(docs: DataFrame, model_file: str, text: str = "text", keep: list[str
     default; ``decode=False`` leaves ``decoded`` NULL.  The model file is read
     once by the caller and sent to the workers.
     """
+    prepare_workers(docs.sparkSession)
     with open(model_file, "rb") as file:
         content = file.read()
     model = docs.sparkSession.sparkContext.broadcast((hashlib.sha256(content).hexdigest(), content))

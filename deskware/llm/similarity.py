@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskware.llm.tables import stored
+from deskware.llm.tables import prepare_workers, stored
 from deskware.operators.components import connected_components
 
 WORDS = 5
@@ -46,15 +46,18 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-@lru_cache(16)
 def _powers(size: int, base: int) -> np.ndarray:
     out = np.full(size, base, dtype=np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
 
+_short_powers = lru_cache(2)(_powers)
+
+
 def _power_table(size: int, base: int) -> np.ndarray:
-    return _powers(max(1 << 16, 1 << (size - 1).bit_length()), base)[:size]
+    """Powers 0 to ``size - 1``; only the table for texts up to 64 KB is kept."""
+    return _short_powers(1 << 16, base)[:size] if size <= 1 << 16 else _powers(size, base)
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -331,6 +334,7 @@ def joined(docs: DataFrame, percent: int = 75) -> DataFrame:
     A text that is NULL or has no word has no shingles and no links.  The
     result is exact up to collisions of 54-bit shingle hashes.
     """
+    prepare_workers(docs.sparkSession)
     texts = docs.select("doc_id", "text")
     of_docs = stored(texts.mapInPandas(_sets, "doc_id long, n_shingles long, set_id long"), "join-sets")
     sets = (of_docs.where("set_id is not null").groupBy("set_id")

@@ -14,10 +14,32 @@ BLANKS = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A corpus table; Python workers may import this package from where the session did."""
+# Python workers outlive their tasks.  By default the C library and Arrow keep freed blocks of up to
+# 32 MB for later use, which adds up over several jobs; these settings return them at once.
+WORKER_MEMORY = {
+    "MALLOC_MMAP_THRESHOLD_": str(1 << 20),
+    "MALLOC_TRIM_THRESHOLD_": str(1 << 20),
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
+}
+# Rows go to Python workers in batches; a bound in bytes keeps a batch of long texts small.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package from where the session did, and bound the memory they hold.
+
+    What the session has set for its workers stays as it is.
+    """
     home = os.path.dirname(os.path.dirname(os.path.abspath(deskware.__file__)))
-    spark.sparkContext.environment.setdefault("PYTHONPATH", home)
+    for name, value in {"PYTHONPATH": home, **WORKER_MEMORY}.items():
+        spark.sparkContext.environment.setdefault(name, value)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
+def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A corpus table, for jobs that may run Python workers."""
+    prepare_workers(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
