@@ -43,6 +43,13 @@ class Desk:
         f = self.feeds
         return self._get("sales", lambda: trades.trade_rows(f.call_log, f.brokers, f.stocks, f.stock_spots, keyed=False))
 
+    @property
+    def arrivals(self) -> DataFrame:
+        """The trade frame without call ids, with the time each call reached the desk."""
+        f = self.feeds
+        return self._get("arrivals", lambda: trades.trade_rows(
+            f.call_log, f.brokers, f.stocks, f.stock_spots, keyed=False, carry=("received_at",)))
+
     @property
     def states(self) -> DataFrame:
         return self._get("states", lambda: dims.states_table(self.feeds.past_investors))
@@ -366,15 +373,14 @@ def duplicate_call_groups(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return quality.duplicate_call_groups(calls, trades.key_calls(calls.select("src_seq")))
 
 
-def cascade_delete_broker(spark: SparkSession, feeds_dir: str, broker_id: int | None = None) -> DataFrame:
-    """Memberships after deleting ``broker_id`` (default: the highest broker id on the roster)."""
+def cascade_delete_broker(spark: SparkSession, feeds_dir: str, broker_id: int | None = None,
+                          team_id: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Memberships after deleting a broker or a team (default: the highest broker id on the roster)."""
     d = Desk(spark, feeds_dir)
-    if broker_id is None:
+    if broker_id is None and team_id is None:
         broker_id = d.feeds.brokers.agg(F.max("num").alias("b")).first()["b"]
-    remaining, _, _ = warehouse.delete_broker(
-        d.bridge, dims.dim_broker(d.feeds.brokers), d.sales.select("broker_id"), broker_id
-    )
-    return remaining
+    return warehouse.write_broker_delete(spark, d.bridge, dims.dim_broker(d.feeds.brokers), d.sales.select("broker_id"),
+                                         out_dir or scratch_path(spark, "broker-delete"), broker_id, team_id)
 
 
 # ---------------------------------------------------------------- analytics
@@ -420,8 +426,10 @@ def approx_top_stocks(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def broker_revenue_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Next month's turnover per broker from its monthly trend."""
-    return analytics.broker_revenue_forecast(Desk(spark, feeds_dir).sales)
+    """Each broker's turnover in the month after the newest call, from its monthly trend."""
+    d = Desk(spark, feeds_dir)
+    newest = d.feeds.call_log.agg(F.max(dims.parse_day("date"))).scalar()
+    return analytics.broker_revenue_forecast(d.sales, newest)
 
 
 # ---------------------------------------------------------------- warehouse
@@ -431,16 +439,22 @@ def build_warehouse(spark: SparkSession, feeds_dir: str, out_dir: str | None = N
     return warehouse.build_warehouse(spark, feeds_dir, out_dir or scratch_path(spark, "warehouse"))
 
 
-def publish_marts(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Register every mart for SQL and report its row count."""
-    return warehouse.publish_marts(spark, feeds_dir)
+def publish_marts(spark: SparkSession, feeds_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the warehouse, register every mart over it for SQL and report its row count."""
+    return warehouse.publish_marts(spark, feeds_dir, out_dir or scratch_path(spark, "marts"))
 
 
-def guarded_investor_append(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Per submitted batch: its size and whether it is accepted whole."""
+def nightly_warehouse_run(spark: SparkSession, feeds_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The nightly run: store the checked warehouse and every mart, and report rows and money totals."""
+    return warehouse.nightly_run(spark, feeds_dir, out_dir or scratch_path(spark, "nightly"))
+
+
+def guarded_investor_append(spark: SparkSession, feeds_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append clean signup batches to the investors under ``out_dir``; returns each batch's size and verdict."""
     d = Desk(spark, feeds_dir)
     f = d.feeds
-    return warehouse.guarded_investor_append(d.investors, f.investor_signups, dims.approved_providers(f.past_investors), d.states)
+    return warehouse.write_guarded_append(spark, d.investors, f.investor_signups, dims.approved_providers(f.past_investors),
+                                          d.states, out_dir or scratch_path(spark, "signups"))
 
 
 # ---------------------------------------------------------------- streaming
@@ -520,8 +534,12 @@ def trade_likelihood_model(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def late_call_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Per broker and month: calls, calls reaching the desk late, and the longest delay."""
-    d = Desk(spark, feeds_dir)
-    return analytics.late_call_report(d.sales, d.feeds.call_log)
+    return analytics.late_call_report(Desk(spark, feeds_dir).arrivals)
+
+
+def payroll_corrections(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """What brokers are still owed for past months because calls arrived after the month was settled."""
+    return finance.payroll_corrections(Desk(spark, feeds_dir).arrivals)
 
 
 def team_conversion_rate(spark: SparkSession, feeds_dir: str) -> DataFrame:

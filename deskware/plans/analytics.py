@@ -7,7 +7,7 @@ small partial record per task, never a hot partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskware import config
@@ -151,50 +151,49 @@ def top_stocks(trades: DataFrame, k: int = 20) -> DataFrame:
 
 # -------------------------------------------------------------- forecast
 
-def broker_revenue_forecast(trades: DataFrame) -> DataFrame:
-    """Next month's dollar turnover per broker from a least-squares trend of its monthly history.
+def broker_revenue_forecast(trades: DataFrame, last_day: Column) -> DataFrame:
+    """Every broker's dollar turnover in the month after ``last_day``, from its monthly trend.
 
-    Monthly turnover per broker is regressed on a running month number with
-    closed-form sums (no per-broker Python), and the fitted line is
-    extended one month past the broker's last active month.  A broker with
-    one month of history forecasts that month's turnover; forecasts are
-    never negative.
+    A least-squares line through the broker's monthly turnover, from its
+    first month with calls to the month of ``last_day``, is extended by one
+    month.  Months without turnover count as 0, through closed-form sums over
+    the month numbers, so no empty months are made up as rows.  A broker with
+    one month of history forecasts that month's turnover; forecasts are never
+    negative.
     """
-    monthly = _calendar(trades).groupBy("broker_id", "year", "month").agg(
+    t = F.year("date") * 12 + F.month("date") - 1
+    monthly = trades.where(F.col("date").isNotNull()).groupBy("broker_id", t.alias("t")).agg(
         F.coalesce(F.sum("cost"), F.lit(0)).cast("double").alias("revenue")
-    ).withColumn("t", (F.col("year") * 12 + F.col("month") - 1).cast("double"))
+    )
     fit = monthly.groupBy("broker_id").agg(
-        F.count(F.lit(1)).alias("months"),
-        F.avg("t").alias("mt"),
-        F.avg("revenue").alias("mr"),
-        F.covar_pop("t", "revenue").alias("ctr"),
-        F.var_pop("t").alias("vt"),
-        F.max("t").alias("last_t"),
-    )
-    slope = F.when(F.col("vt") > 0, F.col("ctr") / F.col("vt")).otherwise(F.lit(0.0))
-    next_t = F.col("last_t") + 1
-    forecast = F.greatest(F.col("mr") + slope * (next_t - F.col("mt")), F.lit(0.0))
+        F.min("t").alias("first"), F.sum("revenue").alias("total"), F.sum(F.col("t") * F.col("revenue")).alias("moment")
+    ).withColumn("last", F.year(last_day) * 12 + F.month(last_day) - 1)
+    # For n months in a row the month numbers average (first + last) / 2 and deviate by n (n^2 - 1) / 12 in squares.
+    months = F.col("last") - F.col("first") + 1
+    middle = (F.col("first") + F.col("last")) / 2
+    spread = months * (months * months - 1) / 12
+    slope = F.when(months > 1, (F.col("moment") - middle * F.col("total")) / spread).otherwise(F.lit(0.0))
+    following = F.col("last") + 1
+    forecast = F.greatest(F.col("total") / months + slope * (following - middle), F.lit(0.0))
     return fit.select(
         "broker_id",
-        F.floor(next_t / 12).cast("int").alias("year"),
-        (F.pmod(next_t, F.lit(12.0)) + 1).cast("int").alias("month"),
-        "months",
+        F.floor(following / 12).cast("int").alias("year"),
+        (following % 12 + 1).cast("int").alias("month"),
+        months.cast("long").alias("months"),
         slope.alias("monthly_trend"),
         F.round(forecast, 2).alias("forecast_revenue"),
     )
 
 
-def late_call_report(trades: DataFrame, call_log: DataFrame) -> DataFrame:
+def late_call_report(trades: DataFrame) -> DataFrame:
     """Per broker and calendar month of the call: calls, calls that reached the desk on a
     later day than they were made, and the longest delay in days.
 
-    ``trades`` is the trade frame (with ``src_seq``); the arrival time comes
-    from the raw feed by ``src_seq``.  Only calls with a valid day count.
+    ``trades`` is the trade frame with ``received_at`` carried along.  Only
+    calls with a valid day count.
     """
-    arrivals = call_log.select(F.col("src_seq").alias("_seq"), F.to_date("received_at").alias("_arrived"))
-    rows = _calendar(trades).join(arrivals, F.col("src_seq") == F.col("_seq"))
-    delay = F.datediff(F.col("_arrived"), F.col("date"))
-    return rows.groupBy("broker_id", "year", "month").agg(
+    delay = F.datediff(F.to_date("received_at"), F.col("date"))
+    return _calendar(trades).groupBy("broker_id", "year", "month").agg(
         F.count(F.lit(1)).alias("calls"),
         F.count_if(delay > 0).alias("late_calls"),
         F.max(delay).alias("max_delay_days"),

@@ -55,6 +55,36 @@ def broker_salaries(trades: DataFrame, base_per: str = "group") -> DataFrame:
     return monthly.select("broker_id", "month", F.col("salary").cast(SALARY_TYPE).alias("salary"))
 
 
+def payroll_corrections(trades: DataFrame) -> DataFrame:
+    """What brokers are still owed per calendar month for calls that arrived after it was settled.
+
+    A month is settled when the next one begins.  Pay follows
+    ``broker_salaries``: ``paid`` counts the calls received before that,
+    ``due`` all calls of the month.  A late call identical to one already paid
+    adds its commission but no second base.  ``trades`` carries
+    ``received_at``; a call without it counts as on time, one without a day
+    is left out.
+    """
+    settled = F.add_months(F.trunc("date", "month"), 1).cast("timestamp")
+    late = F.coalesce(F.col("received_at") >= settled, F.lit(False))
+    groups = trades.where(F.col("date").isNotNull()).groupBy(*SALARY_GROUP).agg(
+        F.sum("cost").alias("total"), F.sum(F.when(~late, F.col("cost"))).alias("in_time"),
+        F.count_if(late).alias("late"), F.count_if(~late).alias("calls_in_time"),
+    )
+    traded = F.col("stock_id").isNotNull() & F.col("call_status").isNotNull()
+
+    def pay(amount: str) -> Column:
+        earned = F.when(traded, commission(F.col(amount), F.col("stock_type")))
+        return _dec(config.BASE_PAY) + F.coalesce(earned, _dec("0"))
+
+    monthly = groups.groupBy("broker_id", F.year("date").alias("year"), F.month("date").alias("month")).agg(
+        F.coalesce(F.sum(F.when(F.col("calls_in_time") > 0, pay("in_time"))), _dec("0")).cast(SALARY_TYPE).alias("paid"),
+        F.sum(pay("total")).cast(SALARY_TYPE).alias("due"), F.sum("late").alias("late_calls"),
+    )
+    return monthly.select("broker_id", "year", "month", "paid", "due",
+                          (F.col("due") - F.col("paid")).cast(SALARY_TYPE).alias("correction"), "late_calls")
+
+
 def _salaries_daily_base(trades: DataFrame) -> DataFrame:
     traded = F.col("stock_id").isNotNull() & F.col("call_status").isNotNull() & F.col("cost").isNotNull()
     per_day = trades.groupBy("broker_id", "date").agg(

@@ -2,8 +2,8 @@
 
 Every raw call becomes one row of the wide trade frame, trades and
 no-trade calls alike; ``dim_call`` and ``fact_call`` are projections of it.
-The roster, stock list and daily price grid are lookups joined by key;
-each is broadcast only after its row count is checked.
+The roster, stock list and daily price grid are lookups joined by key,
+broadcast by Spark while their size allows.
 """
 
 from __future__ import annotations
@@ -128,15 +128,16 @@ def with_cost(calls: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def trade_rows(call_log: DataFrame, brokers: DataFrame, stocks: DataFrame, stock_spots: DataFrame,
-               keyed: bool = True) -> DataFrame:
+               keyed: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """The wide trade frame with working columns kept.
 
     Besides the ``call_trades`` columns it carries the raw ``value``, the
     parsed ``share_count`` and the ``price`` used, which the marts and the
     data-quality jobs read.  Roll-ups that never look at ``call_id`` pass
-    ``keyed=False`` and skip numbering the calls.
+    ``keyed=False`` and skip numbering the calls.  ``carry`` names further
+    feed columns to keep.
     """
-    calls = call_log.select("src_seq", "broker", "date", "stock", "value", "iid")
+    calls = call_log.select("src_seq", "broker", "date", "stock", "value", "iid", *carry)
     calls = key_calls(calls) if keyed else spread(calls, "src_seq")
     return trade_rows_from_keyed(calls, brokers, stocks, stock_spots)
 

@@ -6,6 +6,7 @@ import logging
 import time
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,9 @@ TABLE_KEYS = {
     "fact_call": None,
 }
 
+# The resolved calls with their working columns, stored beside the warehouse tables for the marts.
+CALL_TRADES = "call_trades"
+
 # Keys whose repetition stops the load.
 ENFORCED_KEYS = ("approved_providers", "dim_investor", "dim_broker", "dim_stock", "dim_call")
 
@@ -100,36 +104,34 @@ def current_run(spark: SparkSession, out_dir: str) -> str:
 
 
 def read_warehouse(spark: SparkSession, out_dir: str) -> Warehouse:
-    """The tables of the current published run."""
-    run = current_run(spark, out_dir)
-    return Warehouse({name: spark.read.parquet(f"{run}/{name}") for name in TABLE_KEYS})
+    """The tables of the current published run, with the resolved calls as ``call_trades``."""
+    return _read_run(spark, current_run(spark, out_dir))
 
 
-def build_warehouse(spark: SparkSession, feeds_dir: str, out_dir: str) -> DataFrame:
-    """Load the seven raw feeds into the eleven warehouse tables under ``out_dir``.
+def _read_run(spark: SparkSession, run_dir: str) -> Warehouse:
+    return Warehouse({name: spark.read.parquet(f"{run_dir}/{name}") for name in (*TABLE_KEYS, CALL_TRADES)})
 
-    Keys that must be unique are checked before anything is written, and
-    the load stops on a violation.  The trade frame is written once to a
-    staging table and both call tables are projected from it.  Reports are
-    written next to the tables for review: dangling references
+
+def store_tables(spark: SparkSession, feeds_dir: str, out: str) -> Warehouse:
+    """Write the warehouse tables and the reports on them to the run folder ``out``.
+
+    Keys that must be unique are checked before the tables are written, and
+    the load stops on a violation.  Resolved calls are written once
+    (``call_trades``); both call tables are projected from them and the marts
+    read them.  Reports for review: dangling references
     (``reports/foreign_key_orphans``), repeated keys such as price days, rate
     days and country names (``reports/key_violations``), and calls that do
     not resolve fully (``reports/quarantined_calls``; they are still loaded).
-    Every run writes a fresh run folder and is published only once all of
-    it is written, so readers (``read_warehouse``) switch from the previous
-    run to the new one whole and a failed run is never seen.  Returns one row
-    per table with its row count.
     """
-    run_id, out = new_run_dir(out_dir)
     feeds = Feeds(spark, feeds_dir)
-    staged = f"{out}/_staging/trades"
-    write_table(trades.trade_rows(feeds.call_log, feeds.brokers, feeds.stocks, feeds.stock_spots), staged)
-    w = warehouse_tables(feeds, spark.read.parquet(staged))
+    resolved = f"{out}/{CALL_TRADES}"
+    write_table(trades.trade_rows(feeds.call_log, feeds.brokers, feeds.stocks, feeds.stock_spots), resolved)
+    w = warehouse_tables(feeds, spark.read.parquet(resolved))
     for name in ENFORCED_KEYS:
         require_unique(w[name], [TABLE_KEYS[name]], f"{name}.{TABLE_KEYS[name]}")
     for name, df in w.tables.items():
         write_table(df, f"{out}/{name}")
-    written = {name: spark.read.parquet(f"{out}/{name}") for name in w.tables}
+    written = _read_run(spark, out)
     orphans = quality.check_foreign_keys(
         written["fact_call"], written["dim_investor"], written["dim_broker"], written["dim_stock"],
         written["fact_broker_team"],
@@ -138,72 +140,110 @@ def build_warehouse(spark: SparkSession, feeds_dir: str, out_dir: str) -> DataFr
     keys = quality.check_keys(feeds.stock_spots, feeds.exchange_rates, written["states"], feeds.stocks,
                               written["dim_investor"])
     write_table(keys, f"{out}/reports/key_violations")
-    staged_trades = spark.read.parquet(staged)
     quarantined = quality.quarantine_bad_calls(
-        staged_trades, written["dim_broker"], written["dim_stock"], written["dim_investor"]
+        written[CALL_TRADES], written["dim_broker"], written["dim_stock"], written["dim_investor"]
     )
     write_table(quarantined, f"{out}/reports/quarantined_calls")
-    publish_run(spark, out_dir, run_id, out)
-    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
-              for n, df in written.items()]
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result
+    return written
 
 
-# ------------------------------------------------------------------- marts
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
 
-def register_marts(spark: SparkSession, feeds_dir: str, prefix: str = "") -> list[str]:
-    """Publish the warehouse tables and marts as temporary views for SQL.
 
-    Marts that build on other marts read them through their views, and
-    ``highest_paid(month)`` is registered as a SQL function.
+def _row_count(df: DataFrame, label: str, name: str) -> DataFrame:
+    return df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias(label), "row_count")
+
+
+def build_warehouse(spark: SparkSession, feeds_dir: str, out_dir: str) -> DataFrame:
+    """Load the seven raw feeds into the eleven warehouse tables under ``out_dir``.
+
+    Every run writes a fresh run folder (see ``store_tables``) and is published
+    only once all of it is written, so readers (``read_warehouse``) switch from
+    the previous run to the new one whole and a failed run is never seen.
+    Returns one row per table with its row count.
     """
-    feeds = Feeds(spark, feeds_dir)
-    sales = trades.trade_rows(feeds.call_log, feeds.brokers, feeds.stocks, feeds.stock_spots, keyed=False)
-    w = warehouse_tables(feeds)
-    for name, df in w.tables.items():
-        df.createOrReplaceTempView(f"{prefix}{name}")
-    rates = dims.daily_rates(w["exchange_rates"])
-    terms = finance.with_fee_terms(sales, w["dim_investor"], w["states"], rates)
-    views = {
-        "new_investors_mart": dims.new_investors_mart(spark.table(f"{prefix}dim_investor")),
+    run_id, out = new_run_dir(out_dir)
+    written = store_tables(spark, feeds_dir, out)
+    publish_run(spark, out_dir, run_id, out)
+    return _union([_row_count(written[name], "table_name", name) for name in TABLE_KEYS])
+
+
+# ------------------------------------------------------------------- marts
+
+def mart_frames(w: Warehouse) -> dict[str, DataFrame]:
+    """Every mart that reads the stored warehouse tables; gross profits build on two of these."""
+    sales, bridge = w[CALL_TRADES], w["fact_broker_team"]
+    terms = finance.with_fee_terms(sales, w["dim_investor"], w["states"], dims.daily_rates(w["exchange_rates"]))
+    return {
+        "new_investors_mart": dims.new_investors_mart(w["dim_investor"]),
         "broker_sales_per_month": marts.broker_sales_per_month(sales),
-        "broker_ranking": marts.broker_ranking(sales, feeds.stock_spots),
-        "team_sales_per_day": marts.team_sales_per_day(sales, spark.table(f"{prefix}fact_broker_team")),
-        "team_sales_per_month": marts.team_sales_per_month(sales, spark.table(f"{prefix}fact_broker_team")),
-        "team_ranking": marts.team_ranking(sales, spark.table(f"{prefix}fact_broker_team")),
+        "broker_ranking": marts.broker_ranking(sales, w["stock_spots"].withColumnRenamed("stock_id", "num")),
+        "team_sales_per_day": marts.team_sales_per_day(sales, bridge),
+        "team_sales_per_month": marts.team_sales_per_month(sales, bridge),
+        "team_ranking": marts.team_ranking(sales, bridge),
         "broker_salaries": finance.broker_salaries(sales),
         "monthly_revenues": finance.monthly_revenues(terms),
     }
-    for name, df in views.items():
+
+
+def _publish_views(spark: SparkSession, frames: dict[str, DataFrame], prefix: str) -> None:
+    """Name each frame for SQL and register ``highest_paid(month)`` over the salaries."""
+    for name, df in frames.items():
         df.createOrReplaceTempView(f"{prefix}{name}")
-    spark.sql(f"""
-        CREATE OR REPLACE TEMPORARY VIEW {prefix}monthly_gross_profits AS
-        SELECT r.month, CAST(r.revenue - p.payroll AS DECIMAL(38,8)) AS profit
-        FROM {prefix}monthly_revenues r
-        JOIN (SELECT month, sum(salary) AS payroll FROM {prefix}broker_salaries
-              WHERE month IS NOT NULL GROUP BY month) p ON p.month = r.month
-        WHERE r.month IS NOT NULL
-    """)
     finance.highest_paid(spark.table(f"{prefix}broker_salaries")).createOrReplaceTempView(f"{prefix}highest_paid")
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION {prefix}highest_paid(m INT) RETURNS BIGINT
         RETURN SELECT max(broker_id) FROM {prefix}highest_paid WHERE month = m
     """)
+
+
+def register_marts(spark: SparkSession, out_dir: str, prefix: str = "") -> list[str]:
+    """Publish the stored warehouse under ``out_dir`` and its marts as temporary views for SQL.
+
+    The marts read the stored tables of the current run, never the raw feeds.
+    ``highest_paid(month)`` is registered as a SQL function.
+    """
+    w = read_warehouse(spark, out_dir)
+    frames = mart_frames(w)
+    frames["monthly_gross_profits"] = finance.monthly_gross_profits(frames["monthly_revenues"], frames["broker_salaries"])
+    _publish_views(spark, w.tables | frames, prefix)
     return [f"{prefix}{m}" for m in MARTS]
 
 
-def publish_marts(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Register every mart for SQL and report each one's row count."""
-    names = register_marts(spark, feeds_dir)
-    parts = [spark.table(n).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(m).alias("mart_name"), "row_count")
-             for n, m in zip(names, MARTS)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def publish_marts(spark: SparkSession, feeds_dir: str, out_dir: str) -> DataFrame:
+    """Store the warehouse under ``out_dir``, register every mart over it and report each one's row count."""
+    build_warehouse(spark, feeds_dir, out_dir)
+    names = register_marts(spark, out_dir)
+    return _union([_row_count(spark.table(n), "mart_name", m) for n, m in zip(names, MARTS)])
+
+
+def nightly_run(spark: SparkSession, feeds_dir: str, out_dir: str) -> DataFrame:
+    """Load and check the feeds, store the warehouse, then store every mart computed from it.
+
+    Tables, reports and marts (``marts/<name>``) go to one fresh run folder,
+    published when all of it is written, so a rerun replaces the earlier
+    output whole.  The stored tables are then registered for SQL together
+    with ``highest_paid(month)``.  Returns one row per table with its row
+    count and the exact total of its money column, where it has one.
+    """
+    run_id, out = new_run_dir(out_dir)
+    w = store_tables(spark, feeds_dir, out)
+    stored = {}
+    for name, df in mart_frames(w).items():
+        stored[name] = spark.read.parquet(write_table(df, f"{out}/marts/{name}"))
+    profits = finance.monthly_gross_profits(stored["monthly_revenues"], stored["broker_salaries"])
+    stored["monthly_gross_profits"] = spark.read.parquet(write_table(profits, f"{out}/marts/monthly_gross_profits"))
+    publish_run(spark, out_dir, run_id, out)
+    _publish_views(spark, w.tables | stored, "")
+
+    def summary(layer: str, name: str, df: DataFrame) -> DataFrame:
+        money = next((c for c in ("cost", "revenue", "salary", "profit") if c in df.columns), None)
+        total = F.sum(money) if money else F.lit(None)
+        return df.agg(F.count(F.lit(1)).alias("row_count"), total.cast(finance.INCOME_TYPE).alias("total")).select(
+            F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count", "total")
+
+    return _union([summary("warehouse", n, w[n]) for n in TABLE_KEYS] + [summary("mart", n, stored[n]) for n in MARTS])
 
 
 # ------------------------------------------------------- investor signups
@@ -231,10 +271,10 @@ def conform_signups(rows: DataFrame, states: DataFrame) -> DataFrame:
 
 def guarded_append(investors: DataFrame, signups: DataFrame, approved: DataFrame, states: DataFrame,
                    order_by: tuple[str, ...] = ("submitted_at", "signup_id")) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Append submitted batches all-or-nothing.
+    """Judge submitted batches all-or-nothing.
 
-    Returns the batch verdicts, the investor table with the accepted rows
-    appended (ids after the current largest, in ``order_by`` order), and the
+    Returns the batch verdicts, the accepted rows in the investor table's
+    shape (ids after the current largest, in ``order_by`` order), and the
     rejected rows with their reasons.  A batch with any violation adds
     nothing.
     """
@@ -244,46 +284,52 @@ def guarded_append(investors: DataFrame, signups: DataFrame, approved: DataFrame
     current = investors.agg(F.coalesce(F.max("inv_id"), F.lit(0))).scalar()
     keyed = assign_keys(conform_signups(accepted, states), list(order_by), "inv_id", current + 1,
                         bucket_by=F.unix_date(F.col(order_by[0]).cast("date")) if order_by[0] == "submitted_at" else None)
-    appended = investors.unionByName(keyed.select(*INVESTOR_COLUMNS))
     rejected = signups.join(verdicts.where(~F.col("accepted")).select("batch_id"), "batch_id", "left_semi").join(
         violations.select("signup_id", "reason"), "signup_id", "left"
     )
-    return verdicts, appended, rejected
+    return verdicts, keyed.select(*INVESTOR_COLUMNS), rejected
 
 
-def guarded_investor_append(investors: DataFrame, signups: DataFrame, approved: DataFrame,
-                            states: DataFrame) -> DataFrame:
-    verdicts, _, _ = guarded_append(investors, signups, approved, states)
-    return verdicts
+def published_parts(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """Table ``name`` of all published runs under ``out_dir`` together."""
+    runs = spark.read.parquet(f"{out_dir.rstrip('/')}/{PUBLISHED}").select("path").collect()
+    return spark.read.parquet(*[f"{r.path}/{name}" for r in runs])
 
 
-def write_guarded_append(spark: SparkSession, investors_path: str, signups: DataFrame, approved: DataFrame,
+def write_guarded_append(spark: SparkSession, investors: DataFrame, signups: DataFrame, approved: DataFrame,
                          states: DataFrame, out_dir: str) -> DataFrame:
-    """Apply submitted batches to the investor table at ``investors_path``.
+    """Append accepted batches to the investor table kept under ``out_dir`` and return the verdicts.
 
-    The new investor table and the rejected rows are written to a fresh run
-    folder under ``out_dir`` and published there; the table at
-    ``investors_path`` is not modified, so a failed run leaves the previous
-    version intact.  Returns the verdicts.
+    Each append writes only its new rows (``dim_investor``), the rejected rows
+    with their reasons (``rejected_signups``) and the verdicts
+    (``signup_verdicts``) to a fresh run folder, and publishes them together;
+    a failed run adds nothing.  ``published_parts`` reads the table of all
+    appends.  ``investors`` is the table as it stands, from which ids go on.
     """
-    investors = spark.read.parquet(investors_path)
-    verdicts, appended, rejected = guarded_append(investors, signups, approved, states)
     run_id, run_dir = new_run_dir(out_dir)
-    write_table(appended, f"{run_dir}/dim_investor")
-    write_table(rejected, f"{run_dir}/rejected_signups")
+    names = ("signup_verdicts", "dim_investor", "rejected_signups")
+    for name, df in zip(names, guarded_append(investors, signups, approved, states)):
+        write_table(df, f"{run_dir}/{name}")
     publish_run(spark, out_dir, run_id, run_dir)
-    return verdicts
+    return spark.read.parquet(f"{run_dir}/signup_verdicts")
 
 
-def delete_broker(bridge: DataFrame, brokers: DataFrame, facts: DataFrame, broker_id: int) -> tuple[DataFrame, DataFrame, bool]:
-    """Delete a broker: its memberships go, unless calls still refer to it.
+def write_broker_delete(spark: SparkSession, bridge: DataFrame, brokers: DataFrame, facts: DataFrame, out_dir: str,
+                        broker_id: int | None = None, team_id: int | None = None) -> DataFrame:
+    """Delete a broker, a team or both, and return the memberships that are left.
 
-    Returns the memberships and broker dimension after the delete and
-    whether it was refused.
+    A broker's memberships go with it, but the delete is refused, with a
+    warning, while calls still refer to it.  The memberships and the broker
+    dimension after the delete are written to a fresh run folder under
+    ``out_dir`` and published there together.
     """
-    remaining, refused = quality.cascade_delete(bridge, facts, broker_id=broker_id)
+    remaining, refused = quality.cascade_delete(bridge, facts, broker_id=broker_id, team_id=team_id)
     if refused:
         log.warning("delete of broker %s refused: calls still refer to it", broker_id)
-        return bridge, brokers, True
-    return remaining, brokers.where(~F.col("broker_id").eqNullSafe(F.lit(broker_id))), False
-
+    elif broker_id is not None:
+        brokers = brokers.where(~F.col("broker_id").eqNullSafe(F.lit(broker_id)))
+    run_id, run_dir = new_run_dir(out_dir)
+    write_table(brokers, f"{run_dir}/dim_broker")
+    write_table(remaining, f"{run_dir}/fact_broker_team")
+    publish_run(spark, out_dir, run_id, run_dir)
+    return spark.read.parquet(f"{run_dir}/fact_broker_team")

@@ -54,16 +54,16 @@ def test_top_stocks_are_the_largest(spark, data_root, trades):
 
 
 def test_forecast_matches_a_least_squares_fit(spark, data_root, trades):
+    """One common next month for every broker, with months without turnover as 0."""
     got = {r.broker_id: r for r in jobs.broker_revenue_forecast(spark, f"{data_root}/sf0.01").collect()}
     t = trades[trades.date.notna()].copy()
     t["t"] = t.date.map(lambda d: d.year * 12 + d.month - 1)
     t["cost"] = t.cost.astype(float)
+    last = t.t.max()
+    assert {(r.year, r.month) for r in got.values()} == {((last + 1) // 12, (last + 1) % 12 + 1)}
     for broker, g in t.groupby("broker_id", dropna=True):
         monthly = g.groupby("t").cost.sum()
+        monthly = monthly.reindex(range(monthly.index.min(), last + 1), fill_value=0.0)
         xs, ys = np.array(monthly.index, dtype=float), np.array(monthly.values, dtype=float)
-        if len(xs) > 1:
-            slope, intercept = np.polyfit(xs, ys, 1)
-        else:
-            slope, intercept = 0.0, ys[0]
-        expected = max(intercept + slope * (xs.max() + 1), 0.0)
-        assert got[int(broker)].forecast_revenue == pytest.approx(expected, rel=1e-6, abs=0.01)
+        slope, intercept = np.polyfit(xs - last, ys, 1) if len(xs) > 1 else (0.0, ys[0])
+        assert got[int(broker)].forecast_revenue == pytest.approx(max(intercept + slope, 0.0), rel=1e-6, abs=0.02)

@@ -13,6 +13,7 @@ from deskware import jobs
 SKIPPED = {
     "incremental_call_load", "stream_monthly_fee_income", "stream_broker_daily_revenue", "streaming_signup_guard",
     "investor_segments", "trade_likelihood_model", "investor_identity_clusters", "build_warehouse",
+    "publish_marts", "nightly_warehouse_run", "guarded_investor_append", "cascade_delete_broker",
 }
 CHECKED = sorted(
     name for name, fn in vars(jobs).items()

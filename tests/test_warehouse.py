@@ -28,14 +28,30 @@ def test_build_writes_every_table_and_reruns_cleanly(spark, small_dir, scratch_d
     assert first["dim_investor"] == f.past_investors.count() + f.new_investors.count()
 
 
-def test_published_marts_are_queryable(spark, small_dir):
-    warehouse.register_marts(spark, small_dir, prefix="t_")
+def test_published_marts_read_the_stored_tables(spark, small_dir, scratch_dir):
+    warehouse.build_warehouse(spark, small_dir, scratch_dir)
+    names = warehouse.register_marts(spark, scratch_dir, prefix="t_")
+    for name in names:
+        files = spark.table(name).inputFiles()
+        assert files and all(scratch_dir in f for f in files), name
     top = spark.sql("SELECT month, t_highest_paid(month) AS b FROM t_monthly_gross_profits").collect()
     expected = {r.month: r.broker_id for r in jobs.highest_paid(spark, small_dir).collect()}
     assert top and all(expected.get(r.month) == r.b for r in top)
 
 
-def test_a_bad_row_rejects_its_whole_batch(spark, small_dir):
+def test_nightly_run_stores_marts_and_repeats(spark, small_dir, scratch_dir):
+    first = jobs.nightly_warehouse_run(spark, small_dir, scratch_dir).collect()
+    assert sorted(first) == sorted(jobs.nightly_warehouse_run(spark, small_dir, scratch_dir).collect())
+    total = {r.table_name: r.total for r in first}
+    assert total["dim_call"] == total["broker_sales_per_month"]
+    assert total["monthly_gross_profits"] == jobs.total_gross_profit(spark, small_dir).first().total_profit
+    run = warehouse.current_run(spark, scratch_dir)
+    assert {r.table_name: r.row_count for r in first if r.layer == "mart"} == {
+        m: spark.read.parquet(f"{run}/marts/{m}").count() for m in warehouse.MARTS}
+    assert spark.sql("SELECT highest_paid(1) AS b").first().b == jobs.highest_paid(spark, small_dir, 1).first().broker_id
+
+
+def test_a_bad_row_rejects_its_whole_batch(spark, small_dir, scratch_dir):
     f = Feeds(spark, small_dir)
     states = dims.states_table(f.past_investors)
     approved = dims.approved_providers(f.past_investors)
@@ -53,10 +69,31 @@ def test_a_bad_row_rejects_its_whole_batch(spark, small_dir):
     known = {r.state_name for r in states.collect()}
     if "usa" not in known:
         pytest.skip("no USA investors in the small feeds")
-    verdicts, appended, rejected = warehouse.guarded_append(investors, usa, approved, states)
+    verdicts = warehouse.write_guarded_append(spark, investors, usa, approved, states, scratch_dir)
     assert {r.batch_id: r.accepted for r in verdicts.collect()} == {1: True, 2: False}
-    assert appended.count() == investors.count() + 1
-    assert {r.signup_id for r in rejected.collect()} == {2, 3}
+    added = warehouse.published_parts(spark, scratch_dir, "dim_investor")
+    last = investors.agg(F.max("inv_id")).first()[0]
+    assert [(r.inv_id, r.first_name) for r in added.collect()] == [(last + 1, "Ana")]
+    kept = warehouse.published_parts(spark, scratch_dir, "rejected_signups").collect()
+    assert {(r.signup_id, r.reason) for r in kept} == {(2, None), (3, "email_provider")}
+    # A second append goes on from the table as the first one left it, and adds only its own rows.
+    again = usa.where("batch_id = 1").withColumn("batch_id", F.lit(3).cast("long"))
+    warehouse.write_guarded_append(spark, investors.unionByName(added), again, approved, states, scratch_dir)
+    ids = [r.inv_id for r in warehouse.published_parts(spark, scratch_dir, "dim_investor").collect()]
+    assert sorted(ids) == [last + 1, last + 2]
+
+
+def test_delete_changes_the_stored_roster(spark, small_dir, scratch_dir):
+    d = jobs.Desk(spark, small_dir)
+    brokers, facts = dims.dim_broker(d.feeds.brokers), d.sales.select("broker_id")
+    gone = d.bridge.first()
+    left = warehouse.write_broker_delete(spark, d.bridge, brokers, facts.where(F.col("broker_id") != gone.broker_id),
+                                         f"{scratch_dir}/broker", broker_id=gone.broker_id)
+    assert left.where(F.col("broker_id") == gone.broker_id).isEmpty()
+    roster = spark.read.parquet(f"{warehouse.current_run(spark, f'{scratch_dir}/broker')}/dim_broker")
+    assert roster.where(F.col("broker_id") == gone.broker_id).isEmpty() and roster.count() == brokers.count() - 1
+    left = jobs.cascade_delete_broker(spark, small_dir, team_id=gone.team_id, out_dir=f"{scratch_dir}/team")
+    assert left.count() == d.bridge.where(F.col("team_id") != gone.team_id).count()
 
 
 def test_delete_refused_while_calls_refer_to_broker(spark, small_dir):
