@@ -1,13 +1,20 @@
 """License scan of a file tree.
 
-Lines that speak of a license are compared with short templates by the cosine
-of their TF-IDF vectors.  A file without a notice of its own takes the license
-of the nearest directory above it that has a license file.
+A file's license is told by its whole text, when that is the text of a license,
+or by lines that resemble a usual notice, both by the cosine of TF-IDF vectors.
+A file without a license of its own takes that of the nearest directory above
+it that has a license file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+import re
+from collections import Counter
+from functools import lru_cache
+from importlib import resources
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # What each license says of itself, in the words of its usual notice or title.
@@ -30,38 +37,78 @@ TEMPLATES = (
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal."),
     ("Proprietary", "Copyright. All rights reserved."),
 )
-NOTICE = r"(?i)licen[cs]e|copyright|all rights reserved|permission is hereby granted|redistribution and use|public domain"
-LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([-.].*)?$"
+# Licenses that share their wording with another one but for its name: (license, other, its name, own name).
+RENAMED = (
+    ("AGPL-3.0", "GPL-3.0", "GNU General", "GNU Affero General"),
+    ("CC-BY-4.0", "CC-BY-SA-4.0", "-ShareAlike", ""),
+    ("CC-BY-NC-4.0", "CC-BY-SA-4.0", "ShareAlike", "NonCommercial"),
+    ("CC-BY-ND-4.0", "CC-BY-SA-4.0", "ShareAlike", "NoDerivatives"),
+    ("CC-BY-NC-SA-4.0", "CC-BY-SA-4.0", "ShareAlike", "NonCommercial-ShareAlike"),
+    ("CC-BY-NC-ND-4.0", "CC-BY-SA-4.0", "ShareAlike", "NonCommercial-NoDerivatives"),
+)
+NOTICE = (r"(?i)licen[cs]e|copyright|all\W+rights\W+reserved|permission\W+is\W+hereby\W+granted"
+          r"|redistribution\W+and\W+use|public\W+domain")
+LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice|unlicense)([-.].*)?$"
 TOKEN = "[a-z0-9]+"
-
-
-def _terms(texts: DataFrame, key: list[str], text: str) -> DataFrame:
-    token = F.explode(F.regexp_extract_all(F.lower(text), F.lit(TOKEN), F.lit(0)))
-    return texts.select(*key, token.alias("token")).groupBy(*key, "token").agg(F.count("*").alias("n"))
-
-
-def _unit(terms: DataFrame, key: list[str], rare: DataFrame, unseen: float) -> DataFrame:
-    """Weights of each text's terms, scaled to length 1; terms in no template count as the rarest."""
-    weighed = terms.join(rare, "token", "left").withColumn(
-        "weight", F.col("n") * F.coalesce("idf", F.lit(unseen)))
-    length = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy(*key)))
-    return weighed.select(*key, "token", (F.col("weight") / length).alias("weight"))
-
-
-def matched_lines(lines: DataFrame, templates: tuple = TEMPLATES, least: float = 0.6) -> DataFrame:
-    """``line``, ``license`` and ``score`` of each distinct line that resembles a template enough."""
-    spark: SparkSession = lines.sparkSession
-    known = spark.createDataFrame([(i, *t) for i, t in enumerate(templates)], "template int, license string, body string")
-    terms = _terms(known, ["template", "license"], "body")
-    idf = F.log(F.lit(1.0 + len(templates)) / (1 + F.count("*"))) + 1
-    rare = terms.groupBy("token").agg(idf.alias("idf"))
-    unseen = F.log(F.lit(1.0 + len(templates))) + 1
-    ours = _unit(terms, ["template", "license"], rare, unseen).withColumnRenamed("weight", "known")
-    theirs = _unit(_terms(lines.distinct(), ["line"], "line"), ["line"], rare, unseen)
-    cosine = (theirs.join(ours, "token").groupBy("line", "license", "template")
-              .agg(F.sum(F.col("weight") * F.col("known")).alias("score")).where(F.col("score") >= least))
-    best = F.max_by(F.struct("license", "score"), F.struct("score", -F.col("template")))
-    return cosine.groupBy("line").agg(best.alias("best")).select("line", "best.license", "best.score")
+# Least cosine of a whole text.
+LEAST_WHOLE = 0.85
+
+
+@lru_cache(1)
+def whole_texts() -> tuple[tuple[str, str], ...]:
+    """(license, text) of every license known in full."""
+    folder = resources.files(__package__).joinpath("license_texts")
+    texts = {p.name.removesuffix(".txt"): p.read_text("utf-8") for p in folder.iterdir() if p.name.endswith(".txt")}
+    return (*sorted(texts.items()), *((name, re.sub(old, new, texts[other], flags=re.I)) for name, other, old, new in RENAMED))
+
+
+def _vectors(templates: tuple) -> tuple[dict[str, tuple[float, list[float]]], float]:
+    """Per token its rarity and its weight in each template, scaled to length 1; and the rarity of other tokens."""
+    counts = [Counter(re.findall(TOKEN, body.lower())) for _, body in templates]
+    held = Counter(token for c in counts for token in c)
+    rare = {t: math.log((1 + len(templates)) / (1 + n)) + 1 for t, n in held.items()}
+    lengths = [math.sqrt(sum((n * rare[t]) ** 2 for t, n in c.items())) for c in counts]
+    return {t: (r, [c[t] * r / size for c, size in zip(counts, lengths)]) for t, r in rare.items()}, math.log(
+        1 + len(templates)) + 1
+
+
+def matched(texts: DataFrame, templates: tuple, least: float) -> DataFrame:
+    """``digest``, ``license`` and ``score`` of each distinct text (digest, body) that resembles a template enough."""
+    spark: SparkSession = texts.sparkSession
+    vectors, unseen = _vectors(templates)
+    known = spark.createDataFrame([(t, *v) for t, v in vectors.items()], "token string, rare double, known array<double>")
+    token = F.explode(F.regexp_extract_all(F.lower("body"), F.lit(TOKEN), F.lit(0)))
+    # Copies of a text multiply all its counts alike, which leaves the cosine as it is.
+    terms = texts.select("digest", token.alias("token")).groupBy("digest", "token").agg(F.count("*").alias("n"))
+    weight = F.col("n") * F.coalesce("rare", F.lit(unseen))
+    sums = (terms.join(F.broadcast(known), "token", "left").select("digest", weight.alias("weight"), "known")
+            .groupBy("digest").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"), *(
+                F.sum(F.col("weight") * F.col("known")[i]).alias(f"s{i}") for i in range(len(templates)))))
+    # Rounded, so that the order of summing never decides between equal scores.
+    best = F.array_max(F.array(*(F.struct(
+        F.round(F.coalesce(F.col(f"s{i}") / F.col("length"), F.lit(0.0)), 9).alias("score"), F.lit(-i).alias("order"),
+        F.lit(name).alias("license")) for i, (name, _) in enumerate(templates))))
+    return (sums.select("digest", best.alias("best")).where(F.col("best.score") >= least)
+            .select("digest", "best.license", "best.score"))
+
+
+def _own(files: DataFrame, templates: tuple, least: float) -> DataFrame:
+    """``path`` and ``own`` (rank, score, license) of the files that tell their license."""
+    texts = files.where(F.col("text").rlike(NOTICE))
+    whole = texts.select("path", F.md5("text").alias("digest"), F.col("text").alias("body"))
+    as_whole = whole.select("path", "digest").join(matched(whole, whole_texts(), LEAST_WHOLE), "digest").withColumn("rank", F.lit(3))
+
+    lines = F.transform(F.filter(F.split("text", r"[\r\n]+"), lambda x: x.rlike(NOTICE)), lambda x: F.trim(x))
+    notices = texts.select("path", F.explode(F.array_distinct(lines)).alias("body")).withColumn("digest", F.md5("body"))
+    # Any grant says more than the reservation of rights that stands beside it.
+    rank = F.when(F.col("license") == "Proprietary", 0).otherwise(1)
+    noticed = (notices.select("path", "digest").join(
+        matched(notices.select("digest", "body").distinct(), templates, least), "digest")
+        .withColumn("rank", rank))
+
+    columns = ["path", "rank", "score", "license"]
+    return (as_whole.select(columns).unionByName(noticed.select(columns))
+            .groupBy("path").agg(F.max(F.struct("rank", "score", "license")).alias("own")))
 
 
 def _folders(path: str) -> Column:
@@ -74,17 +121,14 @@ def _folders(path: str) -> Column:
 def scanned(files: DataFrame, templates: tuple = TEMPLATES, least: float = 0.6) -> DataFrame:
     """``path``, ``license``, ``score``, ``basis`` and ``folder`` for every row of ``files`` (path, text).
 
-    ``basis`` is ``own`` for a notice in the file itself, anywhere in its
-    text, ``inherited`` for the license file of the nearest directory above,
-    named in ``folder``, and ``none``.  Several notices or license files
-    count by best score, then by name.  A NULL text has no notice, a NULL
-    path inherits nothing; rows with equal paths count as one file and
-    all get its license.
+    ``basis`` is ``own`` for a license told by the file itself, ``inherited``
+    for the license file of the nearest directory above, named in ``folder``,
+    and ``none``.  A whole license text counts before other notices; among equals the best
+    score counts, then the name.  A NULL text has no notice, a NULL path
+    inherits nothing; rows with equal paths count as one file and all get its
+    license.
     """
-    lines = F.filter(F.split(F.coalesce("text", F.lit("")), r"[\r\n]+"), lambda x: x.rlike(NOTICE))
-    notices = files.select("path", F.explode(F.array_distinct(F.transform(lines, lambda x: F.trim(x)))).alias("line"))
-    own = (notices.join(matched_lines(notices.select("line"), templates, least), "line")
-           .groupBy("path").agg(F.max_by(F.struct("license", "score"), F.struct("score", "license")).alias("own")))
+    own = _own(files, templates, least)
     judged = files.select("path").alias("f").join(own.alias("o"), F.col("f.path").eqNullSafe(F.col("o.path")), "left")
     rows = judged.select("f.path", "own")
 
@@ -92,7 +136,7 @@ def scanned(files: DataFrame, templates: tuple = TEMPLATES, least: float = 0.6)
     granting = (own.where(name.rlike(LICENSE_FILE))
                 .select(F.array_join(F.slice(F.split("path", "/"), F.lit(1), F.size(F.split("path", "/")) - 1), "/")
                         .alias("folder"), "own", "path")
-                .groupBy("folder").agg(F.max_by("own", F.struct("own.score", "path")).alias("granted")))
+                .groupBy("folder").agg(F.max_by("own", F.struct("own.rank", "own.score", "path")).alias("granted")))
     wanting = rows.where("own is null and path is not null").select("path").distinct()
     above = (wanting.select("path", F.inline(_folders("path"))).join(granting, "folder")
              .groupBy("path").agg(F.max_by(F.struct("folder", "granted"), "depth").alias("nearest")))

@@ -103,6 +103,15 @@ def test_licenses_are_found_and_inherited(spark):
         "e/driver.py": (None, "none", None)}
 
 
+def test_whole_license_texts_are_told_apart(spark):
+    texts = dict(licenses.whole_texts())
+    names = ["GPL-2.0", "GPL-3.0", "AGPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0", "Apache-2.0", "MIT", "BSD-3-Clause"]
+    files = [(f"{n}/COPYING", "Copyright (c) 2020 A. Author. All rights reserved.\n\n" + texts[n]) for n in names]
+    files += [(f"{n}/src/x.py", "code") for n in names]
+    got = licenses.scanned(spark.createDataFrame(files, "path string, text string")).collect()
+    assert {r.path: r.license for r in got} == {path: path.split("/")[0] for path, _ in files}
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = rng.standard_normal((600, 24)).astype(np.float32)
