@@ -1,9 +1,10 @@
 """License scan of a file tree.
 
-A file's license is told by its whole text, when that is the text of a license,
-or by lines that resemble a usual notice, both by the cosine of TF-IDF vectors.
-A file without a license of its own takes that of the nearest directory above
-it that has a license file.
+Three things tell a file's license, by the cosine of TF-IDF vectors where
+texts are compared: the whole text may be that of a license, an SPDX tag may
+name one, and lines or passages around words like "license" may be a usual
+notice.  A file without a license of its own takes that of the nearest
+directory above it that has a license file.
 """
 
 from __future__ import annotations
@@ -36,6 +37,17 @@ TEMPLATES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal."),
     ("Proprietary", "Copyright. All rights reserved."),
+    ("GPL-2.0", "under the terms of the GNU General Public License as published by the Free Software Foundation; "
+                "either version 2 of the License, or (at your option) any later version"),
+    ("GPL-2.0", "under the terms of the GNU General Public License version 2 as published by the Free Software Foundation"),
+    ("GPL-3.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, "
+                "either version 3 of the License, or (at your option) any later version"),
+    ("LGPL-2.1", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; "
+                 "either version 2.1 of the License, or (at your option) any later version"),
+    ("LGPL-3.0", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, "
+                 "either version 3 of the License, or (at your option) any later version"),
+    ("AGPL-3.0", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, "
+                 "either version 3 of the License, or (at your option) any later version"),
 )
 # Licenses that share their wording with another one but for its name: (license, other, its name, own name).
 RENAMED = (
@@ -48,10 +60,13 @@ RENAMED = (
 )
 NOTICE = (r"(?i)licen[cs]e|copyright|all\W+rights\W+reserved|permission\W+is\W+hereby\W+granted"
           r"|redistribution\W+and\W+use|public\W+domain")
+# Words of a notice that passages are aligned by.
+ANCHOR = "^(licen[cs]ed?|copyright|reserved|hereby|redistribution|domain)$"
+TAG = r"SPDX-License-Identifier:[ \t]*(\(*[\w.+:-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+:-]+\)*)*)"
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice|unlicense)([-.].*)?$"
 TOKEN = "[a-z0-9]+"
-# Least cosine of a whole text.
-LEAST_WHOLE = 0.85
+# Least cosine of a whole text, and of a passage, which holds nothing beside the notice it is compared with.
+LEAST_WHOLE, LEAST_PASSAGE = 0.85, 0.8
 
 
 @lru_cache(1)
@@ -92,22 +107,44 @@ def matched(texts: DataFrame, templates: tuple, least: float) -> DataFrame:
             .select("digest", "best.license", "best.score"))
 
 
+def _passages(words: Column, templates: tuple) -> Column:
+    """Around each anchor word, the words that would be a template if the anchor stood where it has it."""
+    spans = {(i, len(body)) for body in (re.findall(TOKEN, t.lower()) for _, t in templates)
+             for i, word in enumerate(body) if re.search(ANCHOR, word)}
+    cuts = F.array(*(F.struct(F.lit(i).alias("before"), F.lit(n).alias("n")) for i, n in sorted(spans)))
+    anchors = F.array_compact(F.transform(words, lambda w, i: F.when(w.rlike(ANCHOR), i)))
+    return F.array_distinct(F.flatten(F.transform(anchors, lambda at: F.transform(cuts, lambda c: F.array_join(
+        F.slice(words, F.greatest(at - c["before"], F.lit(0)) + 1, c["n"]), " ")))))
+
+
 def _own(files: DataFrame, templates: tuple, least: float) -> DataFrame:
     """``path`` and ``own`` (rank, score, license) of the files that tell their license."""
     texts = files.where(F.col("text").rlike(NOTICE))
     whole = texts.select("path", F.md5("text").alias("digest"), F.col("text").alias("body"))
     as_whole = whole.select("path", "digest").join(matched(whole, whole_texts(), LEAST_WHOLE), "digest").withColumn("rank", F.lit(3))
 
+    tags = F.explode(F.regexp_extract_all("text", F.lit(TAG), F.lit(1)))
+    tagged = files.where(F.col("text").contains("SPDX-License-Identifier:")).select(
+        "path", tags.alias("license"), F.lit(1.0).alias("score"), F.lit(2).alias("rank"))
+
     lines = F.transform(F.filter(F.split("text", r"[\r\n]+"), lambda x: x.rlike(NOTICE)), lambda x: F.trim(x))
-    notices = texts.select("path", F.explode(F.array_distinct(lines)).alias("body")).withColumn("digest", F.md5("body"))
+    words = texts.select("path", lines.alias("lines"),
+                         F.regexp_extract_all(F.lower("text"), F.lit(TOKEN), F.lit(0)).alias("words"))
+
+    def limited(bodies: Column, limit: float) -> Column:
+        return F.transform(bodies, lambda x: F.struct(x.alias("body"), F.lit(limit).alias("least")))
+
+    notices = (words.select("path", F.inline(F.concat(
+        limited(F.array_distinct("lines"), least), limited(_passages(F.col("words"), templates), max(least, LEAST_PASSAGE)))))
+        .withColumn("digest", F.md5("body")))
     # Any grant says more than the reservation of rights that stands beside it.
     rank = F.when(F.col("license") == "Proprietary", 0).otherwise(1)
-    noticed = (notices.select("path", "digest").join(
+    noticed = (notices.select("path", "digest", "least").join(
         matched(notices.select("digest", "body").distinct(), templates, least), "digest")
-        .withColumn("rank", rank))
+        .where("score >= least").withColumn("rank", rank))
 
     columns = ["path", "rank", "score", "license"]
-    return (as_whole.select(columns).unionByName(noticed.select(columns))
+    return (as_whole.select(columns).unionByName(tagged.select(columns)).unionByName(noticed.select(columns))
             .groupBy("path").agg(F.max(F.struct("rank", "score", "license")).alias("own")))
 
 
@@ -123,7 +160,8 @@ def scanned(files: DataFrame, templates: tuple = TEMPLATES, least: float = 0.6)
 
     ``basis`` is ``own`` for a license told by the file itself, ``inherited``
     for the license file of the nearest directory above, named in ``folder``,
-    and ``none``.  A whole license text counts before other notices; among equals the best
+    and ``none``.  A whole license text counts before an SPDX tag, which is
+    given as written, and that before other notices; among equals the best
     score counts, then the name.  A NULL text has no notice, a NULL path
     inherits nothing; rows with equal paths count as one file and all get its
     license.

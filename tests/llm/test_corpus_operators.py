@@ -112,6 +112,23 @@ def test_whole_license_texts_are_told_apart(spark):
     assert {r.path: r.license for r in got} == {path: path.split("/")[0] for path, _ in files}
 
 
+def test_notices_are_found_across_lines_and_inside_them(spark):
+    filler = "These words were put here so that the notice is only a small part of a much longer line of text. "
+    texts = {
+        "MPL-2.0": "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of "
+                   "the MPL was not distributed with this\n * file, You can obtain one at http://mozilla.org/MPL/2.0/. */",
+        "GPL-3.0": "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU "
+                   "General Public License as published by\n# the Free Software Foundation, either version 3 of the License, "
+                   "or\n# (at your option) any later version.\nimport os",
+        "MIT": filler + "Released under the MIT License. " + filler,
+        "Apache-2.0 OR MIT": "// Copyright. All rights reserved.\n// SPDX-License-Identifier: Apache-2.0 OR MIT\nfn main() {}",
+        "Zlib": "/* SPDX-License-Identifier: Zlib */",
+    }
+    files = [*texts.items(), ("MIT/grant", " ".join(dict(licenses.whole_texts())["MIT"].split()) + filler * 20)]
+    got = {r.path: r.license for r in licenses.scanned(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert got == {path: path.split("/")[0] for path, _ in files}
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = rng.standard_normal((600, 24)).astype(np.float32)
