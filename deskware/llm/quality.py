@@ -16,6 +16,8 @@ from deskware.llm.tables import BLANKS
 
 WINDOW = 5
 SYMBOLS = "#*$%&|<>"
+# What may stand around a word without being part of it.
+MARKS = ".,;:!?\"'()[]{}*_-–—…«»‹›“”„‘’‚¿¡"
 
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = (
@@ -28,19 +30,24 @@ STOP_WORDS = (
 
 @dataclass(frozen=True)
 class Rule:
-    """Keep a text while ``measure`` lies between ``least`` and ``most`` (either may be open)."""
+    """Keep a text while ``measure`` lies between ``least`` and ``most`` (either may be open).
+
+    Texts of fewer than ``words`` words are too short for the measure and pass.
+    """
 
     name: str
     measure: str
     least: float | None = None
     most: float | None = None
+    words: int = 0
 
 
-# Limits on ratios only: a text is never judged by how long it is beyond the ten-word base rule.
+# Limits on ratios only: no text fails for its length beyond the ten-word base rule.  Below fifty
+# words a single word is more than the least share of stop words, so their absence says nothing.
 RULES = (
     Rule("word_length", "word_chars / n_words", least=2.0, most=15.0),
     Rule("symbols", "n_symbols / n_words", most=0.25),
-    Rule("stop_words", "n_stop_words / n_words", least=0.02),
+    Rule("stop_words", "n_stop_words / n_words", least=0.02, words=50),
     Rule("repeated_lines", "n_dup_lines / n_lines", most=0.3),
 )
 
@@ -66,8 +73,9 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     A NULL text counts as empty: every measure is 0.  ``n_words``,
     ``word_chars`` (code points in words), ``n_symbols``, ``n_lines`` (lines
     with a word), ``n_dup_lines`` (those equal to an earlier line),
-    ``n_stop_words`` and ``n_repeat_words`` (words inside five-word windows
-    that occur twice or more).
+    ``n_stop_words`` (whatever punctuation stands around them) and
+    ``n_repeat_words`` (words inside five-word windows that occur twice or
+    more).
     """
     body = F.coalesce(F.col(text), F.lit(""))
     words = F.array_remove(F.split(body, BLANKS), "")
@@ -84,7 +92,7 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         (F.length(body) - F.length(F.translate(body, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         F.size("_lines").cast("long").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.size(F.filter("_words", lambda x: F.lower(x).isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
+        F.size(F.filter("_words", lambda x: F.btrim(F.lower(x), F.lit(MARKS)).isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
         _repeated_words(F.col("_windows")).cast("long").alias("n_repeat_words"),
     )
     # A generated row keeps later filters from pulling these expressions apart and repeating them.
@@ -110,7 +118,7 @@ def judged(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text")
             inside = inside & (value >= rule.least)
         if rule.most is not None:
             inside = inside & (value <= rule.most)
-        failures.append(F.when(~inside, F.lit(rule.name)))
+        failures.append(F.when(~inside & (m["n_words"] >= rule.words), F.lit(rule.name)))
     return (measured(docs, text)
             .withColumn("base_failed", base)
             .withColumn("failed_rules", F.when(F.col("base_failed"), F.array().cast("array<string>"))

@@ -56,6 +56,15 @@ def test_quality_keeps_prose_and_refuses_symbols(spark):
     assert quality.judged(docs.limit(0)).count() == 0
 
 
+def test_stop_words_count_with_punctuation_and_in_long_texts_only(spark):
+    names = " ".join(f"Name{i}" for i in range(60))
+    texts = ["Seven ships reached port yesterday, carrying grain, timber, salt, (and) wine.",
+             "Seven ships reached port yesterday carrying grain timber salt wine", names, names + " that, on. «und»"]
+    rows = quality.judged(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.measures.n_stop_words, r.kept) for r in rows} == {
+        0: (1, True), 1: (0, True), 2: (0, False), 3: (3, True)}
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     vocabulary = {"xx": "kanu tiro mela poku sani", "yy": "strach blunz grofft pring dwelz", "zz": "ção não então põe maçã"}
     rng = random.Random(2)
