@@ -48,7 +48,7 @@ RULES = (
     Rule("word_length", "word_chars / n_words", least=2.0, most=15.0),
     Rule("symbols", "n_symbols / n_words", most=0.25),
     Rule("stop_words", "n_stop_words / n_words", least=0.02, words=50),
-    Rule("repeated_lines", "n_dup_lines / n_lines", most=0.3),
+    Rule("repeated_lines", "dup_line_chars / line_chars", most=0.3),
 )
 
 
@@ -73,6 +73,7 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     A NULL text counts as empty: every measure is 0.  ``n_words``,
     ``word_chars`` (code points in words), ``n_symbols``, ``n_lines`` (lines
     with a word), ``n_dup_lines`` (those equal to an earlier line),
+    ``line_chars`` and ``dup_line_chars`` (code points in both),
     ``n_stop_words`` (whatever punctuation stands around them) and
     ``n_repeat_words`` (words inside five-word windows that occur twice or
     more).
@@ -86,12 +87,15 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         F.transform(w, lambda x, i: F.xxhash64(x, *(F.get(w, i + k) for k in range(1, WINDOW)))),
         F.lit(1), F.greatest(F.size(w) - (WINDOW - 1), F.lit(0)))
     hashed = split.withColumn("_windows", windows)
+    line_chars = F.length(F.array_join("_lines", ""))
     measures = F.struct(
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.regexp_replace(body, BLANKS, "")).cast("long").alias("word_chars"),
         (F.length(body) - F.length(F.translate(body, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         F.size("_lines").cast("long").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
+        line_chars.cast("long").alias("line_chars"),
+        (line_chars - F.length(F.array_join(F.array_distinct("_lines"), ""))).cast("long").alias("dup_line_chars"),
         F.size(F.filter("_words", lambda x: F.btrim(F.lower(x), F.lit(MARKS)).isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
         _repeated_words(F.col("_windows")).cast("long").alias("n_repeat_words"),
     )

@@ -65,6 +65,16 @@ def test_stop_words_count_with_punctuation_and_in_long_texts_only(spark):
         0: (1, True), 1: (0, True), 2: (0, False), 3: (3, True)}
 
 
+def test_repeated_lines_count_by_their_length(spark):
+    body = "It was the best of times and it was also the worst of all times that anyone in town could remember."
+    texts = [f"Notice\n{body}\nNotice", f"{body}\nshort\n{body}\n{body}"]
+    rules = tuple(r for r in quality.RULES if r.name == "repeated_lines")
+    docs = quality.measured(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    shares = {r.doc_id: r.measures.dup_line_chars / r.measures.line_chars for r in docs.collect()}
+    assert shares[0] < rules[0].most < shares[1]
+    assert [r.kept for r in quality.judged(spark.createDataFrame([(0, texts[0])], "doc_id long, text string")).collect()] == [True]
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     vocabulary = {"xx": "kanu tiro mela poku sani", "yy": "strach blunz grofft pring dwelz", "zz": "ção não então põe maçã"}
     rng = random.Random(2)
