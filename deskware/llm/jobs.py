@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskware.llm import language, mixing, neighbours, pieces, quality, sharding, similarity, warc
+from deskware.llm import bytepairs, language, mixing, neighbours, pieces, quality, sharding, similarity, warc
 from deskware.llm.tables import corpus_table, stored
 
 
@@ -71,3 +71,15 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors to every twentieth vector by inner product."""
     vectors = corpus_table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
     return neighbours.nearest(vectors, F.col("vec_id") % 20 == 0, 20)
+
+
+def document_byte_pairs(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of each document's byte-level BPE ids and of the bytes that they decode to.
+
+    ``tokenizers`` is the folder of the rank file, by default the one that
+    TOKENIZER_DIR names.
+    """
+    ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    docs = bytepairs.encoded(corpus_table(spark, folder, "documents"), ranks, keep=["doc_id"])
+    return docs.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
