@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskware.llm import bytepairs, language, mixing, neighbours, pieces, quality, sharding, similarity, warc
+from deskware.llm import bytepairs, language, manifest, mixing, neighbours, pieces, quality, sharding, similarity, warc
 from deskware.llm.tables import corpus_table, stored
 
 
@@ -83,3 +83,11 @@ def document_byte_pairs(spark: SparkSession, folder: str, tokenizers: str | None
     docs = bytepairs.encoded(corpus_table(spark, folder, "documents"), ranks, keep=["doc_id"])
     return docs.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The Merkle manifest of all documents, checked against copies of which half have lost their line breaks."""
+    docs = corpus_table(spark, folder, "documents")
+    altered = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    claimed = F.when(altered, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    return manifest.manifest(docs, ["doc_id", "source", "lang", "n_chars", "text"], claims={"text": claimed})
