@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskware.llm import bytepairs, language, manifest, mixing, neighbours, pieces, quality, sharding, similarity, warc
+from deskware.llm import alignment, bytepairs, language, manifest, mixing, neighbours, pieces, quality, sharding, similarity, warc
 from deskware.llm.tables import corpus_table, stored
 
 
@@ -91,3 +91,16 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
     altered = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
     claimed = F.when(altered, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
     return manifest.manifest(docs, ["doc_id", "source", "lang", "n_chars", "text"], claims={"text": claimed})
+
+
+def document_alignments(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary align in each document, and how usual its links are.
+
+    ``tokenizers`` is the folder of both vocabulary files, by default the one
+    that TOKENIZER_DIR names.
+    """
+    files = [os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    rows = alignment.aligned(corpus_table(spark, folder, "documents"), *files, keep=["doc_id"])
+    digest = F.when(F.col("groups") == "", F.lit("")).otherwise(F.sha2("groups", 256))
+    return alignment.scored(rows.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
