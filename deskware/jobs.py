@@ -7,16 +7,19 @@ whether to show, write or collect the result.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from deskware.plans import analytics, quality, warehouse
+from deskware.plans import analytics, holdings, quality, warehouse
 from deskware.plans import dimensions as dims
 from deskware.plans import finance, marts, trades
 from deskware.session import scratch_path
 from deskware.sources import Feeds
 from deskware.sources.feeds import load_raw_feeds as _load_raw_feeds
+from deskware.sources.tables import stored, write_table
 
 
 class Desk:
@@ -67,6 +70,11 @@ class Desk:
     def rates(self) -> DataFrame:
         return self._get("rates", lambda: dims.daily_rates(dims.exchange_rate_table(self.feeds.exchange_rates)))
 
+    @property
+    def prices(self) -> DataFrame:
+        """One price per stock and day."""
+        return self._get("prices", lambda: dims.daily_prices(dims.parsed_prices(self.feeds.stock_spots)))
+
     @property
     def fee_terms(self) -> DataFrame:
         return self._get("fee_terms", lambda: finance.with_fee_terms(self.sales, self.investors, self.states, self.rates))
@@ -551,3 +559,55 @@ def team_conversion_rate(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def broker_commission_statement(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Monthly broker pay split into base pay, blue-chip and other commission."""
     return finance.broker_commission_statement(Desk(spark, feeds_dir).sales)
+
+
+# ------------------------------------------------- investors' trades and holdings
+
+def realized_gains(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Gain per investor, stock and year of sale, sales matched to the earliest purchases first."""
+    return holdings.realized_gains(Desk(spark, feeds_dir).sales)
+
+
+def investor_monthly_statements(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per investor and month: dollars bought and sold, stocks held and their worth at the month's end."""
+    d = Desk(spark, feeds_dir)
+    return holdings.monthly_statements(d.sales, d.prices)
+
+
+def broker_advice_returns(spark: SparkSession, feeds_dir: str, days: int = 30) -> DataFrame:
+    """Per broker and year: what trades had gained or lost investors ``days`` later."""
+    d = Desk(spark, feeds_dir)
+    return holdings.advice_returns(d.sales, d.prices, days)
+
+
+def purchases_above_income(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Investors who bought stocks for more than a year's income within 365 days."""
+    d = Desk(spark, feeds_dir)
+    return holdings.purchases_above_income(d.sales, d.investors)
+
+
+def investor_retention(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per month of first trade: the share of investors still trading in each later month."""
+    return holdings.retention(Desk(spark, feeds_dir).sales)
+
+
+def recover_misspelt_stocks(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Trades filed as comments because the stock was misspelt: the stock meant and what they cost."""
+    from deskware.plans import misspelt
+
+    d = Desk(spark, feeds_dir)
+    return misspelt.recovered_trades(d.sales, d.feeds.stocks, d.prices)
+
+
+def merge_duplicate_investors(spark: SparkSession, feeds_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the records of each person, and store them and the call facts that point at them under ``out_dir``."""
+    from deskware.plans import identity
+
+    d = Desk(spark, feeds_dir)
+    out = f"{out_dir.rstrip('/')}/{uuid.uuid4().hex}" if out_dir else scratch_path(spark, "merged-investors")
+    investors = stored(d.investors, "investors")
+    clusters = stored(identity.identity_clusters(investors), "investor-clusters")
+    facts = spark.read.parquet(write_table(identity.with_merged_ids(trades.fact_call(d.trades), clusters), f"{out}/fact_call"))
+    calls = facts.groupBy("inv_id").agg(F.count(F.lit(1)).alias("calls"))
+    people = identity.merged_investors(investors, clusters).join(calls, "inv_id", "left").fillna(0, ["calls"])
+    return spark.read.parquet(write_table(people, f"{out}/dim_investor"))

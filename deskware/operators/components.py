@@ -10,13 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskware.session import scratch_path
-
-
-def _stored(edges: DataFrame) -> DataFrame:
-    path = scratch_path(edges.sparkSession, "components")
-    edges.write.parquet(path)
-    return edges.sparkSession.read.schema(edges.schema).parquet(path)
+from deskware.sources.tables import stored
 
 
 def _point_larger(edges: DataFrame) -> DataFrame:
@@ -42,12 +36,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shared scratch folder, so a lost executor never repeats earlier rounds.
     """
     a, b = edges.columns
-    now = _stored(edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
-                  .where(F.col(a).isNotNull() & F.col(b).isNotNull()).where("a > b").distinct())
+    now = stored(edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
+                  .where(F.col(a).isNotNull() & F.col(b).isNotNull()).where("a > b").distinct(), "components")
     seen = None
     while True:
         mark = tuple(now.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
         if mark == seen or mark[0] == 0:
             return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
                 now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-        seen, now = mark, _stored(_point_smaller(_point_larger(now)))
+        seen, now = mark, stored(_point_smaller(_point_larger(now)), "components")

@@ -41,3 +41,27 @@ def identity_clusters(investors: DataFrame) -> DataFrame:
         "inv_id", F.coalesce("component", "inv_id").alias("cluster_id"))
     sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "cluster_id").select("inv_id", "cluster_id", "size")
+
+
+def merged_investors(investors: DataFrame, clusters: DataFrame) -> DataFrame:
+    """One row per person: the record that stays, with what it lacks taken from the person's other records.
+
+    The smallest id stays, with its own name and status.  Email, country,
+    phone and income are each the first known value in order of id.
+    ``records`` counts the person's records.
+    """
+    members = investors.join(clusters.select("inv_id", "cluster_id"), "inv_id")
+    own = ["first_name", "last_name", "curr_status"]
+    filled = ["email", "state_id", "phone", "annual_salary"]
+    merged = members.groupBy("cluster_id").agg(
+        F.min_by(F.struct(*own), "inv_id").alias("own"), F.count(F.lit(1)).alias("records"),
+        *[F.min_by(c, F.when(F.col(c).isNotNull(), F.col("inv_id"))).alias(c) for c in filled])
+    return merged.select(F.col("cluster_id").alias("inv_id"), "own.first_name", "own.last_name", *filled, "own.curr_status", "records")
+
+
+def with_merged_ids(facts: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Call facts pointing at the record that stays; missing and unknown ids stay as they are."""
+    # Only records that go need a new id: a small part, as most people have one record.
+    gone = clusters.where("inv_id != cluster_id").select(F.col("inv_id").alias("_gone"), "cluster_id")
+    joined = facts.join(gone, facts["inv_id"] == gone["_gone"], "left")
+    return joined.withColumn("inv_id", F.coalesce("cluster_id", "inv_id")).select(*facts.columns)

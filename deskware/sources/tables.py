@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from deskware.session import scratch_path
+
 
 def write_table(df: DataFrame, path: str, schema: StructType | str | None = None, mode: str = "errorifexists") -> str:
     """Write ``df`` as a Parquet table at ``path``, conformed to ``schema`` when given.
@@ -21,3 +23,12 @@ def write_table(df: DataFrame, path: str, schema: StructType | str | None = None
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once into the shared scratch folder and return the written table.
+
+    Jobs that read an intermediate result several times compute it once, and
+    losing an executor never repeats the work before it.
+    """
+    return df.sparkSession.read.schema(df.schema).parquet(write_table(df, scratch_path(df.sparkSession, purpose)))
