@@ -383,12 +383,8 @@ def duplicate_call_groups(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def cascade_delete_broker(spark: SparkSession, feeds_dir: str, broker_id: int | None = None,
                           team_id: int | None = None, out_dir: str | None = None) -> DataFrame:
-    """Memberships after deleting a broker or a team (default: the highest broker id on the roster)."""
-    d = Desk(spark, feeds_dir)
-    if broker_id is None and team_id is None:
-        broker_id = d.feeds.brokers.agg(F.max("num").alias("b")).first()["b"]
-    return warehouse.write_broker_delete(spark, d.bridge, dims.dim_broker(d.feeds.brokers), d.sales.select("broker_id"),
-                                         out_dir or scratch_path(spark, "broker-delete"), broker_id, team_id)
+    """Memberships after deleting a broker or a team (default: the broker with the highest id) under ``out_dir``."""
+    return warehouse.write_broker_delete(spark, feeds_dir, out_dir or scratch_path(spark, "broker-delete"), broker_id, team_id)
 
 
 # ---------------------------------------------------------------- analytics
@@ -459,10 +455,14 @@ def nightly_warehouse_run(spark: SparkSession, feeds_dir: str, out_dir: str | No
 
 def guarded_investor_append(spark: SparkSession, feeds_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append clean signup batches to the investors under ``out_dir``; returns each batch's size and verdict."""
-    d = Desk(spark, feeds_dir)
-    f = d.feeds
-    return warehouse.write_guarded_append(spark, d.investors, f.investor_signups, dims.approved_providers(f.past_investors),
-                                          d.states, out_dir or scratch_path(spark, "signups"))
+    return warehouse.write_guarded_append(spark, feeds_dir, Feeds(spark, feeds_dir).investor_signups,
+                                          out_dir or scratch_path(spark, "signups"))
+
+
+def apply_warehouse_changes(spark: SparkSession, feeds_dir: str, out_dir: str | None = None, team_id: int | None = None,
+                            broker_id: int | None = None) -> DataFrame:
+    """Append signups and delete a team and a broker in the stored warehouse, and update its marts."""
+    return warehouse.apply_changes(spark, feeds_dir, out_dir or scratch_path(spark, "nightly"), team_id, broker_id)
 
 
 # ---------------------------------------------------------------- streaming

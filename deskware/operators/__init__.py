@@ -2,18 +2,17 @@
 
 from deskware.operators.checks import DataQualityError, duplicate_keys, orphans, require_empty
 from deskware.operators.components import connected_components
-from deskware.operators.joins import lookup, unique_lookup
+from deskware.operators.joins import unique_lookup
 from deskware.operators.keys import assign_keys, dense_rank
-from deskware.operators.reshape import append_rows, reshape_columns, update_from
+from deskware.operators.reshape import new_rows, reshape_columns, update_from
 
 __all__ = [
     "DataQualityError",
-    "append_rows",
     "assign_keys",
     "connected_components",
     "dense_rank",
-    "lookup",
     "duplicate_keys",
+    "new_rows",
     "orphans",
     "require_empty",
     "reshape_columns",

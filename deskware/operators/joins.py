@@ -1,4 +1,4 @@
-"""Lookups and joins against small sides."""
+"""Lookups with one row per key."""
 
 from __future__ import annotations
 
@@ -7,19 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-def lookup(df: DataFrame) -> DataFrame:
-    """A dimension or lookup side of a join, left to Spark's size check.
-
-    No hint is added: the planner broadcasts the side only while its size
-    estimate is under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive
-    execution re-checks against the real size at run time, falling back to a
-    shuffle join (with skewed partitions split) beyond it.  The roster,
-    stock list, price grid, day rates and countries stay small however many
-    calls there are; investors grow with the book and take the shuffle path
-    once they pass the threshold.
-    """
-    return df
-
 
 def unique_lookup(df: DataFrame, keys: Sequence[str], value: str, alias: str | None = None,
                   matches: str | None = None) -> DataFrame:

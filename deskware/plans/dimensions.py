@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deskware import config
 from deskware.functions import email_provider, first_name, last_name, match_key, parse_day
-from deskware.operators import assign_keys, lookup, unique_lookup
+from deskware.operators import assign_keys, unique_lookup
 
 INVESTOR_COLUMNS = ["inv_id", "first_name", "last_name", "email", "state_id", "phone", "annual_salary", "curr_status"]
 
@@ -109,7 +109,7 @@ def state_ids(states: DataFrame) -> DataFrame:
 
 
 def _with_state_id(df: DataFrame, key: Column, states: DataFrame) -> DataFrame:
-    table = lookup(state_ids(states).withColumnRenamed("state_name", "_state_key"))
+    table = state_ids(states).withColumnRenamed("state_name", "_state_key")
     return df.withColumn("_state_key", key).join(table, "_state_key", "left").drop("_state_key")
 
 
@@ -177,8 +177,7 @@ def normalize_phone(phone: Column, state_name: Column, phone_code: Column,
 
 def with_normalized_phones(new_rows: DataFrame, states: DataFrame) -> DataFrame:
     """Rewrite the phones of conformed new investors that have a known state."""
-    codes = lookup(states.select(F.col("state_id").alias("_sid"), F.col("state_name").alias("_sname"), F.col("phone_code").alias("_code"))
-    )
+    codes = states.select(F.col("state_id").alias("_sid"), F.col("state_name").alias("_sname"), F.col("phone_code").alias("_code"))
     joined = new_rows.join(codes, new_rows["state_id"] == codes["_sid"], "left")
     phone = F.coalesce(normalize_phone(F.col("phone"), F.col("_sname"), F.col("_code")), F.col("phone"))
     return joined.withColumn("phone", phone).select(*new_rows.columns)

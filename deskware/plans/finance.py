@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from deskware import config
 from deskware.functions import match_key
-from deskware.operators import lookup
 
 SALARY_TYPE = "decimal(38,6)"
 INCOME_TYPE = "decimal(38,8)"
@@ -99,7 +98,7 @@ def _salaries_daily_base(trades: DataFrame) -> DataFrame:
 
 def investor_currencies(investors: DataFrame, states: DataFrame) -> DataFrame:
     """inv_id -> currency match key of the investor's country (NULL when unknown)."""
-    curs = lookup(states.select(F.col("state_id").alias("_sid"), F.col("cur").alias("currency")))
+    curs = states.select(F.col("state_id").alias("_sid"), F.col("cur").alias("currency"))
     inv = investors.select("inv_id", "state_id")
     return inv.join(curs, inv["state_id"] == curs["_sid"], "left").select(
         F.col("inv_id").alias("_inv"), match_key("currency").alias("currency")
@@ -116,8 +115,8 @@ def with_fee_terms(trades: DataFrame, investors: DataFrame, states: DataFrame, r
     day lookups are broadcast while they are small; investors grow with the
     book, so past a size bound they are joined by a shuffle instead.
     """
-    currencies = lookup(investor_currencies(investors, states))
-    day_rates = lookup(rates.select(F.col("date").alias("_rate_day"), "s_to_d", "e_to_d"))
+    currencies = investor_currencies(investors, states)
+    day_rates = rates.select(F.col("date").alias("_rate_day"), "s_to_d", "e_to_d")
     joined = trades.join(currencies, trades["inv_id"] == currencies["_inv"], "left").join(
         day_rates, trades["date"] == day_rates["_rate_day"], "left"
     )
@@ -186,7 +185,7 @@ def highest_paid(salaries: DataFrame, month: int | None = None) -> DataFrame:
 
 def team_payroll_per_month(salaries: DataFrame, bridge: DataFrame) -> DataFrame:
     """Total pay per team and month; a broker in two teams counts in both."""
-    members = lookup(bridge.select(F.col("broker_id").alias("_member"), "team_id"))
+    members = bridge.select(F.col("broker_id").alias("_member"), "team_id")
     joined = salaries.join(members, salaries["broker_id"] == members["_member"], "left")
     agg = joined.groupBy("team_id", "month").agg(
         F.sum("salary").alias("payroll"), F.count_distinct("broker_id").alias("brokers")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskware.operators.components import connected_components
+from deskware.operators import connected_components, update_from
 
 MIN_PHONE_DIGITS = 7
 
@@ -62,6 +62,5 @@ def merged_investors(investors: DataFrame, clusters: DataFrame) -> DataFrame:
 def with_merged_ids(facts: DataFrame, clusters: DataFrame) -> DataFrame:
     """Call facts pointing at the record that stays; missing and unknown ids stay as they are."""
     # Only records that go need a new id: a small part, as most people have one record.
-    gone = clusters.where("inv_id != cluster_id").select(F.col("inv_id").alias("_gone"), "cluster_id")
-    joined = facts.join(gone, facts["inv_id"] == gone["_gone"], "left")
-    return joined.withColumn("inv_id", F.coalesce("cluster_id", "inv_id")).select(*facts.columns)
+    gone = clusters.where("inv_id != cluster_id").select("inv_id", "cluster_id")
+    return update_from(facts, gone, ["inv_id"], {"inv_id": F.col("cluster_id")})

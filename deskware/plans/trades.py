@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from deskware import config
 from deskware.functions import dollar_amount, integer_text, is_integer_text, match_key, parse_day, share_count
-from deskware.operators import assign_keys, lookup, unique_lookup
+from deskware.operators import assign_keys, unique_lookup
 from deskware.plans.dimensions import daily_prices, parsed_prices
 from deskware.sources.feeds import spread
 
@@ -52,7 +52,7 @@ def broker_name_lookup(brokers: DataFrame) -> DataFrame:
 
 def with_broker_ids(calls: DataFrame, brokers: DataFrame) -> DataFrame:
     """Add ``broker_id``: the integer in ``broker``, else the one broker with that name."""
-    table = lookup(broker_name_lookup(brokers))
+    table = broker_name_lookup(brokers)
     as_id = integer_text("broker")
     keyed = calls.withColumn("_broker_int", as_id).withColumn(
         "_broker_key", F.when(F.col("_broker_int").isNull(), match_key("broker"))
@@ -75,9 +75,8 @@ def with_stock_ids(calls: DataFrame, stocks: DataFrame) -> DataFrame:
     '0' means no trade; an integer is taken as the id even when no stock has
     it; a known name gives its id; any other text is a comment.
     """
-    names = lookup(stock_lookup(stocks))
-    types = lookup(stocks.select(F.col("num").alias("_type_num"), F.rtrim("type").alias("stock_type"))
-    )
+    names = stock_lookup(stocks)
+    types = stocks.select(F.col("num").alias("_type_num"), F.rtrim("type").alias("stock_type"))
     key = match_key("stock")
     staged = calls.withColumn("_stock_int", integer_text("stock")).withColumn(
         "_stock_key", F.when(F.col("_stock_int").isNull(), key)
@@ -114,9 +113,9 @@ def with_cost(calls: DataFrame, prices: DataFrame) -> DataFrame:
     count priced at that day's price.  Signs are dropped, malformed text
     gives NULL and the result is rounded half up to cents of a cent.
     """
-    table = lookup(prices.select(
+    table = prices.select(
         F.col("stock_id").alias("_p_stock"), F.col("date").alias("_p_date"), "price"
-    ))
+    )
     joined = calls.join(
         table, (calls["stock_id"] == table["_p_stock"]) & (calls["date"] == table["_p_date"]), "left"
     ).drop("_p_stock", "_p_date")

@@ -3,22 +3,20 @@
 from __future__ import annotations
 
 import logging
-import time
-import uuid
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskware.functions import match_key
-from deskware.operators import assign_keys, lookup
+from deskware.operators import new_rows, reshape_columns
 from deskware.operators.checks import require_unique
 from deskware.plans import dimensions as dims
 from deskware.plans import finance, marts, quality, trades
 from deskware.plans.dimensions import INVESTOR_COLUMNS, state_ids
 from deskware.sources import Feeds
-from deskware.sources.tables import write_table
+from deskware.sources.runs import Run, current_run
 
 # Warehouse tables in load order, with the key that must be unique.
 TABLE_KEYS = {
@@ -80,40 +78,18 @@ def warehouse_tables(feeds: Feeds, trade_frame: DataFrame | None = None) -> Ware
     })
 
 
-PUBLISHED = "_published"
-
-
-def new_run_dir(out_dir: str) -> tuple[str, str]:
-    """A fresh run folder under ``out_dir``: nothing already there is touched."""
-    run_id = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
-    return run_id, f"{out_dir.rstrip('/')}/runs/{run_id}"
-
-
-def publish_run(spark: SparkSession, out_dir: str, run_id: str, run_dir: str) -> None:
-    """Make a finished run the current one by appending it to the published list."""
-    row = spark.createDataFrame([(run_id, run_dir)], "run_id string, path string").withColumn(
-        "published_at", F.current_timestamp()
-    )
-    write_table(row, f"{out_dir.rstrip('/')}/{PUBLISHED}", mode="append")
-
-
-def current_run(spark: SparkSession, out_dir: str) -> str:
-    """Folder of the most recently published run under ``out_dir``."""
-    runs = spark.read.parquet(f"{out_dir.rstrip('/')}/{PUBLISHED}")
-    return runs.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).first()["path"]
-
-
 def read_warehouse(spark: SparkSession, out_dir: str) -> Warehouse:
-    """The tables of the current published run, with the resolved calls as ``call_trades``."""
-    return _read_run(spark, current_run(spark, out_dir))
+    """The stored tables under ``out_dir`` as last published, with the resolved calls as ``call_trades``."""
+    current_run(spark, out_dir)
+    return _tables_of(Run(spark, out_dir))
 
 
-def _read_run(spark: SparkSession, run_dir: str) -> Warehouse:
-    return Warehouse({name: spark.read.parquet(f"{run_dir}/{name}") for name in (*TABLE_KEYS, CALL_TRADES)})
+def _tables_of(run: Run) -> Warehouse:
+    return Warehouse({name: run[name] for name in (*TABLE_KEYS, CALL_TRADES)})
 
 
-def store_tables(spark: SparkSession, feeds_dir: str, out: str) -> Warehouse:
-    """Write the warehouse tables and the reports on them to the run folder ``out``.
+def store_tables(spark: SparkSession, feeds_dir: str, run: Run) -> Warehouse:
+    """Write the warehouse tables and the reports on them as part of ``run``.
 
     Keys that must be unique are checked before the tables are written, and
     the load stops on a violation.  Resolved calls are written once
@@ -124,26 +100,20 @@ def store_tables(spark: SparkSession, feeds_dir: str, out: str) -> Warehouse:
     not resolve fully (``reports/quarantined_calls``; they are still loaded).
     """
     feeds = Feeds(spark, feeds_dir)
-    resolved = f"{out}/{CALL_TRADES}"
-    write_table(trades.trade_rows(feeds.call_log, feeds.brokers, feeds.stocks, feeds.stock_spots), resolved)
-    w = warehouse_tables(feeds, spark.read.parquet(resolved))
+    resolved = run.replace(CALL_TRADES, trades.trade_rows(feeds.call_log, feeds.brokers, feeds.stocks, feeds.stock_spots))
+    w = warehouse_tables(feeds, resolved)
     for name in ENFORCED_KEYS:
         require_unique(w[name], [TABLE_KEYS[name]], f"{name}.{TABLE_KEYS[name]}")
     for name, df in w.tables.items():
-        write_table(df, f"{out}/{name}")
-    written = _read_run(spark, out)
-    orphans = quality.check_foreign_keys(
+        run.replace(name, df)
+    written = _tables_of(run)
+    run.replace("reports/foreign_key_orphans", quality.check_foreign_keys(
         written["fact_call"], written["dim_investor"], written["dim_broker"], written["dim_stock"],
-        written["fact_broker_team"],
-    )
-    write_table(orphans, f"{out}/reports/foreign_key_orphans")
-    keys = quality.check_keys(feeds.stock_spots, feeds.exchange_rates, written["states"], feeds.stocks,
-                              written["dim_investor"])
-    write_table(keys, f"{out}/reports/key_violations")
-    quarantined = quality.quarantine_bad_calls(
-        written[CALL_TRADES], written["dim_broker"], written["dim_stock"], written["dim_investor"]
-    )
-    write_table(quarantined, f"{out}/reports/quarantined_calls")
+        written["fact_broker_team"]))
+    run.replace("reports/key_violations", quality.check_keys(
+        feeds.stock_spots, feeds.exchange_rates, written["states"], feeds.stocks, written["dim_investor"]))
+    run.replace("reports/quarantined_calls", quality.quarantine_bad_calls(
+        written[CALL_TRADES], written["dim_broker"], written["dim_stock"], written["dim_investor"]))
     return written
 
 
@@ -163,9 +133,9 @@ def build_warehouse(spark: SparkSession, feeds_dir: str, out_dir: str) -> DataFr
     the previous run to the new one whole and a failed run is never seen.
     Returns one row per table with its row count.
     """
-    run_id, out = new_run_dir(out_dir)
-    written = store_tables(spark, feeds_dir, out)
-    publish_run(spark, out_dir, run_id, out)
+    run = Run(spark, out_dir, fresh=True)
+    written = store_tables(spark, feeds_dir, run)
+    run.publish()
     return _union([_row_count(written[name], "table_name", name) for name in TABLE_KEYS])
 
 
@@ -178,7 +148,7 @@ def mart_frames(w: Warehouse) -> dict[str, DataFrame]:
     return {
         "new_investors_mart": dims.new_investors_mart(w["dim_investor"]),
         "broker_sales_per_month": marts.broker_sales_per_month(sales),
-        "broker_ranking": marts.broker_ranking(sales, w["stock_spots"].withColumnRenamed("stock_id", "num")),
+        "broker_ranking": marts.broker_ranking(sales, reshape_columns(w["stock_spots"], rename={"stock_id": "num"})),
         "team_sales_per_day": marts.team_sales_per_day(sales, bridge),
         "team_sales_per_month": marts.team_sales_per_month(sales, bridge),
         "team_ranking": marts.team_ranking(sales, bridge),
@@ -218,32 +188,46 @@ def publish_marts(spark: SparkSession, feeds_dir: str, out_dir: str) -> DataFram
     return _union([_row_count(spark.table(n), "mart_name", m) for n, m in zip(names, MARTS)])
 
 
-def nightly_run(spark: SparkSession, feeds_dir: str, out_dir: str) -> DataFrame:
-    """Load and check the feeds, store the warehouse, then store every mart computed from it.
+def store_marts(run: Run, names: tuple[str, ...] = MARTS) -> None:
+    """Compute the named marts from the tables of ``run`` and store them as ``marts/<name>``."""
+    for name, df in mart_frames(_tables_of(run)).items():
+        if name in names:
+            run.replace(f"marts/{name}", df)
+    if "monthly_gross_profits" in names:
+        run.replace("marts/monthly_gross_profits", finance.monthly_gross_profits(
+            run["marts/monthly_revenues"], run["marts/broker_salaries"]))
 
-    Tables, reports and marts (``marts/<name>``) go to one fresh run folder,
-    published when all of it is written, so a rerun replaces the earlier
-    output whole.  The stored tables are then registered for SQL together
-    with ``highest_paid(month)``.  Returns one row per table with its row
-    count and the exact total of its money column, where it has one.
-    """
-    run_id, out = new_run_dir(out_dir)
-    w = store_tables(spark, feeds_dir, out)
-    stored = {}
-    for name, df in mart_frames(w).items():
-        stored[name] = spark.read.parquet(write_table(df, f"{out}/marts/{name}"))
-    profits = finance.monthly_gross_profits(stored["monthly_revenues"], stored["broker_salaries"])
-    stored["monthly_gross_profits"] = spark.read.parquet(write_table(profits, f"{out}/marts/monthly_gross_profits"))
-    publish_run(spark, out_dir, run_id, out)
-    _publish_views(spark, w.tables | stored, "")
 
+def mart_total(df: DataFrame) -> Column:
+    """The exact total of a table's money column; NULL for one without money."""
+    money = next((c for c in ("cost", "revenue", "salary", "profit") if c in df.columns), None)
+    return (F.sum(money) if money else F.lit(None)).cast(finance.INCOME_TYPE)
+
+
+def _summaries(run: Run, rows: str, total: str) -> DataFrame:
+    """Rows and money total of every stored table and mart."""
     def summary(layer: str, name: str, df: DataFrame) -> DataFrame:
-        money = next((c for c in ("cost", "revenue", "salary", "profit") if c in df.columns), None)
-        total = F.sum(money) if money else F.lit(None)
-        return df.agg(F.count(F.lit(1)).alias("row_count"), total.cast(finance.INCOME_TYPE).alias("total")).select(
-            F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count", "total")
+        return df.agg(F.count(F.lit(1)).alias(rows), mart_total(df).alias(total)).select(
+            F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), rows, total)
 
-    return _union([summary("warehouse", n, w[n]) for n in TABLE_KEYS] + [summary("mart", n, stored[n]) for n in MARTS])
+    return _union([summary("warehouse", n, run[n]) for n in TABLE_KEYS] + [summary("mart", n, run[f"marts/{n}"]) for n in MARTS])
+
+
+def nightly_run(spark: SparkSession, feeds_dir: str, out_dir: str) -> DataFrame:
+    """Load and check the feeds, store the warehouse, then store every mart computed from it.
+
+    Tables, reports and marts (``marts/<name>``) are published together when
+    all of them are written, so a rerun replaces the earlier output whole.  The
+    stored tables are then registered for SQL together with
+    ``highest_paid(month)``.  Returns one row per table with its row count and
+    the exact total of its money column, where it has one.
+    """
+    run = Run(spark, out_dir, fresh=True)
+    w = store_tables(spark, feeds_dir, run)
+    store_marts(run)
+    run.publish()
+    _publish_views(spark, w.tables | {m: run[f"marts/{m}"] for m in MARTS}, "")
+    return _summaries(run, "row_count", "total")
 
 
 # ------------------------------------------------------- investor signups
@@ -264,7 +248,7 @@ def batch_verdicts(signups: DataFrame, violations: DataFrame) -> DataFrame:
 
 def conform_signups(rows: DataFrame, states: DataFrame) -> DataFrame:
     """Signup rows in the investor dimension's shape (state looked up, phone as submitted)."""
-    ids = lookup(state_ids(states).withColumnRenamed("state_name", "_state_key"))
+    ids = state_ids(states).withColumnRenamed("state_name", "_state_key")
     staged = rows.withColumn("_state_key", match_key("state")).join(ids, "_state_key", "left")
     return staged.drop("_state_key")
 
@@ -281,55 +265,119 @@ def guarded_append(investors: DataFrame, signups: DataFrame, approved: DataFrame
     violations = signup_violations(signups, approved, states)
     verdicts = batch_verdicts(signups, violations)
     accepted = signups.join(verdicts.where("accepted").select("batch_id"), "batch_id", "left_semi")
-    current = investors.agg(F.coalesce(F.max("inv_id"), F.lit(0))).scalar()
-    keyed = assign_keys(conform_signups(accepted, states), list(order_by), "inv_id", current + 1,
-                        bucket_by=F.unix_date(F.col(order_by[0]).cast("date")) if order_by[0] == "submitted_at" else None)
+    keyed = new_rows(investors, conform_signups(accepted, states), "inv_id", list(order_by),
+                     bucket_by=F.unix_date(F.col(order_by[0]).cast("date")) if order_by[0] == "submitted_at" else None)
     rejected = signups.join(verdicts.where(~F.col("accepted")).select("batch_id"), "batch_id", "left_semi").join(
         violations.select("signup_id", "reason"), "signup_id", "left"
     )
     return verdicts, keyed.select(*INVESTOR_COLUMNS), rejected
 
 
-def published_parts(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """Table ``name`` of all published runs under ``out_dir`` together."""
-    runs = spark.read.parquet(f"{out_dir.rstrip('/')}/{PUBLISHED}").select("path").collect()
-    return spark.read.parquet(*[f"{r.path}/{name}" for r in runs])
+def append_signups(run: Run, signups: DataFrame) -> None:
+    """Append the accepted batches of ``signups`` to the stored investors as part of ``run``.
+
+    ``signup_verdicts`` keeps every batch judged so far, and a batch in it is
+    not judged again, so the same submissions can be given repeatedly.
+    ``rejected_signups`` keeps rejected rows with their reasons.
+    """
+    if "signup_verdicts" in run:
+        signups = signups.join(run["signup_verdicts"].select("batch_id"), "batch_id", "left_anti")
+    parts = guarded_append(run["dim_investor"], signups, run["approved_providers"], run["states"])
+    for name, df in zip(("signup_verdicts", "dim_investor", "rejected_signups"), parts):
+        run.append(name, df)
 
 
-def write_guarded_append(spark: SparkSession, investors: DataFrame, signups: DataFrame, approved: DataFrame,
-                         states: DataFrame, out_dir: str) -> DataFrame:
-    """Append accepted batches to the investor table kept under ``out_dir`` and return the verdicts.
+def write_guarded_append(spark: SparkSession, feeds_dir: str, signups: DataFrame, out_dir: str) -> DataFrame:
+    """Append accepted batches to the investors stored under ``out_dir`` and return all verdicts so far.
 
-    Each append writes only its new rows (``dim_investor``), the rejected rows
-    with their reasons (``rejected_signups``) and the verdicts
-    (``signup_verdicts``) to a fresh run folder, and publishes them together;
-    a failed run adds nothing.  ``published_parts`` reads the table of all
-    appends.  ``investors`` is the table as it stands, from which ids go on.
+    The folder may hold a whole warehouse; where it holds no investors yet,
+    those of the feeds are stored first.  The append is published whole.
     """
-    run_id, run_dir = new_run_dir(out_dir)
-    names = ("signup_verdicts", "dim_investor", "rejected_signups")
-    for name, df in zip(names, guarded_append(investors, signups, approved, states)):
-        write_table(df, f"{run_dir}/{name}")
-    publish_run(spark, out_dir, run_id, run_dir)
-    return spark.read.parquet(f"{run_dir}/signup_verdicts")
-
-
-def write_broker_delete(spark: SparkSession, bridge: DataFrame, brokers: DataFrame, facts: DataFrame, out_dir: str,
-                        broker_id: int | None = None, team_id: int | None = None) -> DataFrame:
-    """Delete a broker, a team or both, and return the memberships that are left.
-
-    A broker's memberships go with it, but the delete is refused, with a
-    warning, while calls still refer to it.  The memberships and the broker
-    dimension after the delete are written to a fresh run folder under
-    ``out_dir`` and published there together.
+    run = Run(spark, out_dir)
+    if "dim_investor" not in run:
+        tables = warehouse_tables(Feeds(spark, feeds_dir))
+        for name in ("approved_providers", "states", "dim_investor"):
+            run.replace(name, tables[name])
+    append_signups(run, signups)
+    run.publish()
+    return run["signup_verdicts"]
+
+
+# ----------------------------------------------------- deletes and all changes
+
+def delete_members(run: Run, broker_id: int | None = None, team_id: int | None = None) -> bool:
+    """Delete a broker, a team or both as part of ``run``; False when the broker's delete is refused.
+
+    A team leaves the teams and the memberships, a broker the brokers and the
+    memberships.  While calls refer to the broker its delete is refused: it
+    stays in both, a warning is logged and ``reports/refused_deletes`` tells
+    how many calls there are.
     """
-    remaining, refused = quality.cascade_delete(bridge, facts, broker_id=broker_id, team_id=team_id)
-    if refused:
+    if team_id is not None:
+        for name in ("dim_sales_team", "fact_broker_team"):
+            run.replace(name, run[name].where(F.col("team_id") != team_id))
+    if broker_id is None:
+        return True
+    calls = run["fact_call"].where(F.col("broker_id") == broker_id)
+    if not calls.isEmpty():
         log.warning("delete of broker %s refused: calls still refer to it", broker_id)
-    elif broker_id is not None:
-        brokers = brokers.where(~F.col("broker_id").eqNullSafe(F.lit(broker_id)))
-    run_id, run_dir = new_run_dir(out_dir)
-    write_table(brokers, f"{run_dir}/dim_broker")
-    write_table(remaining, f"{run_dir}/fact_broker_team")
-    publish_run(spark, out_dir, run_id, run_dir)
-    return spark.read.parquet(f"{run_dir}/fact_broker_team")
+        run.append("reports/refused_deletes", calls.groupBy("broker_id").agg(F.count(F.lit(1)).alias("calls")))
+        return False
+    for name in ("dim_broker", "fact_broker_team"):
+        run.replace(name, run[name].where(F.col("broker_id") != broker_id))
+    return True
+
+
+def write_broker_delete(spark: SparkSession, feeds_dir: str, out_dir: str, broker_id: int | None = None,
+                        team_id: int | None = None) -> DataFrame:
+    """Delete a broker, a team or both in the tables stored under ``out_dir``, and return the memberships left.
+
+    See ``delete_members``.  By default the broker with the highest id goes.
+    Where the folder holds no brokers yet, those of the feeds are stored first.
+    """
+    run = Run(spark, out_dir)
+    if "fact_broker_team" not in run:
+        feeds = Feeds(spark, feeds_dir)
+        sales = trades.with_broker_ids(feeds.call_log.select("src_seq", "broker"), feeds.brokers)
+        run.replace("fact_call", sales.select("broker_id"))
+        for name, build in (("dim_broker", dims.dim_broker), ("dim_sales_team", dims.dim_sales_team),
+                            ("fact_broker_team", dims.broker_team_bridge)):
+            run.replace(name, build(feeds.brokers))
+    if broker_id is None and team_id is None:
+        broker_id = run["dim_broker"].agg(F.max("broker_id")).first()[0]
+    delete_members(run, broker_id, team_id)
+    run.publish()
+    return run["fact_broker_team"]
+
+
+# Marts that read tables which signups and deletes change.
+CHANGED_MARTS = ("new_investors_mart", "team_sales_per_day", "team_sales_per_month", "team_ranking", "monthly_revenues",
+                 "monthly_gross_profits")
+
+
+def apply_changes(spark: SparkSession, feeds_dir: str, out_dir: str, team_id: int | None = None,
+                  broker_id: int | None = None) -> DataFrame:
+    """Apply pending signups and deletes to the stored warehouse and bring its marts up to date.
+
+    Starts from what ``nightly_run`` stored under ``out_dir``, running it when
+    there is nothing yet.  Accepted signup batches join the investors; the team
+    (by default the one with the smallest id) and the broker (by default the
+    one with the largest) are deleted, see ``delete_members``.  Changed tables
+    and the marts that read them are published together.  The same changes
+    again change nothing.  Returns one row per table and mart with its rows
+    before and after, and its money total after.
+    """
+    if "marts/team_ranking" not in Run(spark, out_dir):
+        nightly_run(spark, feeds_dir, out_dir)
+    run = Run(spark, out_dir)
+    before = _summaries(run, "rows_before", "total_before")
+    if team_id is None:
+        team_id = run["dim_sales_team"].agg(F.min("team_id")).first()[0]
+    if broker_id is None:
+        broker_id = run["dim_broker"].agg(F.max("broker_id")).first()[0]
+    append_signups(run, Feeds(spark, feeds_dir).investor_signups)
+    delete_members(run, broker_id, team_id)
+    store_marts(run, CHANGED_MARTS)
+    run.publish()
+    after = _summaries(run, "rows_after", "total_after")
+    return before.join(after, ["layer", "table_name"]).select("layer", "table_name", "rows_before", "rows_after", "total_after")

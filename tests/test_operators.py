@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from deskware.operators import append_rows, reshape_columns, update_from
+from deskware.operators import new_rows, reshape_columns, update_from
 from deskware.sources import read_csv_feed, write_table
 
 
-def test_append_rows_continues_keys_and_fills_missing_columns(spark):
-    table = spark.createDataFrame([(2001, "a", 1), (2007, "b", 2)], "inv_id long, name string, n int")
+def test_new_rows_continue_keys(spark):
+    table = spark.createDataFrame([(2001, "a"), (2007, "b")], "inv_id long, name string")
     rows = spark.createDataFrame([(5, "c"), (3, "d")], "seq long, name string")
-    out = append_rows(table, rows, key="inv_id", order_by=["seq"])
-    got = sorted((r.inv_id, r.name, r.n) for r in out.collect())
-    assert got == [(2001, "a", 1), (2007, "b", 2), (2008, "d", None), (2009, "c", None)]
+    assert sorted((r.inv_id, r.name) for r in new_rows(table, rows, "inv_id", ["seq"]).collect()) == [(2008, "d"), (2009, "c")]
+    assert [r.inv_id for r in new_rows(table.limit(0), rows.limit(1), "inv_id", ["seq"]).collect()] == [1]
 
 
 def test_update_from_keeps_row_count(spark):

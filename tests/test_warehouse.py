@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from deskware import jobs
 from deskware.operators import DataQualityError, require_empty
 from deskware.plans import dimensions as dims
-from deskware.plans import quality, warehouse
+from deskware.plans import warehouse
 from deskware.sources import Feeds
+from deskware.sources.runs import MAX_FOLDERS, ConflictError
 
 
 def test_build_writes_every_table_and_reruns_cleanly(spark, small_dir, scratch_dir):
@@ -45,66 +46,93 @@ def test_nightly_run_stores_marts_and_repeats(spark, small_dir, scratch_dir):
     total = {r.table_name: r.total for r in first}
     assert total["dim_call"] == total["broker_sales_per_month"]
     assert total["monthly_gross_profits"] == jobs.total_gross_profit(spark, small_dir).first().total_profit
-    run = warehouse.current_run(spark, scratch_dir)
+    run = warehouse.Run(spark, scratch_dir)
     assert {r.table_name: r.row_count for r in first if r.layer == "mart"} == {
-        m: spark.read.parquet(f"{run}/marts/{m}").count() for m in warehouse.MARTS}
+        m: run[f"marts/{m}"].count() for m in warehouse.MARTS}
     assert spark.sql("SELECT highest_paid(1) AS b").first().b == jobs.highest_paid(spark, small_dir, 1).first().broker_id
 
 
-def test_a_bad_row_rejects_its_whole_batch(spark, small_dir, scratch_dir):
-    f = Feeds(spark, small_dir)
-    states = dims.states_table(f.past_investors)
-    approved = dims.approved_providers(f.past_investors)
-    investors = dims.dim_investor(f.past_investors, f.new_investors, states)
-    ok = sorted(r.provider for r in approved.collect())[0]
-    # Made-up submissions: batch 1 is clean, batch 2 has one row at an unlisted provider.
-    rows = spark.createDataFrame(
-        [(1, 1, "2024-01-01 10:00:00", "Ana", "Bel", f"ana@{ok}.com", "USA", "1-5551234", 1, "new"),
-         (2, 2, "2024-01-02 10:00:00", "Bo", "Cy", f"bo@{ok}.com", "USA", "1-5551235", 1, "new"),
+def _signups(spark, provider: str):
+    """Made-up submissions: batch 1 is clean, batch 2 has one row at an unlisted provider."""
+    return spark.createDataFrame(
+        [(1, 1, "2024-01-01 10:00:00", "Ana", "Bel", f"ana@{provider}.com", "USA", "1-5551234", 1, "new"),
+         (2, 2, "2024-01-02 10:00:00", "Bo", "Cy", f"bo@{provider}.com", "USA", "1-5551235", 1, "new"),
          (3, 2, "2024-01-02 10:01:00", "Di", None, "di@unlisted.com", "USA", "1-5551236", 1, "new")],
         "signup_id long, batch_id long, submitted_at string, first_name string, last_name string, email string, "
         "state string, phone string, annual_salary int, curr_status string",
     ).withColumn("submitted_at", F.to_timestamp("submitted_at"))
-    usa = rows.where(F.lit(True))
-    known = {r.state_name for r in states.collect()}
-    if "usa" not in known:
-        pytest.skip("no USA investors in the small feeds")
-    verdicts = warehouse.write_guarded_append(spark, investors, usa, approved, states, scratch_dir)
+
+
+def test_appends_and_deletes_leave_the_stored_warehouse_whole(spark, small_dir, scratch_dir):
+    warehouse.build_warehouse(spark, small_dir, scratch_dir)
+    before = warehouse.read_warehouse(spark, scratch_dir)
+    counts = {n: before[n].count() for n in warehouse.TABLE_KEYS}
+    last = before["dim_investor"].agg(F.max("inv_id")).first()[0]
+    signups = _signups(spark, before["approved_providers"].first().provider)
+    assert before["states"].where("state_name = 'usa'").count() == 1
+
+    verdicts = warehouse.write_guarded_append(spark, small_dir, signups, scratch_dir)
     assert {r.batch_id: r.accepted for r in verdicts.collect()} == {1: True, 2: False}
-    added = warehouse.published_parts(spark, scratch_dir, "dim_investor")
-    last = investors.agg(F.max("inv_id")).first()[0]
-    assert [(r.inv_id, r.first_name) for r in added.collect()] == [(last + 1, "Ana")]
-    kept = warehouse.published_parts(spark, scratch_dir, "rejected_signups").collect()
-    assert {(r.signup_id, r.reason) for r in kept} == {(2, None), (3, "email_provider")}
-    # A second append goes on from the table as the first one left it, and adds only its own rows.
-    again = usa.where("batch_id = 1").withColumn("batch_id", F.lit(3).cast("long"))
-    warehouse.write_guarded_append(spark, investors.unionByName(added), again, approved, states, scratch_dir)
-    ids = [r.inv_id for r in warehouse.published_parts(spark, scratch_dir, "dim_investor").collect()]
-    assert sorted(ids) == [last + 1, last + 2]
-
-
-def test_delete_changes_the_stored_roster(spark, small_dir, scratch_dir):
-    d = jobs.Desk(spark, small_dir)
-    brokers, facts = dims.dim_broker(d.feeds.brokers), d.sales.select("broker_id")
-    gone = d.bridge.first()
-    left = warehouse.write_broker_delete(spark, d.bridge, brokers, facts.where(F.col("broker_id") != gone.broker_id),
-                                         f"{scratch_dir}/broker", broker_id=gone.broker_id)
-    assert left.where(F.col("broker_id") == gone.broker_id).isEmpty()
-    roster = spark.read.parquet(f"{warehouse.current_run(spark, f'{scratch_dir}/broker')}/dim_broker")
-    assert roster.where(F.col("broker_id") == gone.broker_id).isEmpty() and roster.count() == brokers.count() - 1
-    left = jobs.cascade_delete_broker(spark, small_dir, team_id=gone.team_id, out_dir=f"{scratch_dir}/team")
-    assert left.count() == d.bridge.where(F.col("team_id") != gone.team_id).count()
-
-
-def test_delete_refused_while_calls_refer_to_broker(spark, small_dir):
-    d = jobs.Desk(spark, small_dir)
-    facts = d.sales.select("broker_id")
-    used = facts.where(F.col("broker_id").isNotNull()).first().broker_id
-    remaining, refused = quality.cascade_delete(d.bridge, facts, broker_id=used)
-    assert refused and remaining.count() == d.bridge.count()
-    unused = spark.createDataFrame([(1, 999999)], "team_id long, broker_id long").unionByName(d.bridge)
-    remaining, refused = quality.cascade_delete(unused, facts, broker_id=999999)
-    assert not refused and remaining.where("broker_id = 999999").count() == 0
+    more = signups.where("batch_id = 1").withColumns({"batch_id": F.lit(3).cast("long"), "first_name": F.lit("Eve")})
+    verdicts = warehouse.write_guarded_append(spark, small_dir, signups.unionByName(more), scratch_dir)
+    assert {r.batch_id: r.accepted for r in verdicts.collect()} == {1: True, 2: False, 3: True}
+    run = warehouse.Run(spark, scratch_dir)
+    assert sorted((r.inv_id, r.first_name) for r in run["dim_investor"].where(F.col("inv_id") > last).collect()) == [
+        (last + 1, "Ana"), (last + 2, "Eve")]
+    assert {(r.signup_id, r.reason) for r in run["rejected_signups"].collect()} == {(2, None), (3, "email_provider")}
+
+    used = before["fact_call"].where("broker_id IS NOT NULL").join(before["dim_broker"], "broker_id").first().broker_id
+    assert warehouse.write_broker_delete(spark, small_dir, scratch_dir, broker_id=used).count() == counts["fact_broker_team"]
+    assert warehouse.Run(spark, scratch_dir)["reports/refused_deletes"].first().broker_id == used
+    team = before["fact_broker_team"].first().team_id
+    left = warehouse.write_broker_delete(spark, small_dir, scratch_dir, team_id=team)
+    assert left.count() == before["fact_broker_team"].where(F.col("team_id") != team).count()
+    idle = before["fact_broker_team"].limit(1).select(F.lit(team + 1).cast("long").alias("team_id"), F.lit(999999).cast("long").alias("broker_id"))
+    change = warehouse.Run(spark, scratch_dir)
+    change.append("fact_broker_team", idle)
+    change.append("dim_broker", before["dim_broker"].limit(1).withColumn("broker_id", F.lit(999999).cast("long")))
+    change.publish()
+    left = warehouse.write_broker_delete(spark, small_dir, scratch_dir, broker_id=999999)
+    assert left.where("broker_id = 999999").isEmpty() and left.where(F.col("team_id") == team).isEmpty()
+
+    now = warehouse.read_warehouse(spark, scratch_dir)
+    counts |= {"dim_investor": counts["dim_investor"] + 2, "dim_sales_team": counts["dim_sales_team"] - 1, "fact_broker_team": left.count()}
+    assert {n: now[n].count() for n in warehouse.TABLE_KEYS} == counts
+    for name in warehouse.register_marts(spark, scratch_dir, prefix="c_"):
+        assert spark.table(name).count() > 0, name
+
+
+def test_a_change_started_before_another_is_refused(spark, scratch_dir):
+    rows = spark.range(3)
+    first, second = warehouse.Run(spark, scratch_dir), warehouse.Run(spark, scratch_dir)
+    first.replace("t", rows)
+    first.publish()
+    second.replace("t", rows)
+    with pytest.raises(ConflictError):
+        second.publish()
+    for _ in range(MAX_FOLDERS + 1):
+        first.append("t", rows)
+    assert len(first.folders["t"]) < MAX_FOLDERS and first["t"].count() == 3 * (MAX_FOLDERS + 2)
+
+
+def test_pending_changes_are_applied_once(spark, small_dir, scratch_dir):
+    first = {(r.layer, r.table_name): r for r in jobs.apply_warehouse_changes(spark, small_dir, scratch_dir).collect()}
+    tables = warehouse.read_warehouse(spark, scratch_dir)
+    teams = {r.team_id for r in tables["dim_sales_team"].collect()}
+    gone = dims.dim_sales_team(Feeds(spark, small_dir).brokers).agg(F.min("team_id")).first()[0]
+    roster = dims.dim_broker(Feeds(spark, small_dir).brokers).agg(F.max("broker_id")).first()[0]
+    assert gone not in teams
+    added = first["warehouse", "dim_investor"]
+    accepted = warehouse.Run(spark, scratch_dir)["signup_verdicts"].where("accepted").agg(F.sum("rows")).first()[0]
+    assert added.rows_after - added.rows_before == accepted > 0
+    assert first["mart", "broker_sales_per_month"].rows_after == first["mart", "broker_sales_per_month"].rows_before
+    # A call of a broker left without a team counts under no team.
+    by_team = jobs.marts.team_ranking(tables["call_trades"], tables["fact_broker_team"])
+    assert first["mart", "team_ranking"].total_after == by_team.agg(F.sum("revenue")).first()[0]
+    again = jobs.apply_warehouse_changes(spark, small_dir, scratch_dir, team_id=gone, broker_id=roster).collect()
+    assert {(r.layer, r.table_name): (r.rows_after, r.total_after) for r in again} == {
+        k: (r.rows_after, r.total_after) for k, r in first.items()}
+    assert all(r.rows_before == r.rows_after for r in again)
 
 
 def test_require_empty_raises(spark):
