@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,8 +33,8 @@ from deskware.llm.tables import prepare_workers
 SPACE = "▁"
 # A stretch of text no piece reaches across: spaces, then everything up to the next space.
 STRETCH = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-# Encoded stretches and checked pairs remembered by each worker.
-REMEMBERED = 1 << 18
+# Encoded stretches and checked pairs remembered by each worker, and the longest stretch worth it.
+REMEMBERED, SHORT = 1 << 18, 24
 # Rows encoded before they are passed on, which bounds what a task holds.
 SLICE_ROWS = 500
 
@@ -54,6 +55,8 @@ class PieceEncoder:
             raise ValueError("the model has no byte pieces, which this encoder needs for unknown characters")
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError("the model has pieces that reach across a space")
+        if max(map(len, self.ids), default=0) > 63:
+            raise ValueError("the model has pieces of more than 63 characters")
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
             # Pieces that merging never produces can't be part of an encoding.
@@ -80,24 +83,26 @@ class PieceEncoder:
     def split(self, text: str) -> list[str]:
         """Pieces of a text of any length."""
         size = len(text)
-        # Matches come in order of their ends, so the lengths at a place are in rising order.
-        lengths: list[list[int]] = [[1] for _ in text]
+        # For each place the lengths of the pieces that start there, as bits; a single character always fits.
+        lengths = array("Q", [2]) * size
         for end, length in self.automaton.iter(text):
-            lengths[end - length + 1].append(length)
+            lengths[end - length + 1] |= 1 << length
         dead = bytearray(size // 8 + 1)
         pieces: list[str] = []
-        untried = [lengths[0][:]] if size else []
+        untried = array("Q", lengths[:1])
         at = 0
         while at < size:
             choices = untried[-1]
             while choices:
-                piece = text[at:at + choices.pop()]
-                end = at + len(piece)
-                if not dead[end >> 3] >> (end & 7) & 1 and (not pieces or self.fits(pieces[-1], piece)):
-                    pieces.append(piece)
+                length = choices.bit_length() - 1
+                choices ^= 1 << length
+                end = at + length
+                if not dead[end >> 3] >> (end & 7) & 1 and (not pieces or self.fits(pieces[-1], text[at:end])):
+                    untried[-1] = choices
+                    pieces.append(text[at:end])
                     at = end
                     if at < size:
-                        untried.append(lengths[at][:])
+                        untried.append(lengths[at])
                     break
             else:
                 dead[at >> 3] |= 1 << (at & 7)
@@ -118,7 +123,8 @@ class PieceEncoder:
         """Ids of the whole text between the begin and end ids, as little-endian unsigned 32-bit integers."""
         prepared = self.library.normalize(text)
         first, last = (struct.pack("<I", i) for i in (self.library.bos_id(), self.library.eos_id()))
-        return b"".join([first, *map(self.stretch, STRETCH.findall(prepared)), last])
+        parts = (self.stretch(s) if len(s) <= SHORT else self._stretch(s) for s in STRETCH.findall(prepared))
+        return b"".join([first, *parts, last])
 
     def decode(self, ids: bytes) -> str:
         return self.library.decode(np.frombuffer(ids, dtype="<u4").tolist())

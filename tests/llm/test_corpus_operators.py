@@ -209,4 +209,29 @@ def test_stages_return_document_columns(spark, small_dir):
         docs = corpus_pipeline.stored(stage(spark, docs, small_dir), "test")
         assert docs.columns == columns, name
         assert docs.count() > 0, name
-    assert corpus_pipeline.STAGES[-1][1](spark, docs, small_dir).where("n_tokens <= 2").count() == 0
+    encoded = corpus_pipeline.STAGES[-1][1](spark, docs, small_dir)
+    assert encoded.where("n_tokens <= 2").count() == 0
+    texts = docs.select("doc_id", F.sha2("text", 256).alias("digest")).distinct()
+    assert encoded.join(texts, "doc_id").where("decoded_sha256 = digest").count() == encoded.count()
+
+
+def test_pipeline_stages_keep_one_row_of_repeated_rows_and_other_columns(spark, small_dir):
+    import corpus_pipeline
+
+    once = spark.read.parquet(f"{small_dir}/documents.parquet").withColumns(
+        {c: F.concat(F.lit(c), "doc_id") for c in ("key", "score", "kept", "measures", "row", "component_id")})
+    # Documents loaded twice, and one text whose rows have no id.
+    nameless = once.orderBy(F.length("text").desc()).limit(1).withColumn("doc_id", F.lit(None).cast("long"))
+    stages = dict(corpus_pipeline.STAGES)
+
+    def kept(docs, name):
+        return stages[name](spark, docs, small_dir)
+
+    single = kept(once, "drop near duplicates")
+    twice = kept(once.unionByName(once).unionByName(nameless), "drop near duplicates")
+    assert twice.count() == single.count() and twice.columns == once.columns
+    assert kept(nameless.unionByName(nameless), "drop near duplicates").count() == 1
+    for name in ("identify language", "apply quality rules", "mix sources"):
+        rows = kept(once, name)
+        assert rows.columns == once.columns and rows.count() > 0
+        assert rows.where("key != concat('key', doc_id) OR score != concat('score', doc_id) OR kept != concat('kept', doc_id)").count() == 0
