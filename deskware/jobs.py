@@ -342,9 +342,10 @@ def check_foreign_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
     found = quality.check_foreign_keys(
         facts, d.investors, dims.dim_broker(f.brokers), dims.dim_stock(f.stocks), d.bridge, fact_row_id="src_seq"
     )
-    calls = found.where(F.col("fk").startswith("call_")).withColumnRenamed("row_id", "src_seq")
-    calls = trades.with_call_ids(calls, f.call_log).select("fk", F.col("call_id").alias("row_id"), "value")
-    return calls.unionByName(found.where(~F.col("fk").startswith("call_")))
+    # Calls are found by their place in the feed, which only those in the result then exchange for an id.
+    ids = trades.key_calls(f.call_log.select("src_seq"))
+    of_call = F.col("fk").startswith("call_") & (F.col("row_id") == F.col("src_seq"))
+    return found.join(ids, of_call, "left").select("fk", F.coalesce("call_id", "row_id").alias("row_id"), "value")
 
 
 def ambiguous_broker_names(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -465,6 +466,13 @@ def apply_warehouse_changes(spark: SparkSession, feeds_dir: str, out_dir: str |
     return warehouse.apply_changes(spark, feeds_dir, out_dir or scratch_path(spark, "nightly"), team_id, broker_id)
 
 
+def refresh_marts_by_delivery(spark: SparkSession, feeds_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the marts stored under ``out_dir`` up to date after each year's calls, reading only the new ones."""
+    from deskware.plans import refresh
+
+    return refresh.refresh_by_delivery(spark, feeds_dir, out_dir or scratch_path(spark, "marts"))
+
+
 # ---------------------------------------------------------------- streaming
 
 def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:

@@ -1,6 +1,6 @@
 """Table-level operators shared by the warehouse jobs."""
 
-from deskware.operators.checks import DataQualityError, duplicate_keys, orphans, require_empty
+from deskware.operators.checks import DataQualityError, duplicate_keys, require_empty
 from deskware.operators.components import connected_components
 from deskware.operators.joins import unique_lookup
 from deskware.operators.keys import assign_keys, dense_rank
@@ -13,7 +13,6 @@ __all__ = [
     "dense_rank",
     "duplicate_keys",
     "new_rows",
-    "orphans",
     "require_empty",
     "reshape_columns",
     "unique_lookup",

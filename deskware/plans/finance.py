@@ -45,9 +45,19 @@ def broker_salaries(trades: DataFrame, base_per: str = "group") -> DataFrame:
     """
     if base_per == "day":
         return _salaries_daily_base(trades)
+    return group_salaries(call_groups(trades))
+
+
+def call_groups(trades: DataFrame) -> DataFrame:
+    """Groups of calls that earn the base once, with their summed cost."""
+    return trades.groupBy(*SALARY_GROUP).agg(F.sum("cost").alias("total"))
+
+
+def group_salaries(groups: DataFrame) -> DataFrame:
+    """Monthly pay per broker for groups of calls; those with a false column ``first`` earn no base."""
     traded = F.col("stock_id").isNotNull() & F.col("call_status").isNotNull() & F.col("cost").isNotNull()
-    groups = trades.groupBy(*SALARY_GROUP).agg(F.sum("cost").alias("total"))
-    pay = F.when(F.col("date").isNull(), _dec("0")).otherwise(_dec(config.BASE_PAY)) + F.when(
+    earns_base = F.col("date").isNotNull() & (F.col("first") if "first" in groups.columns else F.lit(True))
+    pay = F.when(earns_base, _dec(config.BASE_PAY)).otherwise(_dec("0")) + F.when(
         traded, commission(F.col("total"), F.col("stock_type"))
     ).otherwise(_dec("0"))
     monthly = groups.groupBy("broker_id", F.month("date").alias("month")).agg(F.sum(pay).alias("salary"))

@@ -43,6 +43,17 @@ def cores(spark: SparkSession) -> int:
         return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def require_shared(master: str, folder: str) -> None:
+    """Stop when several machines would each write to a disk of their own.
+
+    Spark's default warehouse folder is a ``file:`` path, which only one
+    machine sees.  A path without a scheme is taken for one too.
+    """
+    one_machine = master.startswith("local") and not master.startswith("local-cluster")
+    if not one_machine and folder.partition(":")[0] in ("file", folder):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all machines of the cluster share; {folder} is on one machine")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -53,9 +64,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.conf.get(CHOSEN_ROOT_CONF, None)
     if not root:
-        if not spark.sparkContext.master.startswith("local") and ":" not in spark.conf.get("spark.sql.warehouse.dir"):
-            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all machines of the cluster share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        require_shared(spark.sparkContext.master, warehouse)
         root = f"{warehouse}/_deskware_checkpoints"
         spark.conf.set(CHOSEN_ROOT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -12,6 +12,7 @@ from deskware.functions.money import dollar_amount, share_count
 from deskware.operators.components import connected_components
 from deskware.plans import marts, trades
 from deskware.plans.identity import identity_clusters
+from deskware.session import require_shared
 from deskware.sources.feeds import read_csv_feed
 
 TRADES = "broker_id long, stock_id long, date date, cost decimal(18,4), price decimal(18,4)"
@@ -79,3 +80,20 @@ def test_shared_contacts_chain_records(spark):
 @pytest.mark.parametrize("edges", [[(1, 1)], [(2, None)]])
 def test_components_ignore_edges_to_nowhere(spark, edges):
     assert connected_components(spark.createDataFrame(edges, "a long, b long")).count() == 0
+
+
+def test_cheap_stocks_with_many_price_days_are_ranked(spark):
+    rows = spark.createDataFrame([(1, 7, _day(0), Decimal(100), Decimal("0.01"))], TRADES)
+    spots = spark.createDataFrame([(7, str(i), Decimal("0.01")) for i in range(1200)], "num long, time string, value decimal(18,4)")
+    assert marts.broker_ranking(rows, spots).first()["num_of_shares"] == 12_000_000
+
+
+@pytest.mark.parametrize("master, folder, shared", [
+    ("local[4]", "file:/tmp/warehouse", True), ("spark://host:7077", "file:/home/me/spark-warehouse", False),
+    ("yarn", "/home/me/warehouse", False), ("local-cluster[2,1,1024]", "file:/tmp/warehouse", False), ("yarn", "hdfs://name/warehouse", True)])
+def test_clusters_need_a_shared_folder(master, folder, shared):
+    if shared:
+        require_shared(master, folder)
+    else:
+        with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+            require_shared(master, folder)
