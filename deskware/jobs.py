@@ -7,6 +7,7 @@ whether to show, write or collect the result.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from deskware.sources import Feeds
 from deskware.sources.feeds import load_raw_feeds as _load_raw_feeds
 from deskware.sources.tables import stored, write_table
 
+log = logging.getLogger(__name__)
+
 
 class Desk:
     """The frames most jobs share, derived lazily from one feeds folder."""
@@ -544,7 +547,8 @@ def trade_likelihood_model(spark: SparkSession, feeds_dir: str) -> DataFrame:
     from deskware.plans import models
 
     d = Desk(spark, feeds_dir)
-    scored, _ = models.trade_likelihood(d.trades, d.investors, d.states)
+    scored, quality_found = models.trade_likelihood(d.trades, d.feeds.call_plan, d.investors, d.states)
+    log.info("trade model on held-out calls: %s", quality_found)
     return scored
 
 

@@ -30,12 +30,14 @@ FEED_SCHEMAS: dict[str, str] = {
     "income int, phone string",
     "investor_signups": "signup_id long, batch_id long, submitted_at timestamp, first_name string, "
     "last_name string, email string, state string, phone string, annual_salary int, curr_status string",
+    "call_plan": "src_seq long, reason string, interest int, days_since_contact int",
 }
-FEED_NAMES = tuple(FEED_SCHEMAS)
+# What a delivery consists of; the call plan is kept by the desk itself.
+FEED_NAMES = tuple(name for name in FEED_SCHEMAS if name != "call_plan")
 
 # The unique column of each feed that has one.
 FEED_KEYS = {"call_log": "src_seq", "stocks": "num", "past_investors": "num", "new_investors": "src_seq",
-             "investor_signups": "signup_id"}
+             "investor_signups": "signup_id", "call_plan": "src_seq"}
 
 # The day-text column of each feed that has one.
 DAY_COLUMNS = {"call_log": "date", "brokers": "bdate", "stock_spots": "time", "exchange_rates": "date"}

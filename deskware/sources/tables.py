@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 from deskware.session import scratch_path
 
 
-def write_table(df: DataFrame, path: str, schema: StructType | str | None = None, mode: str = "errorifexists") -> str:
+def write_table(df: DataFrame, path: str, schema: StructType | str | None = None, mode: str = "errorifexists",
+                partition_by: str | None = None) -> str:
     """Write ``df`` as a Parquet table at ``path``, conformed to ``schema`` when given.
 
     By default the path must be new, so nothing already there is replaced;
@@ -17,7 +18,7 @@ def write_table(df: DataFrame, path: str, schema: StructType | str | None = None
     if schema is not None:
         target = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         df = df.to(target)
-    df.write.mode(mode).parquet(path)
+    df.write.mode(mode).parquet(path, partitionBy=partition_by)
     return path
 
 
