@@ -47,6 +47,22 @@ def _visited(part: Column) -> Column:
         escaped(F.coalesce(part["text"], F.lit(""))))
 
 
+def _merged(parts: Column) -> Column:
+    """Neighbouring text parts as one, since together they may spell a control string that neither holds."""
+    def is_text(part: Column) -> Column:
+        return ~F.coalesce(part["type"], F.lit("text")).isin(*UNIT_TOKENS)
+
+    def added(so_far: Column, part: Column) -> Column:
+        last = F.try_element_at(so_far, F.lit(-1))
+        joint = last.withField("text", F.concat(F.coalesce(last["text"], F.lit("")), F.coalesce(part["text"], F.lit(""))))
+        joins = (F.size(so_far) > 0) & is_text(last) & is_text(part)
+        return F.when(joins, F.concat(F.slice(so_far, F.lit(1), F.greatest(F.size(so_far) - 1, F.lit(0))), F.array(joint))).otherwise(
+            F.concat(so_far, F.array(part)))
+
+    # Most turns are one text, which needs no merging.
+    return F.when(F.size(parts) < 2, parts).otherwise(F.aggregate(parts, F.array().cast(PART_TYPE), added))
+
+
 def _tokens(part: Column) -> Column:
     per_unit = F.element_at(F.create_map(*(F.lit(x) for item in UNIT_TOKENS.items() for x in item)), part["type"])
     return (per_unit * F.greatest(F.coalesce(part["units"], F.lit(1)), F.lit(1))).cast("long")
@@ -63,7 +79,7 @@ def formatted(turns: DataFrame) -> DataFrame:
     """
     role = F.coalesce("role", F.lit(""))
     parts = F.coalesce("parts", F.array().cast(PART_TYPE))
-    body = F.array_join(F.transform(parts, _visited), "")
+    body = F.array_join(F.transform(_merged(parts), _visited), "")
     attached = F.transform(F.filter(parts, lambda p: F.coalesce(p["type"], F.lit("text")).isin(*UNIT_TOKENS)),
                            lambda p: F.struct(p["type"].alias("type"), p["ref"].alias("ref"),
                                               _tokens(p).alias("tokens")))

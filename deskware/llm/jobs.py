@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskware.llm import alignment, bytepairs, language, manifest, mixing, neighbours, pieces, quality, sharding, similarity, warc
+from deskware.llm import alignment, bytepairs, catalogue, language, manifest, mixing, neighbours, pieces, quality, sharding, similarity, warc
 from deskware.llm.tables import corpus_table, stored
 
 
@@ -104,3 +104,8 @@ def document_alignments(spark: SparkSession, folder: str, tokenizers: str | None
     digest = F.when(F.col("groups") == "", F.lit("")).otherwise(F.sha2("groups", 256))
     return alignment.scored(rows.withColumn("groups_sha256", digest).drop("groups")).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def file_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The license of every source file: its own, or that of the nearest license file above it."""
+    return catalogue.scanned(corpus_table(spark, folder, "files"), corpus_table(spark, folder, "license_texts"))

@@ -150,3 +150,12 @@ def test_attachments_become_placeholders(spark):
     assert row.formatted == "[INST]user[/INST]See <|image|> and <|audio|></s>[INST]user[/INST]</s>"
     assert [(a.type, a.ref, a.tokens) for a in row.attachments] == [("image", "cat.png", 768), ("audio", "purr.wav", 25)]
     assert row.attachment_tokens == 793
+
+
+def test_control_strings_across_parts_are_escaped(spark):
+    # Made-up parts that spell the end mark and a placeholder only when they stand together.
+    parts = [("text", "a <", None, None), (None, "/s", None, None), ("text", "> b <|im", None, None), ("text", "age|>", None, None),
+             ("image", None, "cat.png", 1), ("text", "<", None, None), ("text", None, None, None), ("text", "/s>", None, None)]
+    df = spark.createDataFrame([(1, 0, "assistant", parts)], f"conv_id long, turn long, role string, parts {chat.PART_TYPE}")
+    row = chat.read_back(chat.formatted(df)).first()
+    assert len(row.turns) == 1 and row.loss_text == "a </s> b <|image|><|image|></s>" and len(row.attachments) == 1
