@@ -4,9 +4,11 @@ Two documents link when the Jaccard similarity of their sets of five-word
 shingles reaches a threshold.  The join runs in these steps:
 
 1. Every text becomes a set of hashed shingles; equal sets count once.
+   Shingles that very many sets hold are counted on the way.
 2. Shingles are dealt over tasks by hash, where those found in a single set
-   drop out.  A set whose shared shingles can't reach the threshold has no
-   partner and drops out too.
+   drop out.  The very common ones are known to be shared, so each of their
+   occurrences goes its own way and none of them fills a task.  A set whose
+   shared shingles can't reach the threshold has no partner and drops out too.
 3. Similar sets, those with the same smallest shared shingle, form groups of
    bounded size.  The token-group matrix lists which groups hold a shingle;
    only the rarest shingles of a set need to be looked up, since linked sets
@@ -26,6 +28,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +40,12 @@ WORDS = 5
 PART_TOKENS = 2_000_000
 PACKED_TOKENS = 1_000_000
 GROUP_SETS = 256
+# A shingle is common when this many sets hold it, and at least one in so many of all shingles: the
+# second bound keeps the list of common ones, which every task gets, below that many entries.
+COMMON_SETS = 10_000
+COMMON_LIST = 1_000_000
+# Sets of one pack that must hold a shingle for it to be counted.
+COUNTED_SETS = 4
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -89,10 +98,26 @@ def _set_id(tokens: np.ndarray) -> int:
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The set of each text, and rows of token and holders for tokens that several sets of a pack hold."""
+    pack: dict[int, np.ndarray] = {}
     for batch in batches:
         found = [shingles(t) for t in batch["text"]]
+        ids = [_set_id(s) if len(s) else None for s in found]
         yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in found],
-                            "set_id": pd.array([_set_id(s) if len(s) else None for s in found], dtype="Int64")})
+                            "set_id": pd.array(ids, dtype="Int64"), "token": None, "holders": None})
+        pack.update((i, s) for i, s in zip(ids, found) if i is not None)
+        if sum(map(len, pack.values())) >= PACKED_TOKENS:
+            yield _counted(pack)
+            pack = {}
+    if pack:
+        yield _counted(pack)
+
+
+def _counted(pack: dict[int, np.ndarray]) -> pd.DataFrame:
+    tokens, holders = np.unique(np.concatenate(list(pack.values())), return_counts=True)
+    often = holders >= COUNTED_SETS
+    return pd.DataFrame({"doc_id": None, "n_shingles": None, "set_id": None,
+                         "token": tokens[often].view(np.int64), "holders": holders[often]})
 
 
 def _sliced(tokens: np.ndarray, owner: np.ndarray, sets: np.ndarray, sizes: np.ndarray, place: np.ndarray,
@@ -126,8 +151,8 @@ def _joined(column: pd.Series, dtype: str) -> np.ndarray:
     return np.frombuffer(b"".join(column), dtype=dtype)
 
 
-def _by_token(parts: int):
-    """Deal the distinct sets of a task's texts out by token."""
+def _by_token(parts: int, common: Broadcast):
+    """Deal the distinct sets of a task's texts out by token, common tokens by token and set."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
@@ -144,43 +169,68 @@ def _by_token(parts: int):
                 ids.append(own)
                 waiting += len(tokens)
                 if waiting >= PACKED_TOKENS:
-                    yield packed(held, ids)
+                    yield from packed(held, ids)
                     held, ids, waiting = [], [], 0
         if held:
-            yield packed(held, ids)
+            yield from packed(held, ids)
 
-    def packed(held: list[np.ndarray], ids: list[int]) -> pd.DataFrame:
+    def packed(held: list[np.ndarray], ids: list[int]) -> Iterator[pd.DataFrame]:
         sizes = np.array([len(t) for t in held])
+        sets = np.array(ids, dtype="<i8")
         tokens = np.concatenate(held)
-        place = ((tokens >> np.uint64(48)) % np.uint64(parts)).astype(np.int64)
-        return _sliced(tokens, np.repeat(np.arange(len(held)), sizes), np.array(ids, dtype="<i8"), sizes, place, parts)
+        owner = np.repeat(np.arange(len(held)), sizes)
+        place = (tokens >> np.uint64(48)) % np.uint64(parts)
+        known, holders = common.value
+        if len(known):
+            at = np.searchsorted(known, tokens)
+            at[at == len(known)] = 0
+            often = known[at] == tokens
+            own, top = owner[often], place[often]
+            spread = _mixed(tokens[often] ^ sets.view("<u8")[own]) % np.uint64(parts)
+            yield _sliced(_renamed(tokens[often], top), own, sets, sizes, spread.astype(np.int64), parts,
+                          holders[at[often]])
+            tokens, owner, place = tokens[~often], owner[~often], place[~often]
+        yield _sliced(tokens, owner, sets, sizes, place.astype(np.int64), parts)
 
     return run
 
 
+def _renamed(tokens: np.ndarray, place: np.ndarray | np.uint64) -> np.ndarray:
+    """Tokens under the name that they have after their part: six of their bytes and the part."""
+    return (tokens & np.uint64((1 << 48) - 1)) | (place << np.uint64(48))
+
+
 def _shared(parts: int):
     """Of one part, keep the tokens found in several sets and send them back to their sets."""
 
     def run(slices: pd.DataFrame) -> pd.DataFrame:
-        low = np.zeros((sum(map(len, slices["tokens"])) // 6, 8), dtype=np.uint8)
-        low[:, :6] = _joined(slices["tokens"], "u1").reshape(-1, 6)
-        tokens = low.view("<u8").ravel()
         sets, first = np.unique(_joined(slices["sets"], "<i8"), return_index=True)
         sizes = _joined(slices["sizes"], "<u4")[first]
-        owner = np.repeat(np.searchsorted(sets, _joined(slices["sets"], "<i8")), _joined(slices["counts"], "<u4"))
-        order = np.lexsort((owner, tokens))
-        tokens, owner = tokens[order], owner[order]
-        # The same set may come from several tasks.
-        once = np.ones(len(tokens), dtype=bool)
-        once[1:] = (tokens[1:] != tokens[:-1]) | (owner[1:] != owner[:-1])
-        tokens, owner = tokens[once], owner[once]
+
+        def once(part: pd.DataFrame, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """Tokens in order with their owners, and where they stood; a set may come from several tasks."""
+            owner = np.repeat(np.searchsorted(sets, _joined(part["sets"], "<i8")), _joined(part["counts"], "<u4"))
+            order = np.lexsort((owner, tokens))
+            tokens, owner = tokens[order], owner[order]
+            new = np.ones(len(tokens), dtype=bool)
+            new[1:] = (tokens[1:] != tokens[:-1]) | (owner[1:] != owner[:-1])
+            return tokens[new], owner[new], order[new]
+
+        known = slices["extra"].map(len) > 0
+        often, often_owner, at = once(slices[known], _joined(slices["tokens"][known], "<u8"))
+        often_holders = _joined(slices["extra"][known], "<u4")[at]
+
+        rest = slices[~known]
+        low = np.zeros((sum(map(len, rest["tokens"])) // 6, 8), dtype=np.uint8)
+        low[:, :6] = _joined(rest["tokens"], "u1").reshape(-1, 6)
+        tokens, owner, _ = once(rest, low.view("<u8").ravel())
         start = np.flatnonzero(np.diff(tokens, prepend=tokens[:1] + np.uint64(1)))
         holders = np.diff(start, append=len(tokens))
         holders = np.repeat(holders, holders)
         keep = holders > 1
-        tokens = tokens[keep] | np.uint64(int(slices["place"].iloc[0]) << 48)
-        owner = owner[keep]
-        return _sliced(tokens, owner, sets, sizes, (sets % parts)[owner], parts, holders[keep])
+        tokens = np.append(_renamed(tokens[keep], np.uint64(slices["place"].iloc[0])), often)
+        owner = np.append(owner[keep], often_owner)
+        return _sliced(tokens, owner, sets, sizes, (sets % parts)[owner], parts, np.append(holders[keep], often_holders))
 
     return run
 
@@ -294,14 +344,30 @@ def _compared(percent: int):
     return run
 
 
-def linked_sets(texts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def common_tokens(counts: DataFrame, total: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most common tokens in order, with about how many sets hold each.
+
+    ``counts`` (token, holders) comes from packs of ``total`` tokens in all,
+    so that at most ``COMMON_LIST`` tokens can pass.
+    """
+    least = max(COMMON_SETS, -(-total // COMMON_LIST))
+    found = (counts.groupBy("token").agg(F.sum("holders").alias("holders")).where(F.col("holders") >= least)
+             .toPandas().astype("int64"))
+    tokens = found["token"].to_numpy().view(np.uint64)
+    order = np.argsort(tokens)
+    return tokens[order], np.minimum(found["holders"].to_numpy()[order], (1 << 32) - 1).astype("<u4")
+
+
+def linked_sets(texts: DataFrame, sets: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
     """``set_id``, ``mate`` and ``links``: enough links to connect all linked sets, and counts adding up to all.
 
-    ``texts`` has the column text, ``sets`` one row per distinct set: set_id, n_shingles, copies.
+    ``texts`` has the column text, ``sets`` one row per distinct set (set_id,
+    n_shingles, copies), ``counts`` what is known of common tokens (token, holders).
     """
-    total = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    parts = int(min(1 << 15, max(1, -(-total // PART_TOKENS))))
-    shared = (texts.select("text").mapInPandas(_by_token(parts), SLICE_SCHEMA)
+    distinct, total = (n or 0 for n in sets.agg(F.sum("n_shingles"), F.sum(F.col("n_shingles") * F.col("copies"))).first())
+    parts = int(min(1 << 15, max(1, -(-distinct // PART_TOKENS))))
+    common = texts.sparkSession.sparkContext.broadcast(common_tokens(counts, total))
+    shared = (texts.select("text").mapInPandas(_by_token(parts, common), SLICE_SCHEMA)
               .groupBy("place").applyInPandas(_shared(parts), SLICE_SCHEMA))
     found = stored(shared.groupBy("place").applyInPandas(
         _candidates(percent), "set_id long, size int, anchor long, probes int, tokens binary"), "join-candidates")
@@ -336,10 +402,13 @@ def joined(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     prepare_workers(docs.sparkSession)
     texts = docs.select("doc_id", "text")
-    of_docs = stored(texts.mapInPandas(_sets, "doc_id long, n_shingles long, set_id long"), "join-sets")
+    found = stored(texts.mapInPandas(
+        _sets, "doc_id long, n_shingles long, set_id long, token long, holders long"), "join-sets")
+    counts = found.where("token is not null").select("token", "holders")
+    of_docs = found.where("token is null").select("doc_id", "n_shingles", "set_id")
     sets = (of_docs.where("set_id is not null").groupBy("set_id")
             .agg(F.first("n_shingles").alias("n_shingles"), F.count("*").alias("copies"), F.min("doc_id").alias("low")))
-    links = stored(linked_sets(texts, sets, percent), "join-links")
+    links = stored(linked_sets(texts, sets, counts, percent), "join-links")
     components = connected_components(links.select("set_id", "mate"))
     named = (sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
              .join(links.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")

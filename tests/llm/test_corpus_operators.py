@@ -174,8 +174,7 @@ def test_archive_round_trip(spark):
     assert records == len(pages) and frames >= len(contents)
 
 
-def test_similarity_join_matches_brute_force(spark):
-    rows, docs = _documents(spark)
+def _check_similarity(rows, docs):
     sets = {}
     for i, text, _ in rows:
         words = WORD.findall((text or "").translate({c: c + 32 for c in range(65, 91)}))
@@ -197,9 +196,28 @@ def test_similarity_join_matches_brute_force(spark):
                 low[b] = a
     got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in similarity.joined(docs).collect()}
     assert got == {i: (len(s), find(i), links[i]) for i, s in sets.items()}
+
+
+def test_similarity_join_matches_brute_force(spark):
+    rows, docs = _documents(spark)
+    _check_similarity(rows, docs)
     assert similarity.joined(docs.limit(0)).count() == 0
 
 
+def test_similarity_join_with_common_passages_in_many_parts_and_groups(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "PART_TOKENS", 500)
+    monkeypatch.setattr(similarity, "GROUP_SETS", 3)
+    monkeypatch.setattr(similarity, "COMMON_SETS", 8)
+    rows, docs = _documents(spark)
+    passage = " ".join(f"common{k}" for k in range(25))
+    rows = [(i, f"{text} {passage}" if text and i % 3 else text, source) for i, text, source in rows]
+    known = []
+    listed = similarity.common_tokens
+    monkeypatch.setattr(similarity, "common_tokens", lambda *a: known.append(listed(*a)) or known[-1])
+    _check_similarity(rows, spark.createDataFrame(rows, docs.schema).repartition(3))
+    assert len(known[0][0]) >= 21
+
+
 def test_stages_return_document_columns(spark, small_dir):
     import corpus_pipeline
 
