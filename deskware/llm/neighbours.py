@@ -3,8 +3,10 @@
 A vector is rotated at random and only the sign of each coordinate is kept.
 With two numbers per vector the signs give an unbiased estimate of its inner
 product with any query, and a bound on the estimate's error.  A search
-estimates all vectors and computes true inner products only for those whose
-upper bound reaches the best found so far.
+rounds each rotated query to a few bits per coordinate, so that estimates come
+from counting the bits that packed words have in common, and computes true
+inner products only for vectors whose upper bound reaches the best found so
+far.
 """
 
 from __future__ import annotations
@@ -18,8 +20,14 @@ from pyspark.sql import functions as F
 
 from deskware.llm.tables import stored
 
-QUERY_BLOCK = 1024
-VECTOR_BLOCK = 16384
+# Queries and vectors that meet in one cell.  Each vector travels once per block of queries and
+# each query once per block of vectors, so larger blocks move less data.
+QUERY_BLOCK = 8192
+VECTOR_BLOCK = 8192
+# More cells than this share tasks.
+MAX_TASKS = 20_000
+# Bits kept of each coordinate of a rotated query.
+QUERY_BITS = 4
 # Width of the error bound in standard deviations.
 CONFIDENCE = 3.0
 
@@ -53,32 +61,49 @@ def coded(vectors: DataFrame, size: int, seed: int = 7) -> DataFrame:
             spread = np.sqrt(np.maximum(0, 1 - fit ** 2)) / fit / np.sqrt(max(1, size - 1))
             yield pd.DataFrame({
                 "vec_id": batch["vec_id"], "vector": batch["vector"],
-                "code": [c.tobytes() for c in np.packbits(turned > 0, axis=1)],
+                "code": [c.tobytes() for c in _packed(turned > 0)],
                 "scale": length / fit / np.sqrt(size), "error": length * (CONFIDENCE * spread + 1e-5)})
 
     return vectors.select("vec_id", "vector").mapInPandas(
         run, "vec_id long, vector array<float>, code binary, scale double, error double")
 
 
+def _packed(bits: np.ndarray) -> np.ndarray:
+    """Rows of bits as packed bytes, filled up to whole 64-bit words."""
+    return np.packbits(np.pad(bits, ((0, 0), (0, -bits.shape[1] % 64))), axis=1)
+
+
 class _Search:
     """The best candidates so far of one block of queries."""
 
     def __init__(self, queries: pd.DataFrame, size: int, seed: int, count: int):
         self.ids = queries["vec_id"].to_numpy(np.int64)
         self.vectors = np.stack(queries["vector"].to_numpy()).astype(np.float64)
-        self.turned = (self.vectors @ rotation(size, seed)).astype(np.float32)
         self.lengths = np.linalg.norm(self.vectors, axis=1)
-        self.size, self.count = size, count
+        turned = self.vectors @ rotation(size, seed)
+        self.low = turned.min(axis=1)
+        self.step = np.maximum(np.ptp(turned, axis=1), np.finfo(float).tiny) / (2 ** QUERY_BITS - 1)
+        levels = np.rint((turned - self.low[:, None]) / self.step[:, None]).astype(np.uint8)
+        rounded = self.low[:, None] + self.step[:, None] * levels
+        self.total = rounded.sum(axis=1)
+        self.rounding = CONFIDENCE * np.linalg.norm(turned - rounded, axis=1)
+        # Per query one packed row for each bit of its levels: words x bits x 1.
+        self.planes = np.stack([_packed(levels >> k & 1).view("<u8") for k in range(QUERY_BITS)], axis=2)[..., None]
+        self.count = count
         self.found = [(np.empty(0), np.empty(0, dtype=np.int64)) for _ in self.ids]
 
     def add(self, batch: pd.DataFrame) -> None:
         ids = batch["vec_id"].to_numpy(np.int64)
         rows = np.stack(batch["vector"].to_numpy()).astype(np.float64)
-        codes = np.frombuffer(b"".join(batch["code"]), dtype=np.uint8).reshape(len(ids), -1)
-        signs = np.unpackbits(codes, axis=1, count=self.size).astype(np.float32) * 2 - 1
+        codes = np.frombuffer(b"".join(batch["code"]), dtype="<u8").reshape(len(ids), 1, -1).T.copy()
+        ones = np.bitwise_count(codes).sum(axis=(0, 1), dtype=np.float32)
         scale, error = batch["scale"].to_numpy(), batch["error"].to_numpy()
-        for q, estimate in enumerate((signs @ self.turned.T).T):
-            about, slack = estimate * scale, error * self.lengths[q]
+        weights = 2.0 ** np.arange(QUERY_BITS, dtype=np.float32)
+        for q, planes in enumerate(self.planes):
+            # Sum of the query's levels where the vector's sign is positive, from common bits alone.
+            levels = weights @ np.bitwise_count(codes & planes).sum(axis=0, dtype=np.float32)
+            about = (2 * (self.low[q] * ones + self.step[q] * levels) - self.total[q]) * scale
+            slack = error * self.lengths[q] + scale * self.rounding[q]
             scores, near = self.found[q]
             # At least ``count`` candidates lie above this: those found before, or this batch's lower bounds.
             floor = scores[-1] if len(scores) == self.count else -np.inf
@@ -113,12 +138,13 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 20, seed: int = 7
     queries = index.where(is_query).dropDuplicates(["vec_id"])
     rows, asked = index.count(), queries.count()
     across, down = -(-asked // QUERY_BLOCK) or 1, -(-rows // VECTOR_BLOCK) or 1
+    tasks = min(across * down, MAX_TASKS)
 
     def block(blocks: int) -> Column:
         return F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
 
     def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
 
     # Each block of queries meets each block of vectors in one cell; the queries come first in it.
     columns = ["cell", "candidate", "vec_id", "vector", "code", "scale", "error"]
@@ -143,7 +169,8 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 20, seed: int = 7
         if search:
             yield search.result()
 
-    found = (asking.unionByName(offered).repartition(across * down, "cell").sortWithinPartitions("cell", "candidate")
+    found = (asking.unionByName(offered).repartitionById(tasks, F.pmod("cell", F.lit(tasks)).cast("int"))
+             .sortWithinPartitions("cell", "candidate")
              .mapInPandas(run, "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)

@@ -152,6 +152,19 @@ def test_neighbours_match_brute_force(spark):
     assert neighbours.nearest(df.limit(0), F.col("vec_id") % 20 == 0, 20).count() == 0
 
 
+def test_neighbours_in_many_cells_and_tasks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK", 8)
+    monkeypatch.setattr(neighbours, "VECTOR_BLOCK", 50)
+    monkeypatch.setattr(neighbours, "MAX_TASKS", 5)
+    vectors = np.random.default_rng(5).standard_normal((400, 70)).astype(np.float32)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<float>")
+    got = neighbours.nearest(df, F.col("vec_id") % 20 == 0, 5).collect()
+    wide = vectors.astype(np.float64)
+    best = {(q, i) for q in range(0, 400, 20) for i in [i for i in np.argsort(-(wide @ wide[q])) if i != q][:5]}
+    assert len(got) == len(best)
+    assert len(best & {(r.query_id, r.vec_id) for r in got}) >= 0.95 * len(best)
+
+
 def test_archive_round_trip(spark):
     page = "<p>" + "x" * 200 + "é</p>"
     pages = [(3, "http://a/1", page), (1, "http://a/2 b", page), (2, None, "short"), (4, "u\r\nX: y", "short"), (5, "http://a", None),
