@@ -28,6 +28,8 @@ VECTOR_BLOCK = 8192
 MAX_TASKS = 20_000
 # Bits kept of each coordinate of a rotated query.
 QUERY_BITS = 4
+# Vectors whose products set the bar in each batch, for each neighbour wanted.
+PROBED = 16
 # Width of the error bound in standard deviations.
 CONFIDENCE = 3.0
 
@@ -80,6 +82,7 @@ class _Search:
         self.ids = queries["vec_id"].to_numpy(np.int64)
         self.vectors = np.stack(queries["vector"].to_numpy()).astype(np.float64)
         self.lengths = np.linalg.norm(self.vectors, axis=1)
+        self.directions = (self.vectors / self.lengths[:, None]).astype(np.float32)
         turned = self.vectors @ rotation(size, seed)
         self.low = turned.min(axis=1)
         self.step = np.maximum(np.ptp(turned, axis=1), np.finfo(float).tiny) / (2 ** QUERY_BITS - 1)
@@ -94,27 +97,38 @@ class _Search:
 
     def add(self, batch: pd.DataFrame) -> None:
         ids = batch["vec_id"].to_numpy(np.int64)
-        rows = np.stack(batch["vector"].to_numpy()).astype(np.float64)
+        rows = np.stack(batch["vector"].to_numpy()).astype(np.float32)
+        # Products in single precision are off by less than this for a query of length 1.
+        blur = rows.shape[1] * np.finfo(np.float32).eps * np.linalg.norm(rows.astype(np.float64), axis=1).max()
         codes = np.frombuffer(b"".join(batch["code"]), dtype="<u8").reshape(len(ids), 1, -1).T.copy()
         ones = np.bitwise_count(codes).sum(axis=(0, 1), dtype=np.float32)
-        scale, error = batch["scale"].to_numpy(), batch["error"].to_numpy()
+        scale = batch["scale"].to_numpy()
+        spread, rounding = batch["error"].to_numpy() ** 2, scale ** 2
         weights = 2.0 ** np.arange(QUERY_BITS, dtype=np.float32)
         for q, planes in enumerate(self.planes):
             # Sum of the query's levels where the vector's sign is positive, from common bits alone.
             levels = weights @ np.bitwise_count(codes & planes).sum(axis=0, dtype=np.float32)
             about = (2 * (self.low[q] * ones + self.step[q] * levels) - self.total[q]) * scale
-            slack = error * self.lengths[q] + scale * self.rounding[q]
+            slack = np.sqrt(spread * self.lengths[q] ** 2 + rounding * self.rounding[q] ** 2)
             scores, near = self.found[q]
-            # At least ``count`` candidates lie above this: those found before, or this batch's lower bounds.
-            floor = scores[-1] if len(scores) == self.count else -np.inf
-            if len(ids) > self.count:  # one more, as the query itself may be among them
-                floor = max(floor, np.partition(about - slack, -self.count - 1)[-self.count - 1])
+            query, known = self.directions[q], scores / self.lengths[q]
+            # Products with the highest estimates set the bar for all others.
+            first = PROBED * self.count
+            high = np.argpartition(about, -first)[-first:] if len(ids) > first else np.arange(len(ids))
+            high = high[ids[high] != self.ids[q]]
+            floor = (self._bar(np.append(known, rows[high] @ query)) - blur) * self.lengths[q]
             at = np.flatnonzero((about + slack >= floor) & (ids != self.ids[q]))
+            products = rows[at] @ query
+            at = at[products >= self._bar(np.append(known, products)) - 2 * blur]
             scores = np.append(scores, (rows[at] * self.vectors[q]).sum(axis=1))
             near = np.append(near, ids[at])
             best = np.lexsort((near, -scores))[:self.count]
             self.found[q] = scores[best], near[best]
 
+    def _bar(self, scores: np.ndarray) -> float:
+        """The lowest score that is still among the best."""
+        return np.partition(scores, -self.count)[-self.count] if len(scores) >= self.count else -np.inf
+
     def result(self) -> pd.DataFrame:
         counts = [len(near) for _, near in self.found]
         return pd.DataFrame({"query_id": np.repeat(self.ids, counts),

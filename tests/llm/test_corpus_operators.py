@@ -157,6 +157,7 @@ def test_neighbours_in_many_cells_and_tasks(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "VECTOR_BLOCK", 50)
     monkeypatch.setattr(neighbours, "MAX_TASKS", 5)
     vectors = np.random.default_rng(5).standard_normal((400, 70)).astype(np.float32)
+    vectors[::7] *= np.float32(1e25)
     df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<float>")
     got = neighbours.nearest(df, F.col("vec_id") % 20 == 0, 5).collect()
     wide = vectors.astype(np.float64)
