@@ -18,6 +18,9 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskware.llm.catalogue import nearest
+from deskware.llm.tables import stored
+
 # What each license says of itself, in the words of its usual notice or title.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
@@ -48,18 +51,26 @@ TEMPLATES = (
                  "either version 3 of the License, or (at your option) any later version"),
     ("AGPL-3.0", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, "
                  "either version 3 of the License, or (at your option) any later version"),
+    ("EPL-1.0", "made available under the terms of the Eclipse Public License v1.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License v2.0"),
 )
-# Licenses that share their wording with another one but for its name: (license, other, its name, own name).
-RENAMED = (
-    ("AGPL-3.0", "GPL-3.0", "GNU General", "GNU Affero General"),
-    ("CC-BY-4.0", "CC-BY-SA-4.0", "-ShareAlike", ""),
-    ("CC-BY-NC-4.0", "CC-BY-SA-4.0", "ShareAlike", "NonCommercial"),
-    ("CC-BY-ND-4.0", "CC-BY-SA-4.0", "ShareAlike", "NoDerivatives"),
-    ("CC-BY-NC-SA-4.0", "CC-BY-SA-4.0", "ShareAlike", "NonCommercial-ShareAlike"),
-    ("CC-BY-NC-ND-4.0", "CC-BY-SA-4.0", "ShareAlike", "NonCommercial-NoDerivatives"),
+# Licenses that differ from another one in little more than their title: (license, other, title).
+TITLED = (
+    ("AGPL-3.0", "GPL-3.0", r"GNU\s+Affero\s+General\s+Public\s+License\s+Version\s+3,\s+19\s+November"),
+    *((f"CC-{short}-4.0", "CC-BY-SA-4.0", rf"Creative\s+Commons\s+{title}\s+4\.0\s+International\s+Public\s+License") for short, title in (
+        ("BY", "Attribution"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+        ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))),
 )
 NOTICE = (r"(?i)licen[cs]e|copyright|all\W+rights\W+reserved|permission\W+is\W+hereby\W+granted"
           r"|redistribution\W+and\W+use|public\W+domain")
+# A notice puts its text under a license or reserves rights; other words on licenses only mention them.
+GRANT = (r"(?i)\b(licen[cs]ed|released|distributed|available|published|provided)\W+(\w+\W+){0,3}under\b|\b(under|to)\W+the\W+terms\b"
+         r"|\bhereby\W+granted|\bredistribution\W+and\W+use|\brights\W+reserved|\bdedicated\W+to\W+the\W+public|\blicen[cs]e\W*[:=]")
+# A line of a few words that has a license's name for a title.
+TITLE = r"^\W*(\w+\W+){0,4}(?i:licen[cs]e)(\W+\w+)?\W*$"
+DENIALS = ("not", "never")
+DENIED = r"(?i)(\b(not|never)|n't)\W+(\w+\W+){0,2}(licen[cs]ed|released|distributed|available|published|provided|dedicated|under|subject)\b"
 # Words of a notice that passages are aligned by.
 ANCHOR = "^(licen[cs]ed?|copyright|reserved|hereby|redistribution|domain)$"
 TAG = r"SPDX-License-Identifier:[ \t]*(\(*[\w.+:-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+:-]+\)*)*)"
@@ -74,7 +85,7 @@ def whole_texts() -> tuple[tuple[str, str], ...]:
     """(license, text) of every license known in full."""
     folder = resources.files(__package__).joinpath("license_texts")
     texts = {p.name.removesuffix(".txt"): p.read_text("utf-8") for p in folder.iterdir() if p.name.endswith(".txt")}
-    return (*sorted(texts.items()), *((name, re.sub(old, new, texts[other], flags=re.I)) for name, other, old, new in RENAMED))
+    return tuple(sorted(texts.items()))
 
 
 def _vectors(templates: tuple) -> tuple[dict[str, tuple[float, list[float]]], float]:
@@ -113,21 +124,33 @@ def _passages(words: Column, templates: tuple) -> Column:
              for i, word in enumerate(body) if re.search(ANCHOR, word)}
     cuts = F.array(*(F.struct(F.lit(i).alias("before"), F.lit(n).alias("n")) for i, n in sorted(spans)))
     anchors = F.array_compact(F.transform(words, lambda w, i: F.when(w.rlike(ANCHOR), i)))
-    return F.array_distinct(F.flatten(F.transform(anchors, lambda at: F.transform(cuts, lambda c: F.array_join(
-        F.slice(words, F.greatest(at - c["before"], F.lit(0)) + 1, c["n"]), " ")))))
+
+    def cut(at: Column, c: Column, lead: int) -> Column:
+        start = F.greatest(at - c["before"] - lead, F.lit(0))
+        return F.slice(words, start + 1, c["n"] + lead)
+
+    # No template has a denial, so one in a passage or just before it denies the notice.
+    denials = F.array(*map(F.lit, DENIALS))
+    passages = F.flatten(F.transform(anchors, lambda at: F.transform(cuts, lambda c: F.when(
+        ~F.arrays_overlap(cut(at, c, 2), denials), F.array_join(cut(at, c, 0), " ")))))
+    return F.filter(F.array_distinct(passages), lambda x: x.rlike(GRANT))
 
 
 def _own(files: DataFrame, templates: tuple, least: float) -> DataFrame:
     """``path`` and ``own`` (rank, score, license) of the files that tell their license."""
     texts = files.where(F.col("text").rlike(NOTICE))
     whole = texts.select("path", F.md5("text").alias("digest"), F.col("text").alias("body"))
-    as_whole = whole.select("path", "digest").join(matched(whole, whole_texts(), LEAST_WHOLE), "digest").withColumn("rank", F.lit(3))
+    titles = F.coalesce(*(F.when(F.col("body").rlike(f"(?i){title}"), F.struct(F.lit(name).alias("name"), F.lit(other).alias("other")))
+                          for name, other, title in TITLED))
+    as_whole = whole.select("path", "digest", titles.alias("title")).join(matched(whole, whole_texts(), LEAST_WHOLE), "digest").withColumns({
+        "license": F.when(F.col("title.other") == F.col("license"), F.col("title.name")).otherwise(F.col("license")), "rank": F.lit(3)})
 
     tags = F.explode(F.regexp_extract_all("text", F.lit(TAG), F.lit(1)))
     tagged = files.where(F.col("text").contains("SPDX-License-Identifier:")).select(
         "path", tags.alias("license"), F.lit(1.0).alias("score"), F.lit(2).alias("rank"))
 
-    lines = F.transform(F.filter(F.split("text", r"[\r\n]+"), lambda x: x.rlike(NOTICE)), lambda x: F.trim(x))
+    lines = F.transform(F.filter(F.split("text", r"[\r\n]+"), lambda x: x.rlike(NOTICE) & (x.rlike(GRANT) | x.rlike(TITLE)) & ~x.rlike(DENIED)),
+                        lambda x: F.trim(x))
     words = texts.select("path", lines.alias("lines"),
                          F.regexp_extract_all(F.lower("text"), F.lit(TOKEN), F.lit(0)).alias("words"))
 
@@ -148,13 +171,6 @@ def _own(files: DataFrame, templates: tuple, least: float) -> DataFrame:
             .groupBy("path").agg(F.max(F.struct("rank", "score", "license")).alias("own")))
 
 
-def _folders(path: str) -> Column:
-    """Every directory above a file as (depth, directory); the root is the empty text."""
-    parts = F.split(path, "/")
-    return F.transform(F.sequence(F.lit(0), F.size(parts) - 1), lambda i: F.struct(
-        i.alias("depth"), F.array_join(F.slice(parts, F.lit(1), i), "/").alias("folder")))
-
-
 def scanned(files: DataFrame, templates: tuple = TEMPLATES, least: float = 0.6) -> DataFrame:
     """``path``, ``license``, ``score``, ``basis`` and ``folder`` for every row of ``files`` (path, text).
 
@@ -162,25 +178,25 @@ def scanned(files: DataFrame, templates: tuple = TEMPLATES, least: float = 0.6)
     for the license file of the nearest directory above, named in ``folder``,
     and ``none``.  A whole license text counts before an SPDX tag, which is
     given as written, and that before other notices; among equals the best
-    score counts, then the name.  A NULL text has no notice, a NULL path
+    score counts, then the name.  "All rights reserved" alone counts only
+    where nothing is inherited.  Notices that are denied ("not released under")
+    and mere mentions of a license don't count.  A NULL text has no notice, a NULL path
     inherits nothing; rows with equal paths count as one file and all get its
     license.
     """
-    own = _own(files, templates, least)
+    own = stored(_own(files, templates, least), "told-licenses")
     judged = files.select("path").alias("f").join(own.alias("o"), F.col("f.path").eqNullSafe(F.col("o.path")), "left")
-    rows = judged.select("f.path", "own")
-
-    name = F.element_at(F.split("path", "/"), -1)
-    granting = (own.where(name.rlike(LICENSE_FILE))
-                .select(F.array_join(F.slice(F.split("path", "/"), F.lit(1), F.size(F.split("path", "/")) - 1), "/")
-                        .alias("folder"), "own", "path")
-                .groupBy("folder").agg(F.max_by("own", F.struct("own.rank", "own.score", "path")).alias("granted")))
-    wanting = rows.where("own is null and path is not null").select("path").distinct()
-    above = (wanting.select("path", F.inline(_folders("path"))).join(granting, "folder")
-             .groupBy("path").agg(F.max_by(F.struct("folder", "granted"), "depth").alias("nearest")))
-    return rows.join(above, "path", "left").select(
-        "path", F.coalesce("own.license", "nearest.granted.license").alias("license"),
-        F.coalesce("own.score", "nearest.granted.score").alias("score"),
-        F.when(F.col("own").isNotNull(), "own").when(F.col("nearest").isNotNull(), "inherited")
-        .otherwise("none").alias("basis"),
-        F.col("nearest.folder").alias("folder"))
+    is_file = F.element_at(F.split("path", "/"), -1).rlike(LICENSE_FILE)
+    folder = F.regexp_extract("path", r"(?s)^(.*)/", 1)
+    rows = judged.select("f.path", "own").withColumn("below", folder)
+
+    granting = own.where(is_file).withColumn("folder", folder).groupBy("folder").agg(
+        F.max_by("own", F.struct("own.rank", "own.score", "path")).alias("granted"))
+    above = nearest(rows.where("below is not null").select(F.col("below").alias("folder")).distinct(), granting)
+    # Rights reserved in a file say nothing against the license that its folder has.
+    inherits = F.col("nearest").isNotNull() & (F.col("own").isNull() | ((F.col("own.rank") == 0) & ~is_file))
+    told = F.when(inherits, F.col("nearest.granted")).otherwise(F.col("own"))
+    return rows.join(above, "below", "left").select(
+        "path", told["license"].alias("license"), told["score"].alias("score"),
+        F.when(inherits, "inherited").when(F.col("own").isNotNull(), "own").otherwise("none").alias("basis"),
+        F.when(inherits, F.col("nearest.folder")).alias("folder"))

@@ -105,7 +105,7 @@ def test_licenses_are_found_and_inherited(spark):
 
 def test_whole_license_texts_are_told_apart(spark):
     texts = dict(licenses.whole_texts())
-    names = ["GPL-2.0", "GPL-3.0", "AGPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0", "Apache-2.0", "MIT", "BSD-3-Clause"]
+    names = ["GPL-2.0", "GPL-3.0", "EPL-1.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0", "Apache-2.0", "MIT", "BSD-3-Clause"]
     files = [(f"{n}/COPYING", "Copyright (c) 2020 A. Author. All rights reserved.\n\n" + texts[n]) for n in names]
     files += [(f"{n}/src/x.py", "code") for n in names]
     got = licenses.scanned(spark.createDataFrame(files, "path string, text string")).collect()
@@ -129,6 +129,34 @@ def test_notices_are_found_across_lines_and_inside_them(spark):
     assert got == {path: path.split("/")[0] for path, _ in files}
 
 
+def test_licenses_known_by_their_title(spark):
+    texts = dict(licenses.whole_texts())
+    # Made up for the test: another license under the title of its relative.
+    affero = texts["GPL-3.0"].replace("GNU GENERAL PUBLIC LICENSE", "GNU AFFERO GENERAL PUBLIC LICENSE", 1).replace("29 June 2007", "19 November 2007", 1)
+    files = [("AGPL-3.0", affero), ("GPL-3.0", texts["GPL-3.0"]), ("CC-BY-SA-4.0", texts["CC-BY-SA-4.0"]),
+             ("CC-BY-4.0", texts["CC-BY-SA-4.0"].replace("-ShareAlike", ""))]
+    got = licenses.scanned(spark.createDataFrame(files, "path string, text string")).collect()
+    assert [r.license for r in got] == [r.path for r in got]
+
+
+def test_mentions_denials_and_reserved_rights(spark):
+    reserved = "# Copyright 2020 A. Author. All rights reserved."
+    files = [("a/LICENSE", "Released under the MIT License."), ("a/x/reserved.py", reserved), ("b/reserved.py", reserved),
+             ("b/denied.txt", "This is not released under the MIT License."), ("b/never.txt", "Never licensed under the Apache License, Version 2.0."),
+             ("b/mention.txt", "We read the GNU General Public License, version 3, in class."), ("c/LICENSE", "Copyright. All rights reserved."),
+             ("c/code.py", "code"), ("top.py", "code"), ("b/eclipse.java", "/* This program and the accompanying materials are made available\n"
+              " * under the terms of the Eclipse Public License 2.0 which is available at a well-known place. */"),
+             ("b/long.txt", "word " * 200_000 + "Licensed under the Apache License, Version 2.0.")]
+    frame = spark.createDataFrame(files, "path string, text string")
+    found = {r.path: (r.license, r.basis) for r in licenses.scanned(frame).collect()}
+    nothing = (None, "none")
+    assert found == {
+        "a/LICENSE": ("MIT", "own"), "a/x/reserved.py": ("MIT", "inherited"), "b/reserved.py": ("Proprietary", "own"),
+        "b/denied.txt": nothing, "b/never.txt": nothing, "b/mention.txt": nothing, "c/LICENSE": ("Proprietary", "own"),
+        "c/code.py": ("Proprietary", "inherited"), "top.py": nothing, "b/eclipse.java": ("EPL-2.0", "own"), "b/long.txt": ("Apache-2.0", "own")}
+    assert licenses.scanned(frame.limit(0)).count() == 0
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = rng.standard_normal((600, 24)).astype(np.float32)
