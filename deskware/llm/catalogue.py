@@ -26,8 +26,13 @@ LICENSE_FILES = ("license", "licence", "copying")
 def terms(text: str) -> Column:
     """Distinct runs of three words; words are ASCII letters and digits, in any case."""
     words = F.transform(F.regexp_extract_all(text, F.lit("[A-Za-z0-9]+"), F.lit(0)), F.lower)
-    runs = F.transform(words, lambda w, i: F.array_join(F.slice(words, i + 1, RUN), " "))
-    return F.array_distinct(F.slice(runs, F.lit(1), F.greatest(F.size(words) - RUN + 1, F.lit(0))))
+
+    def runs(words: Column) -> Column:
+        starts = F.slice(words, F.lit(1), F.greatest(F.size(words) - RUN + 1, F.lit(0)))
+        return F.transform(starts, lambda w, i: F.array_join(F.slice(words, i + 1, RUN), " "))
+
+    # As the element of an array the words are found once; named in ``runs`` directly, they would be for each run anew.
+    return F.array_distinct(F.flatten(F.transform(F.array(words), runs)))
 
 
 def templates(catalogue: DataFrame) -> DataFrame:
