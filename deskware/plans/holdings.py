@@ -106,12 +106,14 @@ def monthly_statements(trades: DataFrame, prices: DataFrame) -> DataFrame:
     months = F.lit(sorted(r.month for r in moves.select("month").distinct().collect())).cast("array<date>")
 
     so_far = Window.partitionBy("inv_id", "stock_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    positions = _filled(moves.withColumn("position", F.sum("change").over(so_far).cast(POSITION)), ["inv_id", "stock_id"], months)
+    # With all of an investor's stocks in one partition, the many rows per stock and month below are never shuffled.
+    positions = _filled(moves.repartition("inv_id").withColumn("position", F.sum("change").over(so_far).cast(POSITION)), ["inv_id", "stock_id"], months)
     newest = prices.where("price != 0").groupBy("stock_id", F.trunc("date", "month").alias("month")).agg(
         F.max_by("price", "date").cast(PRICE).alias("price"))
     worth = _filled(newest, ["stock_id"], months).select("stock_id", "month", "price")
     own = F.col("since") == F.col("month")
-    lines = positions.join(worth, ["stock_id", "month"], "left").groupBy("inv_id", "month").agg(
+    # One row for each listed stock and month.
+    lines = positions.join(F.broadcast(worth), ["stock_id", "month"], "left").groupBy("inv_id", "month").agg(
         F.sum(F.when(own, F.col("bought")).otherwise(0)).cast(MONEY).alias("bought"),
         F.sum(F.when(own, F.col("sold")).otherwise(0)).cast(MONEY).alias("sold"),
         F.count_if(F.col("position") != 0).alias("stocks_held"),

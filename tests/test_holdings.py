@@ -86,3 +86,9 @@ def test_a_month_without_trades_has_a_closing_value(spark):
                                    "stock_id long, date date, price decimal(18,4)")
     got = sorted(tuple(r) for r in holdings.monthly_statements(trades, prices).collect())
     assert got == [(1, 2024, 1, 10, 0, 1, 10), (1, 2024, 2, 0, 0, 1, 25), (1, 2024, 4, 0, 40, 1, -20), (2, 2024, 2, 6, 0, 1, 10), (2, 2024, 4, 0, 0, 1, 8)]
+
+
+def test_monthly_positions_are_not_shuffled(spark, small_dir):
+    plan = jobs.investor_monthly_statements(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    # The plan's last steps stand first, the one that repeats positions for each month among them.
+    assert "Generate explode" in plan and "Exchange hashpartitioning" not in plan.split("Generate explode")[0]
