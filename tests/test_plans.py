@@ -40,3 +40,9 @@ def test_only_needed_call_columns_are_read(spark, small_dir):
     plan = _plan(jobs.broker_salaries(spark, small_dir))
     call_scans = [line for line in plan.splitlines() if "ReadSchema" in line and "src_seq" in line]
     assert call_scans and all("received_at" not in line and "month:" not in line for line in call_scans)
+
+
+@pytest.mark.parametrize("name", ["broker_salaries"])
+def test_pay_keeps_no_table_of_all_call_groups(spark, small_dir, name):
+    plan = getattr(jobs, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "HashAggregate(keys=" in line and "call_status" in line.split("functions=")[0]]
