@@ -42,7 +42,7 @@ def test_only_needed_call_columns_are_read(spark, small_dir):
     assert call_scans and all("received_at" not in line and "month:" not in line for line in call_scans)
 
 
-@pytest.mark.parametrize("name", ["broker_commission_statement", "broker_salaries", "highest_paid"])
+@pytest.mark.parametrize("name", ["broker_commission_statement", "broker_salaries", "highest_paid", "team_payroll_per_month"])
 def test_pay_keeps_no_table_of_all_call_groups(spark, small_dir, name):
     plan = getattr(jobs, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert not [line for line in plan.splitlines() if "HashAggregate(keys=" in line and "call_status" in line.split("functions=")[0]]
