@@ -41,3 +41,9 @@ def test_dense_rank_matches_pandas(spark):
     rank_of = {v: i + 1 for i, v in enumerate(distinct)}
     for i, v in enumerate(values):
         assert got[i] == (rank_of[v] if v is not None else len(distinct) + 1)
+
+
+def test_each_bucket_has_a_partition_of_its_own(spark):
+    keyed = assign_keys(spark.range(20_000), ["id"], "k", rows_per_bucket=1000)
+    sizes = [r["count"] for r in keyed.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 20 and max(sizes) < 1500
