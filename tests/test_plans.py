@@ -8,6 +8,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from deskware import jobs
+from deskware.plans import finance
 
 # Every batch job; streams, models and writing jobs are checked by their own tests.
 SKIPPED = {
@@ -42,6 +43,14 @@ def test_only_needed_call_columns_are_read(spark, small_dir):
     assert call_scans and all("received_at" not in line and "month:" not in line for line in call_scans)
 
 
+@pytest.mark.parametrize("name", ["broker_commission_statement", "highest_paid"])
+def test_more_calls_are_sorted_by_more_tasks(spark, small_dir, monkeypatch, name):
+    monkeypatch.setattr(finance, "CALLS_PER_TASK", 100)
+    tasks = -(-jobs.Feeds(spark, small_dir).call_log.count() // 100)
+    plan = getattr(jobs, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and f", {tasks})" in line]
+
+
 @pytest.mark.parametrize("name", ["broker_commission_statement", "broker_salaries", "highest_paid", "team_payroll_per_month"])
 def test_pay_keeps_no_table_of_all_call_groups(spark, small_dir, name):
     plan = getattr(jobs, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
