@@ -43,7 +43,7 @@ def test_only_needed_call_columns_are_read(spark, small_dir):
     assert call_scans and all("received_at" not in line and "month:" not in line for line in call_scans)
 
 
-@pytest.mark.parametrize("name", ["broker_commission_statement", "highest_paid"])
+@pytest.mark.parametrize("name", ["broker_commission_statement", "highest_paid", "team_payroll_per_month"])
 def test_more_calls_are_sorted_by_more_tasks(spark, small_dir, monkeypatch, name):
     monkeypatch.setattr(finance, "CALLS_PER_TASK", 100)
     tasks = -(-jobs.Feeds(spark, small_dir).call_log.count() // 100)
