@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from deskware import jobs
 from deskware.operators import DataQualityError, require_empty
 from deskware.plans import dimensions as dims
-from deskware.plans import warehouse
+from deskware.plans import quality, warehouse
 from deskware.sources import Feeds
 from deskware.sources.runs import MAX_FOLDERS, ConflictError
+from deskware.sources.tables import stored
 
 
 def test_build_writes_every_table_and_reruns_cleanly(spark, small_dir, scratch_dir):
@@ -138,3 +139,17 @@ def test_pending_changes_are_applied_once(spark, small_dir, scratch_dir):
 def test_require_empty_raises(spark):
     with pytest.raises(DataQualityError):
         require_empty(spark.createDataFrame([(1,)], "x int"), "x must be empty")
+
+
+def test_calls_are_checked_alike_against_the_unknown_investors_alone(spark, small_dir):
+    d = jobs.Desk(spark, small_dir)
+    # Made-up ids beside the real ones: an investor who doesn't exist, and none at all.
+    calls = d.trades.limit(200).withColumn("inv_id", F.when(F.col("call_id") % 3 == 0, -5).when(F.col("call_id") % 3 == 1, F.col("inv_id")))
+    calls = stored(calls, "calls")
+    brokers, stocks = dims.dim_broker(d.feeds.brokers), dims.dim_stock(d.feeds.stocks)
+    unknown = quality.unknown_investors(calls, d.investors)
+    assert -5 in {r.inv_id for r in unknown.collect()}
+    for check, tables in ((quality.quarantine_bad_calls, (brokers, stocks, d.investors)),
+                          (quality.check_foreign_keys, (d.investors, brokers, stocks, d.bridge))):
+        rows = sorted(check(calls, *tables, unknown=unknown).collect(), key=str)
+        assert rows and rows == sorted(check(calls, *tables).collect(), key=str)
