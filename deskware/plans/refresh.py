@@ -36,27 +36,35 @@ def _added(run: Run, name: str, sums: DataFrame, keys: Sequence[str]) -> DataFra
 
 def _pay(run: Run, calls: DataFrame) -> DataFrame:
     """Monthly pay that new calls add: commissions, and the base for groups of calls not paid before."""
-    groups = stored(finance.call_groups(calls), "call-groups")
-    new = groups.select(*finance.SALARY_GROUP)
+    groups = finance.call_groups(calls)
     if "sums/paid_groups" in run:
-        paid = run["sums/paid_groups"].alias("p")
-        same = reduce(lambda a, b: a & b, [F.col(f"n.{c}").eqNullSafe(F.col(f"p.{c}")) for c in finance.SALARY_GROUP])
-        seen = new.alias("n").join(paid, same, "left_semi").withColumn("seen", F.lit(True)).alias("s")
-        same = reduce(lambda a, b: a & b, [F.col(f"g.{c}").eqNullSafe(F.col(f"s.{c}")) for c in finance.SALARY_GROUP])
-        groups = stored(groups.alias("g").join(seen, same, "left").select("g.*", F.col("s.seen").isNull().alias("first")), "new-groups")
-        new = groups.where("first").select(*finance.SALARY_GROUP)
+        # Identical calls are of the same day, so only groups of the days that new calls are about are looked up.
+        days = calls.select(F.col("date").alias("day")).distinct()
+        paid = run["sums/paid_groups"].join(F.broadcast(days), F.col("date").eqNullSafe(F.col("day")), "left_semi")
+        paid = paid.withColumn("seen", F.lit(True)).alias("p")
+        same = reduce(lambda a, b: a & b, [F.col(f"g.{c}").eqNullSafe(F.col(f"p.{c}")) for c in finance.SALARY_GROUP])
+        groups = groups.alias("g").join(paid, same, "left").select("g.*", F.col("p.seen").isNull().alias("first"))
+    groups = stored(groups, "call-groups")
+    new = (groups.where("first") if "first" in groups.columns else groups).select(*finance.SALARY_GROUP)
     run.append("sums/paid_groups", new)
     return finance.group_salaries(groups)
 
 
-def add_delivery(run: Run, feeds: Feeds, calls: DataFrame) -> dict[str, DataFrame]:
+def _investors(feeds: Feeds) -> DataFrame:
+    """Every investor's country, stored since each delivery looks investors up."""
+    investors = dims.dim_investor(feeds.past_investors, feeds.new_investors, dims.states_table(feeds.past_investors))
+    return stored(investors.select("inv_id", "state_id"), "investors")
+
+
+def add_delivery(run: Run, feeds: Feeds, calls: DataFrame, investors: DataFrame | None = None) -> dict[str, DataFrame]:
     """Add new ``calls`` to the sums kept in ``run`` and store every mart worked out from them.
 
-    The other feeds are read in full; earlier calls are not read.
+    The other feeds are read in full; earlier calls are not read.  Several
+    deliveries in a row can share the stored ``investors``.
     """
     new = stored(trades.trade_rows(calls, feeds.brokers, feeds.stocks, feeds.stock_spots, keyed=False), "delivered-calls")
     states = dims.states_table(feeds.past_investors)
-    investors = dims.dim_investor(feeds.past_investors, feeds.new_investors, states)
+    investors = investors or _investors(feeds)
     rates = dims.daily_rates(dims.exchange_rate_table(feeds.exchange_rates))
     bridge = dims.broker_team_bridge(feeds.brokers)
 
@@ -90,12 +98,14 @@ def refresh_by_delivery(spark: SparkSession, feeds_dir: str, out_dir: str) -> Da
     years = [r[0] for r in feeds.call_log.select(year.alias("y")).distinct().orderBy(F.asc_nulls_first("y")).collect()]
     done = labels(spark, out_dir)
     run = Run(spark, out_dir)
+    investors = None
     for y in years:
         if f"calls of {y}" in done:
             continue
         run = Run(spark, out_dir)
         calls = feeds.call_log.where(year.eqNullSafe(F.lit(y).cast("int")))
-        found = add_delivery(run, feeds, calls)
+        investors = investors or _investors(feeds)
+        found = add_delivery(run, feeds, calls, investors)
         count = calls.count()
         rows = [df.agg(F.count(F.lit(1)).alias("row_count"), mart_total(df).alias("total")).select(
             F.lit(y).cast("int").alias("delivery"), F.lit(name).alias("mart_name"), F.lit(count).cast("long").alias("new_calls"),
