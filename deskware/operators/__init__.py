@@ -2,13 +2,14 @@
 
 from deskware.operators.checks import DataQualityError, duplicate_keys, require_empty
 from deskware.operators.components import connected_components
-from deskware.operators.joins import unique_lookup
+from deskware.operators.joins import dealt_for, unique_lookup
 from deskware.operators.keys import assign_keys, dense_rank
 from deskware.operators.reshape import new_rows, reshape_columns, update_from
 
 __all__ = [
     "DataQualityError",
     "assign_keys",
+    "dealt_for",
     "connected_components",
     "dense_rank",
     "duplicate_keys",

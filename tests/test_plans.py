@@ -8,6 +8,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from deskware import jobs
+from deskware.operators import joins
 from deskware.plans import finance
 
 # Every batch job; streams, models and writing jobs are checked by their own tests.
@@ -55,3 +56,17 @@ def test_more_calls_are_sorted_by_more_tasks(spark, small_dir, monkeypatch, name
 def test_pay_keeps_no_table_of_all_call_groups(spark, small_dir, name):
     plan = getattr(jobs, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert not [line for line in plan.splitlines() if "HashAggregate(keys=" in line and "call_status" in line.split("functions=")[0]]
+
+
+@pytest.mark.parametrize("name,key", [("team_payroll_per_month", "stock_id"), ("monthly_revenues", "inv_id")])
+def test_more_calls_are_looked_up_by_more_tasks(spark, small_dir, monkeypatch, name, key):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 50)
+    tasks = -(-jobs.Feeds(spark, small_dir).call_log.count() // 50)
+    was = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = getattr(jobs, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", was)
+    dealt = [line for line in plan.splitlines() if f"Exchange hashpartitioning({key}#" in line and "ENSURE_REQUIREMENTS" in line]
+    assert any(f", {tasks})" in line for line in dealt)
