@@ -73,9 +73,16 @@ def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def group_incidence(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[Rows, Rows]:
-    """Tokens by groups for both sides; a group ends where tokens of both sides do."""
-    shared = np.intersect1d(a_ends, b_ends)
-    return tuple(Rows(np.arange(len(e) + 1), np.searchsorted(shared, e), len(shared)) for e in (a_ends, b_ends))
+    """Tokens by groups for both sides; a group ends where tokens of both sides do.
+
+    Ends ascend, so marking them byte by byte finds the shared ones without sorting or hashing.
+    """
+    sides = a_ends, b_ends
+    ending = np.zeros(max(int(e[-1]) + 1 if len(e) else 0 for e in sides), dtype=np.int8)
+    for ends in sides:
+        ending[ends] += 1
+    shared = [ending[e] == 2 for e in sides]
+    return tuple(Rows(np.arange(len(s) + 1), np.cumsum(s) - s, int(s.sum())) for s in shared)
 
 
 def group_links(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -125,12 +132,15 @@ class Aligner:
 
     def tokens(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Ids of both sides; none where the texts are empty or either side's bytes are not a space and the text."""
-        a = [self.a.encode_to_numpy(f" {t}", disallowed_special=()) if t else () for t in texts]
+        none = np.empty(0, dtype=np.int64)
         out = []
-        for text, *ids in zip(texts, a, self.b.encode([t or "" for t in texts])):
-            whole = f" {text}".encode() if text else b""
-            same = all(b"".join(map(side.__getitem__, i)) == whole for side, i in zip(self.bytes, ids))
-            out.append(tuple(np.array(i if same else (), dtype=np.int64) for i in ids))
+        for text, b in zip(texts, self.b.encode([t or "" for t in texts])):
+            whole = f" {text}" if text else ""
+            content = whole.encode()
+            a = self.a.encode_to_numpy(whole, disallowed_special=()).astype(np.int64) if text else none
+            # Side A's tokens are bytes of the text in their order, so their number tells whether any is missing.
+            same = self.sizes[0][a].sum() == len(content) and b"".join(map(self.bytes[1].__getitem__, b)) == content
+            out.append((a, np.array(b, dtype=np.int64)) if same else (none, none))
         return out
 
     def rows(self, texts: list[str | None], links: str) -> dict[str, pa.Array]:
@@ -145,7 +155,7 @@ class Aligner:
         first_group = np.concatenate([group_of[0], [groups[0].width]])[before[0]]
 
         a, b, _ = LINKS[links](*ends)
-        text_of = np.searchsorted(before[0], a, side="right") - 1
+        text_of = np.repeat(np.arange(len(texts)), np.diff(before[0]))[a]
         pairs, times = np.unique((text_of * len(self.bytes[0]) + ids[0][a]) * len(self.bytes[1]) + ids[1][b], return_counts=True)
         pairs, b_ids = np.divmod(pairs, len(self.bytes[1]))
         pair_text, a_ids = np.divmod(pairs, len(self.bytes[0]))
@@ -153,7 +163,7 @@ class Aligner:
         starts = pa.array(np.searchsorted(pair_text, np.arange(len(texts) + 1)).astype(np.int32))
 
         # In the text form a group's tokens of side A stand before those of side B.
-        upto = [np.searchsorted(g, np.arange(groups[0].width), side="right") for g in group_of]
+        upto = [np.cumsum(np.bincount(g, minlength=groups[0].width)) for g in group_of]
         places = (np.arange(len(ids[0])) + np.concatenate([[0], upto[1]])[group_of[0]],
                   np.arange(len(ids[1])) + upto[0][group_of[1]])
         written = np.empty(len(ids[0]) + len(ids[1]), dtype=object)
