@@ -9,7 +9,8 @@ import pytest
 
 from deskware import jobs
 from deskware.operators import joins
-from deskware.plans import finance
+from deskware.plans import finance, marts, trades
+from tests.hand_feeds import three_call_feeds
 
 # Every batch job; streams, models and writing jobs are checked by their own tests.
 SKIPPED = {
@@ -70,3 +71,28 @@ def test_more_calls_are_looked_up_by_more_tasks(spark, small_dir, monkeypatch, n
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", was)
     dealt = [line for line in plan.splitlines() if f"Exchange hashpartitioning({key}#" in line and "ENSURE_REQUIREMENTS" in line]
     assert any(f", {tasks})" in line for line in dealt)
+
+
+def _optimized(df) -> str:
+    buf = io.StringIO()
+    with redirect_stdout(buf):
+        df.explain(mode="extended")
+    return buf.getvalue().split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+
+
+def test_calls_are_classified_after_they_are_priced(spark):
+    """A shuffle join moves calls to their prices, so nothing is added to them before."""
+    tables = three_call_feeds(spark)
+    plan = _optimized(trades.trade_rows(*(tables[t] for t in ("call_log", "brokers", "stocks", "stock_spots")), keyed=False))
+    # What is done last stands first.
+    assert -1 < plan.find("AS call_status") < plan.find("_p_stock")
+
+
+def test_sums_per_broker_and_day_are_not_summed_again_for_teams(spark):
+    days = spark.createDataFrame([(5, 10, 1), (2, 3, 1), (None, None, None)], "broker_id long, cost int, shares int").selectExpr(
+        "broker_id", "date'2024-02-01' AS date", "cast(cost AS decimal(38,4)) AS cost", "cast(shares AS decimal(38,14)) AS _shares")
+    bridge = spark.createDataFrame([(5, 1), (2, 1), (2, 2)], "broker_id long, team_id long")
+    teams = marts.team_sales_per_day(days, bridge)
+    assert "Aggregate [broker_id" not in _optimized(teams)
+    assert {r.team_id: (r.revenue, r.num_of_shares, r.d_rank_num) for r in teams.collect()} == {
+        1: (13, 2, 1), 2: (3, 1, 2), None: (None, None, 3)}
