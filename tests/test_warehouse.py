@@ -153,3 +153,10 @@ def test_calls_are_checked_alike_against_the_unknown_investors_alone(spark, smal
                           (quality.check_foreign_keys, (d.investors, brokers, stocks, d.bridge))):
         rows = sorted(check(calls, *tables, unknown=unknown).collect(), key=str)
         assert rows and rows == sorted(check(calls, *tables).collect(), key=str)
+
+
+def test_fee_income_is_kept_unless_calls_refer_to_new_investors(spark, scratch_dir):
+    run = warehouse.Run(spark, scratch_dir, fresh=True)
+    run.replace("fact_call", spark.createDataFrame([(7,), (None,)], "inv_id long"))
+    cases = ((7, False), (6, False), (7, True))
+    assert ["monthly_revenues" in warehouse.changed_marts(run, *case) for case in cases] == [False, True, True]
